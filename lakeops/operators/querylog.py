@@ -46,19 +46,20 @@ LONG_RUNNING_DETAIL_FIELDS = [
 # Preference among a query's rows: finished rows first, then the longest run,
 # then the greatest status, end time and text; the remaining fields only make
 # the choice deterministic when all of those tie.
-_PREFERENCE = [
-    F.col("end_time").isNotNull().alias("_has_end"),
-    F.col("total_elapsed_time"),
-    F.col("execution_status"),
-    F.col("end_time"),
-    F.col("query_text"),
-    F.col("query_type"),
-    F.col("user_name"),
-    F.col("warehouse_name"),
-    F.col("error_code"),
-    F.col("error_message"),
-    F.col("start_time"),
-]
+def _preference() -> list[Column]:
+    return [
+        F.col("end_time").isNotNull().alias("_has_end"),
+        F.col("total_elapsed_time"),
+        F.col("execution_status"),
+        F.col("end_time"),
+        F.col("query_text"),
+        F.col("query_type"),
+        F.col("user_name"),
+        F.col("warehouse_name"),
+        F.col("error_code"),
+        F.col("error_message"),
+        F.col("start_time"),
+    ]
 
 
 def latest_state(log: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def latest_state(log: DataFrame) -> DataFrame:
     best = (
         log.where(F.col("query_id").isNotNull())
         .groupBy("query_id")
-        .agg(F.max(F.struct(*_PREFERENCE)).alias("s"))
+        .agg(F.max(F.struct(*_preference())).alias("s"))
     )
     return best.select(
         "query_id",
