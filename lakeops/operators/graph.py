@@ -2,7 +2,7 @@
 
 Each step joins the current frontier to the edges, keeps only nodes not yet
 reached from the same origin (an anti join against the earlier levels) and
-checkpoints the new level to cut lineage. The number of steps is the longest
+writes the new level as a table, which cuts the lineage. The number of steps is the longest
 shortest path, not the number of nodes, and cycles end because a node is
 reached at most once per origin. Recursive CTEs are avoided: they cap depth
 and row counts and accept only UNION ALL.
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeops.session import new_work_dir
+
 
 def reachable(
     edges: DataFrame,
@@ -22,20 +24,31 @@ def reachable(
     origin: Sequence[str],
     include_seed: bool = True,
     max_depth: int | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """All (origin..., node, depth) with depth = length of the shortest path from the seed.
 
     ``edges`` has columns ``src`` and ``dst`` (a step goes src -> dst);
     ``seeds`` has the ``origin`` columns and ``node``. With ``include_seed``
     the seed itself is returned at depth 0 and is never revisited; without it
-    a seed appears only if a cycle leads back to it.
+    a seed appears only if a cycle leads back to it. Each level is written as
+    a Parquet table under ``work_dir`` (default: a fresh folder under the
+    checkpoint directory), which cuts the lineage with one computation.
     """
+    spark = seeds.sparkSession
     origin = list(origin)
+    work_dir = work_dir or new_work_dir(spark, "reachable")
     steps = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+
+    def settle(df: DataFrame, depth: int) -> DataFrame:
+        path = f"{work_dir}/depth={depth}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     frontier = seeds.select(*origin, "node").distinct().withColumn("depth", F.lit(0))
     levels: list[DataFrame] = []
     if include_seed:
-        frontier = frontier.checkpoint()
+        frontier = settle(frontier, 0)
         levels.append(frontier)
     depth = 0
     while max_depth is None or depth < max_depth:
@@ -45,15 +58,18 @@ def reachable(
             .select(*origin, F.col("dst").alias("node"))
             .distinct()
         )
-        for seen in levels:
-            step = step.join(seen.select(*origin, "node"), [*origin, "node"], "left_anti")
-        step = step.withColumn("depth", F.lit(depth)).checkpoint()
+        if levels:
+            seen = levels[0].select(*origin, "node")
+            for level in levels[1:]:
+                seen = seen.unionByName(level.select(*origin, "node"))
+            step = step.join(seen, [*origin, "node"], "left_anti")
+        step = settle(step.withColumn("depth", F.lit(depth)), depth)
         if step.isEmpty():
             break
         levels.append(step)
         frontier = step
     if not levels:
-        return seeds.sparkSession.createDataFrame([], seeds.select(*origin, "node").schema.add("depth", "int"))
+        return spark.createDataFrame([], seeds.select(*origin, "node").schema.add("depth", "int"))
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
