@@ -38,17 +38,21 @@ def reachable(
     spark = seeds.sparkSession
     origin = list(origin)
     work_dir = work_dir or new_work_dir(spark, "reachable")
-    steps = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
-    def settle(df: DataFrame, depth: int) -> DataFrame:
-        path = f"{work_dir}/depth={depth}"
+    def settle(df: DataFrame, name: str) -> DataFrame:
+        path = f"{work_dir}/{name}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    # The de-duplicated edge table is built once and read by every level.
+    steps = settle(
+        edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "edges"
+    )
+
     frontier = seeds.select(*origin, "node").distinct().withColumn("depth", F.lit(0))
     levels: list[DataFrame] = []
     if include_seed:
-        frontier = settle(frontier, 0)
+        frontier = settle(frontier, "depth=0")
         levels.append(frontier)
     depth = 0
     while max_depth is None or depth < max_depth:
@@ -63,7 +67,7 @@ def reachable(
             for level in levels[1:]:
                 seen = seen.unionByName(level.select(*origin, "node"))
             step = step.join(seen, [*origin, "node"], "left_anti")
-        step = settle(step.withColumn("depth", F.lit(depth)), depth)
+        step = settle(step.withColumn("depth", F.lit(depth)), f"depth={depth}")
         if step.isEmpty():
             break
         levels.append(step)

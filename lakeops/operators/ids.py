@@ -1,10 +1,11 @@
 """Dense, repeatable row numbering without funnelling rows into one task.
 
 A window with no partition would move every row into a single task. Instead
-the rows are range-partitioned by the order keys (a distributed sort), each
-partition counts its rows, and the running total of those per-partition
-counts (one row per partition, so its size is bounded by the partition
-count) gives every partition its starting offset.
+the rows are range-partitioned by the order keys (a distributed sort) and
+checkpointed with their partition index, each partition counts its rows, and
+the running total of those per-partition counts (one row per partition, so
+its size is bounded by the partition count) gives every partition its
+starting offset.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ def assign_dense_ids(
     literal or a column from a one-row aggregate (e.g. the current maximum id).
     """
     cols = list(df.columns)
+    # The sorted, tagged rows are checkpointed once: the partition sizes and the
+    # numbering must see the same range partitioning, and two evaluations of a
+    # range-partitioned sort may sample different bounds.
     ordered = (
         df.orderBy(*order_by)
         .withColumn("_lk_part", F.spark_partition_id())
         .withColumn("_lk_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_lk_part").agg(
         F.count(F.lit(1)).alias("_lk_n"), F.min("_lk_mono").alias("_lk_first")

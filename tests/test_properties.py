@@ -217,3 +217,15 @@ def test_kpi_tiles_format(spark):
     )
     got = [r.value_text for r in kpi_tiles(kpis).orderBy("tile_no").collect()]
     assert got == ["3", "12.35%", "-$2.01", None, "-$1234.50"]
+
+
+def test_dense_ids_on_sampled_range_partitioning(spark):
+    from pyspark.sql import Window
+
+    n = 300_000
+    df = spark.range(0, n, numPartitions=40).select((F.hash("id") % 1000).alias("k"), F.col("id"))
+    got = assign_dense_ids(df, ["k", "id"], "rid")
+    expected = df.withColumn("want", F.row_number().over(Window.orderBy("k", "id")))  # single task, test only
+    joined = got.join(expected, ["k", "id"])
+    assert joined.count() == n
+    assert joined.where(F.col("rid") != F.col("want")).count() == 0
