@@ -138,7 +138,11 @@ def at_risk(cases: DataFrame, blocks: DataFrame, country: str, day) -> DataFrame
         .groupBy("province_state", "county", "fips")
         .agg(F.sum("cases").alias("confirmed_cases"), F.sum("difference").alias("delta"))
     )
-    pop = population_by_prefix(blocks)
+    # Only block groups of the day's counties are summed: a semi join on the
+    # code prefix keeps the population aggregate proportional to one day.
+    needed = day_cases.select("fips").where(F.col("fips").isNotNull()).distinct()
+    relevant = blocks.join(needed, F.left(blocks["cbg"], F.lit(5)) == needed["fips"], "left_semi")
+    pop = population_by_prefix(relevant)
     joined = day_cases.join(pop, "fips", "left")
     return joined.select(
         "fips",

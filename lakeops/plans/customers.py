@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lakeops.operators.changes import (
     CUSTOMER_KEY,
     CUSTOMER_VALUES,
-    change_feed,
     filter_changes,
     latest_per_key,
     merge_upsert,
@@ -73,10 +72,46 @@ def update_table(spark: SparkSession, table_root: str, ids: Sequence[int], name:
     return read_version(spark, table_root)
 
 
+def changes_between(staging: DataFrame, t0, t1) -> DataFrame:
+    """Net changes of the dimension between its states at t0 and t1, from one aggregation.
+
+    Each id's state at t0 and at t1 are two conditional maxima over its rows,
+    computed in the same pass (one shuffle, partial aggregation map-side), so
+    no snapshot is materialized and no join is needed.
+    """
+    version = F.struct(F.col("loaded_at"), *[F.col(v) for v in CUSTOMER_VALUES])
+    per_id = (
+        staging.where(F.col(CUSTOMER_KEY).isNotNull() & (F.col("loaded_at") <= _ts(t1)))
+        .groupBy(CUSTOMER_KEY)
+        .agg(
+            F.max(F.when(F.col("loaded_at") <= _ts(t0), version)).alias("b"),
+            F.max(version).alias("a"),
+        )
+    )
+    in_b, in_a = F.col("b").isNotNull(), F.col("a").isNotNull()
+    same = F.lit(True)
+    for v in CUSTOMER_VALUES:
+        same = same & F.col(f"b.{v}").eqNullSafe(F.col(f"a.{v}"))
+
+    def row(side: str, action: str, is_update):
+        return F.struct(
+            F.col(CUSTOMER_KEY).alias(CUSTOMER_KEY),
+            F.lit(action).alias("action"),
+            F.lit(is_update).alias("is_update"),
+            *[F.col(f"{side}.{v}").alias(v) for v in CUSTOMER_VALUES],
+        )
+
+    events = (
+        F.when(in_a & ~in_b, F.array(row("a", "INSERT", False)))
+        .when(in_b & ~in_a, F.array(row("b", "DELETE", False)))
+        .when(in_a & in_b & ~same, F.array(row("b", "DELETE", True), row("a", "INSERT", True)))
+    )
+    return per_id.select(F.explode(events).alias("c")).select("c.*")
+
+
 def customer_change_feed(spark: SparkSession, root: str, t0=T0, t1=T1) -> DataFrame:
     """Net changes of the dimension between its states at t0 and t1."""
-    staging = read_table(spark, root, "customer_staging")
-    return change_feed(dimension_as_of(staging, t0), dimension_as_of(staging, t1), CUSTOMER_KEY, CUSTOMER_VALUES)
+    return changes_between(read_table(spark, root, "customer_staging"), t0, t1)
 
 
 def customer_updates_only(spark: SparkSession, root: str, t0=T0, t1=T1, kind: str = "updates") -> DataFrame:

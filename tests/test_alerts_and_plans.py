@@ -1,7 +1,6 @@
 """Scheduled checks, digests and plan shapes (rows here are made up for the tests)."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
@@ -62,7 +61,13 @@ def test_scheduled_runs_append_and_advance_last_success(spark):
         ],
     )
     root = tempfile.mkdtemp(prefix="lakeops-alerts-", dir="/tmp")
-    compute = lambda t: (lambda last, max_id: long_running_events(log, t, last, max_id))
+
+    def compute(t):
+        def run(last, max_id):
+            return long_running_events(log, t, last, max_id)
+
+        return run
+
     assert run_scheduled_check(spark, root, compute(NOW), NOW) == 1
     assert run_scheduled_check(spark, root, compute(NOW), NOW) == 0  # nothing new since the last success
     assert run_scheduled_check(spark, root, compute(NOW + dt.timedelta(minutes=30)), NOW + dt.timedelta(minutes=30)) == 1

@@ -88,8 +88,7 @@ def test_merge_twice_equals_once(spark):
     once = _merge(spark, target, source)
     src = latest_per_key(staged(spark, source), "id", "loaded_at", VALUES)
     twice = merge_upsert(once, src, "id", VALUES, F.lit(dt.datetime(2021, 3, 3)))
-    key = lambda r: tuple(r)
-    assert sorted(map(key, twice.collect())) == sorted(map(key, once.collect()))
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
 def test_merge_only_newer_ignores_older_rows(spark):
