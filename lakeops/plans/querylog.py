@@ -147,23 +147,34 @@ def history_page(log: DataFrame, since, until, n: int = 10) -> DataFrame:
 # --- event-log table -------------------------------------------------------
 
 
+def _run_tag(now) -> str:
+    return f"{now:%Y%m%dT%H%M%S%f}"
+
+
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """The event log's rows (the per-run partition column is dropped)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], EVENT_LOG_DDL)
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
-def max_event_id(spark: SparkSession, path: str) -> int:
-    """Largest id in the event log, 0 when it is empty or absent (one aggregate row)."""
-    row = read_event_log(spark, path).agg(F.max("event_id")).first()
-    return int(row[0] or 0)
+def max_event_id(spark: SparkSession, path: str, before_run: str | None = None) -> int:
+    """Largest id in the event log (runs before ``before_run`` only), 0 when empty (one aggregate row)."""
+    if not path_exists(spark, path):
+        return 0
+    log = spark.read.parquet(path)
+    if before_run is not None:
+        log = log.where(F.col("run").cast("string") < F.lit(before_run))
+    return int(log.agg(F.max("event_id")).first()[0] or 0)
 
 
-def read_last_success(spark: SparkSession, state_path: str):
+def read_last_success(spark: SparkSession, state_path: str, before=None):
     if not path_exists(spark, state_path):
         return None
-    row = spark.read.parquet(state_path).agg(F.max("last_success")).first()
-    return row[0]
+    state = spark.read.parquet(state_path)
+    if before is not None:
+        state = state.where(F.col("last_success") < _ts(before))
+    return state.agg(F.max("last_success")).first()[0]
 
 
 def record_run(spark: SparkSession, state_path: str, now) -> None:
@@ -173,18 +184,21 @@ def record_run(spark: SparkSession, state_path: str, now) -> None:
 def run_scheduled_check(spark: SparkSession, log_root: str, compute, now) -> int:
     """One scheduled run: compute events, append them, record ``now`` as the last success.
 
-    ``compute(last_success, max_event_id)`` returns the run's events. Nothing
-    is written to the event log when there are none. Returns the number of
-    events appended.
+    ``compute(last_success, max_event_id)`` returns the run's events. Each run
+    owns the partition ``run=<now>`` of the event log; running the same
+    scheduled time again (after a failure between the append and the record)
+    rewrites that partition with the same ids instead of adding events. When
+    nothing qualifies no partition is written. Returns the number of events.
     """
     log_path, state_path = f"{log_root}/event_log", f"{log_root}/run_state"
-    events = compute(read_last_success(spark, state_path), max_event_id(spark, log_path))
-    out_dir = f"{log_root}/_staging_{now:%Y%m%dT%H%M%S%f}"
-    events.write.mode("overwrite").parquet(out_dir)
-    staged = spark.read.parquet(out_dir)
+    tag = _run_tag(now)
+    events = compute(read_last_success(spark, state_path, before=now), max_event_id(spark, log_path, tag))
+    staged_path = f"{log_root}/_runs/{tag}"
+    events.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     appended = staged.count()
     if appended:
-        staged.write.mode("append").parquet(log_path)
+        staged.write.mode("overwrite").parquet(f"{log_path}/run={tag}")
     record_run(spark, state_path, now)
     return appended
 
@@ -244,7 +258,8 @@ def long_running_alert_backfill(
     """
     log_root = log_root or new_work_dir(spark, "long-running-backfill")
     events = backfilled_long_running(read_table(spark, root, "query_log"), t0, runs)
-    events.write.mode("append").partitionBy("run_no").parquet(f"{log_root}/event_log")
+    tagged = events.withColumn("run", F.date_format("event_timestamp", "yyyyMMdd'T'HHmmssSSSSSS")).drop("run_no")
+    tagged.write.mode("overwrite").partitionBy("run").parquet(f"{log_root}/event_log")
     record_run(spark, f"{log_root}/run_state", t0 + dt.timedelta(minutes=30) * runs)
     return read_event_log(spark, f"{log_root}/event_log")
 

@@ -69,10 +69,13 @@ def test_scheduled_runs_append_and_advance_last_success(spark):
         return run
 
     assert run_scheduled_check(spark, root, compute(NOW), NOW) == 1
-    assert run_scheduled_check(spark, root, compute(NOW), NOW) == 0  # nothing new since the last success
+    # the same scheduled time again (a retried run) rewrites its own events instead of adding more
+    assert run_scheduled_check(spark, root, compute(NOW), NOW) == 1
     assert run_scheduled_check(spark, root, compute(NOW + dt.timedelta(minutes=30)), NOW + dt.timedelta(minutes=30)) == 1
     ids = sorted(r.event_id for r in spark.read.parquet(f"{root}/event_log").collect())
     assert ids == [1, 2]
+    later = NOW + dt.timedelta(minutes=60)
+    assert run_scheduled_check(spark, root, compute(later), later) == 0  # nothing new since the last success
 
 
 def test_digest_drops_types_without_recipients_and_excludes_cutoff(spark):
