@@ -21,8 +21,9 @@ def assign_dense_ids(
     order_by: Sequence[Column | str],
     id_col: str = "id",
     start: int | Column = 0,
+    step: int = 1,
 ) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order.
+    """Number rows ``start + step, start + 2*step, ...`` in ``order_by`` order.
 
     ``order_by`` should be a total order (add tie-breakers); rows that tie on
     every key receive consecutive ids in an arbitrary order. ``start`` may be a
@@ -46,7 +47,7 @@ def assign_dense_ids(
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = ordered.join(F.broadcast(offsets), "_lk_part").withColumn(
         id_col,
-        (start_col + F.col("_lk_before") + (F.col("_lk_mono") - F.col("_lk_first")) + F.lit(1)).cast(
+        (start_col + (F.col("_lk_before") + (F.col("_lk_mono") - F.col("_lk_first")) + F.lit(1)) * F.lit(step)).cast(
             "bigint"
         ),
     )

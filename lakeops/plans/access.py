@@ -167,8 +167,13 @@ def expanded_grants(grants: DataFrame) -> DataFrame:
     return one.unionByName(covered).distinct()
 
 
-def privileges(grants: DataFrame) -> DataFrame:
-    """(principal_kind, principal, privilege, object_name) that take effect."""
+def rights_with_usage(grants: DataFrame) -> DataFrame:
+    """Every (principal, privilege, object) that held roles grant, with flags for usage on its database and schema.
+
+    The usage facts are reduced to one row per (principal, container) before
+    they meet the rights, and attached with left joins, so each right is
+    checked without multiplying rows.
+    """
     held = closure(grants).select("principal_kind", "principal", "role")
     roles = grants.where(F.col("granted_to") == "ROLE").select(F.col("grantee_name").alias("role")).unionByName(
         grants.where(F.col("granted_on") == "ROLE").select(F.col("name").alias("role"))
@@ -182,9 +187,13 @@ def privileges(grants: DataFrame) -> DataFrame:
         .when(F.col("privilege") == "ALL PRIVILEGES", F.array(*[F.lit(p) for p in IMPLIED_BY_ALL]))
         .otherwise(F.array(F.col("privilege")))
     )
-    rights = held.join(objs, "role").select(
-        "principal_kind", "principal", F.explode(implied).alias("privilege"), "object_name", "table_catalog",
-        "table_schema",
+    rights = (
+        held.join(objs, "role")
+        .select(
+            "principal_kind", "principal", F.explode(implied).alias("privilege"), "object_name", "table_catalog",
+            "table_schema",
+        )
+        .distinct()
     )
     usage = grants.where(
         F.col("granted_on").isin("DATABASE", "SCHEMA")
@@ -194,15 +203,41 @@ def privileges(grants: DataFrame) -> DataFrame:
     ).select(F.col("grantee_name").alias("role"), "granted_on", F.col("name").alias("container"))
     reach = held.join(usage, "role").select("principal_kind", "principal", "granted_on", "container").distinct()
     db = reach.where(F.col("granted_on") == "DATABASE").select(
-        "principal_kind", "principal", F.col("container").alias("table_catalog")
+        "principal_kind", "principal", F.col("container").alias("table_catalog"), F.lit(True).alias("has_database_usage")
     )
     sch = reach.where(F.col("granted_on") == "SCHEMA").select(
-        "principal_kind", "principal", F.col("container").alias("_schema")
+        "principal_kind", "principal", F.col("container").alias("_schema"), F.lit(True).alias("has_schema_usage")
     )
-    checked = rights.join(db, ["principal_kind", "principal", "table_catalog"], "left_semi")
+    checked = rights.join(db, ["principal_kind", "principal", "table_catalog"], "left")
     checked = checked.withColumn("_schema", F.concat(F.col("table_catalog"), F.lit("."), F.col("table_schema")))
-    checked = checked.join(sch, ["principal_kind", "principal", "_schema"], "left_semi")
-    return checked.select("principal_kind", "principal", "privilege", "object_name").distinct()
+    checked = checked.join(sch, ["principal_kind", "principal", "_schema"], "left")
+    return checked.select(
+        "principal_kind", "principal", "privilege", "object_name",
+        F.coalesce(F.col("has_database_usage"), F.lit(False)).alias("has_database_usage"),
+        F.coalesce(F.col("has_schema_usage"), F.lit(False)).alias("has_schema_usage"),
+    )
+
+
+def privileges(grants: DataFrame) -> DataFrame:
+    """(principal_kind, principal, privilege, object_name) that take effect."""
+    return (
+        rights_with_usage(grants)
+        .where(F.col("has_database_usage") & F.col("has_schema_usage"))
+        .select("principal_kind", "principal", "privilege", "object_name")
+        .distinct()
+    )
+
+
+def ineffective(grants: DataFrame) -> DataFrame:
+    """Privileges granted through held roles that do not take effect for lack of usage."""
+    rights = rights_with_usage(grants)
+    effective = privileges(grants)
+    return rights.join(effective, ["principal_kind", "principal", "privilege", "object_name"], "left_anti").groupBy(
+        "principal_kind", "principal", "privilege", "object_name"
+    ).agg(
+        F.bool_or(~F.col("has_database_usage")).alias("missing_database_usage"),
+        F.bool_or(~F.col("has_schema_usage")).alias("missing_schema_usage"),
+    )
 
 
 # --- jobs ------------------------------------------------------------------
@@ -246,6 +281,11 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
     return privileges(read_table(spark, root, "grants"))
 
 
+def ineffective_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Grant audit: privileges principals hold on paper that fail for lack of database or schema usage."""
+    return ineffective(read_table(spark, root, "grants"))
+
+
 def task_dependents(spark: SparkSession, root: str, roots: Sequence[int] = (1,), recursive: bool = True) -> DataFrame:
     """Dependents of jobs in a job graph where each part key's predecessor is key div 2."""
     parts = read_table(spark, root, "part").where(F.col("p_partkey") > 0)
@@ -345,3 +385,18 @@ walk(root, task, depth) AS (
   SELECT w.root, e.task, w.depth + 1 FROM walk w JOIN edges e ON e.pred = w.task)
 SELECT root, task, MIN(depth)::INTEGER AS depth FROM walk GROUP BY 1, 2
 """
+
+INEFFECTIVE_GRANTS_SQL = EFFECTIVE_PRIVILEGES_SQL.split("SELECT DISTINCT r.principal_kind")[0] + """
+, flags AS (
+  SELECT r.principal_kind, r.principal, r.privilege, r.object_name,
+         EXISTS (SELECT 1 FROM usage u WHERE u.principal_kind = r.principal_kind AND u.principal = r.principal
+                   AND u.granted_on = 'DATABASE' AND u.name = r.table_catalog) AS has_db,
+         EXISTS (SELECT 1 FROM usage u WHERE u.principal_kind = r.principal_kind AND u.principal = r.principal
+                   AND u.granted_on = 'SCHEMA' AND u.name = r.table_catalog || '.' || r.table_schema) AS has_schema
+  FROM rights r)
+SELECT principal_kind, principal, privilege, object_name,
+       bool_or(NOT has_db) AS missing_database_usage, bool_or(NOT has_schema) AS missing_schema_usage
+FROM flags
+GROUP BY 1, 2, 3, 4
+HAVING NOT bool_or(has_db AND has_schema)
+"""

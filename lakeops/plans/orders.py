@@ -190,6 +190,16 @@ def monthly_spend(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAU
     return monthly_spend_long(*_inputs(spark, root), start, end)
 
 
+def year_before(end) -> F.Column:
+    """The same day one year earlier (29 February maps to 28 February)."""
+    return F.add_months(F.lit(end).cast("date"), -12)
+
+
+def monthly_spend_trailing_year(spark: SparkSession, root: str, end=dt.date(2022, 12, 31)) -> DataFrame:
+    """The dashboard's default view: monthly spend from one year before ``end`` up to ``end``."""
+    return monthly_spend_long(*_inputs(spark, root), year_before(end), end)
+
+
 def order_kpis(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Dashboard measures for a delivery-date range, one row."""
     return order_kpi_row(*_inputs(spark, root), start, end)
@@ -241,6 +251,10 @@ SELECT month_year, spend_category, CAST(value AS DECIMAL(28,2)) AS value
 FROM m UNPIVOT (value FOR spend_category IN (M_ORDER_TOTAL, M_COMPANY_PAID, M_SERVICE_FEE, M_EMPLOYEE_PAID, M_TIP))
 """
 
+MONTHLY_SPEND_TRAILING_YEAR_SQL = MONTHLY_SPEND_SQL.replace(
+    "BETWEEN DATE '2022-02-01' AND DATE '2022-11-30'", "BETWEEN DATE '2021-12-31' AND DATE '2022-12-31'"
+)
+
 ORDER_KPIS_SQL = f"""
 WITH s AS ({_STAR_SQL})
 SELECT COUNT(*) AS order_count,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeops.operators.ids import assign_dense_ids
 from lakeops.operators.querylog import (
     LONG_RUNNING_MS,
+    completed_resizes,
     LONG_RUNNING_TYPE,
     RESIZE_TYPE,
     STATE_COLUMNS,
@@ -271,6 +272,35 @@ def query_history_page(
     return history_page(read_table(spark, root, "query_log"), since, until, n)
 
 
+def failed_queries_by_user(
+    spark: SparkSession, root: str, since=dt.datetime(2023, 7, 1), until=dt.datetime(2023, 8, 1)
+) -> DataFrame:
+    """Failed queries per user and error code over a period, judged by each query's current state."""
+    log = read_table(spark, root, "query_log")
+    candidates = ids_with_rows_between(log, _ts(since), _ts(until), lo_inclusive=True)
+    states = latest_state(log.join(candidates, "query_id", "left_semi")).where(
+        F.col("execution_status").startswith("FAILED")
+        & (F.col("start_time") >= _ts(since))
+        & (F.col("start_time") < _ts(until))
+    )
+    return states.groupBy("user_name", "error_code").agg(
+        F.count(F.lit(1)).alias("failed_queries"),
+        F.sum("total_elapsed_time").alias("total_elapsed_ms"),
+        F.min("start_time").alias("first_failure"),
+        F.max("start_time").alias("last_failure"),
+    )
+
+
+def warehouse_resize_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Completed resizes per warehouse and day (repeated event rows count once)."""
+    events = completed_resizes(read_table(spark, root, "warehouse_events"))
+    distinct = events.select("timestamp", "warehouse_name", "query_id").distinct()
+    return distinct.groupBy("warehouse_name", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("resizes"),
+        F.count("query_id").alias("resizes_with_statement"),
+    )
+
+
 # --- reference SQL (DuckDB) for the default parameters ------------------------
 
 _STATE_SQL = """
@@ -304,9 +334,9 @@ ORDER BY rank LIMIT 10
 
 
 def append_numbered(
-    spark: SparkSession, table_path: str, new_rows: DataFrame, order_by, id_col: str = "event_id"
+    spark: SparkSession, table_path: str, new_rows: DataFrame, order_by, id_col: str = "event_id", step: int = 1
 ) -> int:
-    """Append rows with ids continuing densely after the table's current maximum.
+    """Append rows with ids continuing after the table's current maximum (0 when empty), ``step`` apart.
 
     Earlier rows are not rewritten. Returns the first id given out.
     """
@@ -314,11 +344,11 @@ def append_numbered(
     if path_exists(spark, table_path):
         start = int(spark.read.parquet(table_path).agg(F.max(id_col)).first()[0] or 0)
     table_cols = spark.read.parquet(table_path).columns if path_exists(spark, table_path) else None
-    numbered = assign_dense_ids(new_rows, order_by, id_col, start)
+    numbered = assign_dense_ids(new_rows, order_by, id_col, start, step)
     if table_cols:
         numbered = numbered.select(*table_cols)
     numbered.write.mode("append").parquet(table_path)
-    return start + 1
+    return start + step
 
 
 # --- digest ----------------------------------------------------------------
@@ -433,3 +463,19 @@ bodies AS (SELECT event_type,
 SELECT tos.event_type AS email_subject, notification_integration, recipients_email, COALESCE(email_body, '') AS email_body
 FROM tos JOIN bodies ON tos.event_type = bodies.event_type
 """
+
+FAILED_QUERIES_BY_USER_SQL = f"""
+SELECT user_name, error_code, COUNT(*) AS failed_queries, SUM(total_elapsed_time)::BIGINT AS total_elapsed_ms,
+       MIN(start_time) AS first_failure, MAX(start_time) AS last_failure
+FROM ({_STATE_SQL})
+WHERE starts_with(execution_status, 'FAILED') AND start_time >= TIMESTAMP '2023-07-01 00:00:00'
+  AND start_time < TIMESTAMP '2023-08-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+WAREHOUSE_RESIZE_COUNTS_SQL = """
+SELECT warehouse_name, CAST(timestamp AS DATE) AS day, COUNT(*) AS resizes, COUNT(query_id) AS resizes_with_statement
+FROM (SELECT DISTINCT timestamp, warehouse_name, query_id FROM warehouse_events
+      WHERE event_reason = 'WAREHOUSE_RESIZE' AND event_name = 'RESIZE_WAREHOUSE' AND event_state = 'COMPLETED')
+GROUP BY 1, 2
+"""
