@@ -49,23 +49,26 @@ def _ts(value) -> F.Column:
 
 def long_running_events(
     log: DataFrame, now, last_success=None, max_event_id: int = 0,
-    threshold_ms: int = LONG_RUNNING_MS, lookback=dt.timedelta(hours=1),
+    threshold_ms: int = LONG_RUNNING_MS, lookback=dt.timedelta(hours=1), inclusive_start: bool = False,
 ) -> DataFrame:
     """Events of one scheduled long-running check at ``now``.
 
-    Only ids with a row in the run's window are reduced to their state (the
-    state's own start time must fall in the window, so no qualifying id is
-    missed); the state then decides.
+    The window is (max(now - lookback, last_success), now]; with
+    ``inclusive_start`` a query starting exactly at the last success also
+    counts (it then falls into two consecutive runs). Only ids with a row in
+    the window are reduced to their state (the state's own start time must
+    fall in the window, so no qualifying id is missed); the state decides.
     """
     hi = _ts(now)
-    lo = _ts(now - lookback)
+    lookback_start = _ts(now - lookback)
+    after_lookback = F.col("start_time") > lookback_start
+    after_last = F.lit(True)
     if last_success is not None:
-        lo = F.greatest(lo, _ts(last_success))
-    candidates = ids_with_rows_between(log, lo, hi)
+        after_last = (F.col("start_time") >= _ts(last_success)) if inclusive_start else (F.col("start_time") > _ts(last_success))
+    in_window = after_lookback & after_last & (F.col("start_time") <= hi)
+    candidates = log.where(in_window & F.col("query_id").isNotNull()).select("query_id").distinct()
     states = latest_state(log.join(candidates, "query_id", "left_semi"))
-    found = states.where(
-        is_long_running(threshold_ms) & (F.col("start_time") > lo) & (F.col("start_time") <= hi)
-    )
+    found = states.where(is_long_running(threshold_ms) & in_window)
     numbered = assign_dense_ids(found, [F.col("start_time"), F.col("query_id")], "event_id", max_event_id)
     return numbered.select(
         "event_id",

@@ -147,3 +147,10 @@ def test_reconcile_of_a_table_with_itself_has_no_variance(spark, sf001):
     cs = spark.read.parquet(f"{sf001}/case_series.parquet")
     out = cases.reconcile(cs, cs, ["country_region", "date", "case_type"], "cases", "date")
     assert out.where(F.col("has_variance")).count() == 0
+
+
+def test_inclusive_start_option_counts_the_boundary(spark):
+    last = NOW - dt.timedelta(minutes=30)
+    log = log_rows(spark, [("q-on-boundary", "FAILED_WITH_ERROR", 1_000_000, last, None)])
+    assert long_running_events(log, NOW, last).count() == 0
+    assert long_running_events(log, NOW, last, inclusive_start=True).count() == 1

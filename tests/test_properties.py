@@ -228,3 +228,15 @@ def test_dense_ids_on_sampled_range_partitioning(spark):
     joined = got.join(expected, ["k", "id"])
     assert joined.count() == n
     assert joined.where(F.col("rid") != F.col("want")).count() == 0
+
+
+def test_exists_gates(spark):
+    from lakeops.operators.relational import exists_gate, not_exists_gate
+
+    rows = spark.createDataFrame([(1,), (2,)], "a int")
+    some = spark.createDataFrame([(9,), (9,)], "b int")
+    none = spark.createDataFrame([], "b int")
+    assert exists_gate(rows, some).count() == 2
+    assert exists_gate(rows, none).count() == 0
+    assert not_exists_gate(rows, some).count() == 0
+    assert not_exists_gate(rows, none).count() == 2
