@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeops.functions.json import as_array, as_object, is_json_number, is_json_text, json_type_name, strict_object
@@ -55,20 +55,23 @@ def top_level_profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def nested_profile(docs: DataFrame, checkpoint: bool = True) -> DataFrame:
+def nested_profile(docs: DataFrame) -> DataFrame:
     """Counts of (path, type) for every value below the top level; array positions become '[]'.
 
-    Walks the documents one level per step: each step emits the current
-    values' (path, type) counts and explodes objects and arrays into the next
-    frontier. The loop ends when no container remains; its length is the
-    depth of the deepest document, not the number of documents.
+    Walks the documents one level per step: each step counts the current
+    values by (path, type) and explodes objects and arrays into the next
+    frontier, which is checkpointed (cutting lineage; its row count is
+    observed in the same job). The loop ends when no container remains; its
+    length is the depth of the deepest document, not the number of documents.
     """
+    spark = docs.sparkSession
     frontier = flatten_object(docs).select(F.col("key").alias("path"), "value")
     counted = []
+    level = 0
     while True:
-        if checkpoint:
-            frontier = frontier.checkpoint()
-        if frontier.isEmpty():
+        seen = Observation(f"json_level_{level}")
+        frontier = frontier.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+        if int(seen.get["rows"]) == 0:
             break
         typed = frontier.withColumn("type", json_type_name(F.col("value")))
         counted.append(typed.groupBy("path", "type").agg(F.count(F.lit(1)).alias("n")))
@@ -79,8 +82,9 @@ def nested_profile(docs: DataFrame, checkpoint: bool = True) -> DataFrame:
             F.concat(F.col("path"), F.lit("[]")).alias("path"), F.explode(as_array(F.col("value"))).alias("value")
         )
         frontier = members.unionByName(elements)
+        level += 1
     if not counted:
-        return docs.sparkSession.createDataFrame([], "path string, type string, n bigint")
+        return spark.createDataFrame([], "path string, type string, n bigint")
     out = counted[0]
     for part in counted[1:]:
         out = out.unionByName(part)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeops.session import new_work_dir
@@ -39,20 +39,22 @@ def reachable(
     origin = list(origin)
     work_dir = work_dir or new_work_dir(spark, "reachable")
 
-    def settle(df: DataFrame, name: str) -> DataFrame:
+    def settle(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """Write a level as a table (cutting lineage) and count its rows in the same job."""
         path = f"{work_dir}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        seen = Observation(name)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return spark.read.parquet(path), int(seen.get["rows"])
 
     # The de-duplicated edge table is built once and read by every level.
-    steps = settle(
+    steps, _ = settle(
         edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "edges"
     )
 
     frontier = seeds.select(*origin, "node").distinct().withColumn("depth", F.lit(0))
     levels: list[DataFrame] = []
     if include_seed:
-        frontier = settle(frontier, "depth=0")
+        frontier, _ = settle(frontier, "depth=0")
         levels.append(frontier)
     depth = 0
     while max_depth is None or depth < max_depth:
@@ -67,8 +69,8 @@ def reachable(
             for level in levels[1:]:
                 seen = seen.unionByName(level.select(*origin, "node"))
             step = step.join(seen, [*origin, "node"], "left_anti")
-        step = settle(step.withColumn("depth", F.lit(depth)), f"depth={depth}")
-        if step.isEmpty():
+        step, found = settle(step.withColumn("depth", F.lit(depth)), f"depth={depth}")
+        if found == 0:
             break
         levels.append(step)
         frontier = step

@@ -230,14 +230,12 @@ def privileges(grants: DataFrame) -> DataFrame:
 
 def ineffective(grants: DataFrame) -> DataFrame:
     """Privileges granted through held roles that do not take effect for lack of usage."""
-    rights = rights_with_usage(grants)
-    effective = privileges(grants)
-    return rights.join(effective, ["principal_kind", "principal", "privilege", "object_name"], "left_anti").groupBy(
-        "principal_kind", "principal", "privilege", "object_name"
-    ).agg(
+    per_right = rights_with_usage(grants).groupBy("principal_kind", "principal", "privilege", "object_name").agg(
+        F.bool_or(F.col("has_database_usage") & F.col("has_schema_usage")).alias("_effective"),
         F.bool_or(~F.col("has_database_usage")).alias("missing_database_usage"),
         F.bool_or(~F.col("has_schema_usage")).alias("missing_schema_usage"),
     )
+    return per_right.where(~F.col("_effective")).drop("_effective")
 
 
 # --- jobs ------------------------------------------------------------------
