@@ -1,5 +1,6 @@
 """Small inputs with the shapes of the classic demo data sets; every value here is made up."""
 
+import decimal
 import json
 
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def test_role_and_task_graphs(spark):
 
 def test_entitlement_shapes(spark):
     sales = spark.createDataFrame(
-        [(f"P{i}", region, "T", 1.0, 1, None) for i, region in enumerate(
+        [(f"P{i}", region, "T", 1.0, decimal.Decimal(1), None) for i, region in enumerate(
             ["R1", "R1", "R2", "R2", "R3", "R3", "R4", "R4", "R5", "R6", "R7"]
         )],
         "product_name string, sales_region string, sales_team string, price double, qty decimal(38,0), "
