@@ -10,8 +10,9 @@ Parquet tables under a folder the caller passes (``log_root``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.operators.ids import assign_dense_ids
@@ -30,7 +31,7 @@ from lakeops.operators.querylog import (
     resize_details,
     resize_message,
 )
-from lakeops.session import new_work_dir, path_exists
+from lakeops.session import new_work_dir, path_exists, remove_own_folder
 from lakeops.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "event_timestamp", "event_type", "event_message", "event_details"]
@@ -197,12 +198,13 @@ def run_scheduled_check(spark: SparkSession, log_root: str, compute, now) -> int
     log_path, state_path = f"{log_root}/event_log", f"{log_root}/run_state"
     tag = _run_tag(now)
     events = compute(read_last_success(spark, state_path, before=now), max_event_id(spark, log_path, tag))
-    staged_path = f"{log_root}/_runs/{tag}"
-    events.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    appended = staged.count()
+    staged_path = f"{log_root}/_runs/{tag}-{uuid.uuid4().hex[:12]}"
+    written = Observation(f"run_{tag}")
+    events.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staged_path)
+    appended = int(written.get["rows"])
     if appended:
-        staged.write.mode("overwrite").parquet(f"{log_path}/run={tag}")
+        spark.read.parquet(staged_path).write.mode("overwrite").parquet(f"{log_path}/run={tag}")
+    remove_own_folder(spark, staged_path)
     record_run(spark, state_path, now)
     return appended
 

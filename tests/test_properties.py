@@ -240,3 +240,22 @@ def test_exists_gates(spark):
     assert exists_gate(rows, none).count() == 0
     assert not_exists_gate(rows, some).count() == 0
     assert not_exists_gate(rows, none).count() == 2
+
+
+def test_truncate_reload_replaces_rows_and_keeps_them_on_a_bad_load(spark):
+    from lakeops.sources.files import truncate_reload
+
+    target, good, bad = fresh("table"), fresh("good"), fresh("bad")
+    spark.createDataFrame([(1, "old")], "n bigint, s string").write.parquet(target)
+    os.makedirs(good)
+    with open(os.path.join(good, "a.csv"), "w") as fh:
+        fh.write("2,new\n3,newer\n")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "a.csv"), "w") as fh:
+        fh.write("4,ok\nx,broken\n")
+    truncate_reload(spark, target, good)
+    truncate_reload(spark, target, good)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(2, "new"), (3, "newer")]
+    with pytest.raises(Exception):
+        truncate_reload(spark, target, bad)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(2, "new"), (3, "newer")]
