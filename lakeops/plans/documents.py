@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.functions.json import is_json_number, is_json_text
+from lakeops.functions.json import is_json_number, is_json_text, json_type_name
 from lakeops.operators.documents import (
     flatten_array,
     flatten_object,
@@ -43,6 +43,15 @@ def as_text(v) -> F.Column:
     )
 
 
+def whole_number(v) -> F.Column:
+    """A JSON integer, or text spelling one (optional sign, digits only), as bigint; NULL otherwise."""
+    text = F.try_variant_get(v, "$", "string")
+    return (
+        F.when(is_json_text(v) & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+        .when(json_type_name(v) == "INTEGER", F.try_variant_get(v, "$", "bigint"))
+    )
+
+
 def _member(key: str) -> str:
     return '$["' + key.replace("\\", "\\\\").replace('"', '\\"') + '"]'
 
@@ -80,7 +89,7 @@ def sale_fields(docs: DataFrame) -> DataFrame:
         text_at(F.col("doc"), "$.salesperson.id").alias("salesperson_id"),
         text_at(F.col("doc"), "$.salesperson.name").alias("salesperson_name"),
         text_at(F.col("doc"), "$.vehicle[0].make").alias("first_make"),
-        F.try_variant_get(F.col("doc"), "$.vehicle[0].price", "bigint").alias("first_price"),
+        whole_number(F.try_variant_get(F.col("doc"), "$.vehicle[0].price", "variant")).alias("first_price"),
         F.array_size(F.try_variant_get(F.col("doc"), "$.vehicle", "array<variant>")).alias("vehicle_count"),
     )
 

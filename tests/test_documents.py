@@ -162,7 +162,7 @@ def test_car_sale_fields(spark, root):
     for doc_id, doc in valid_docs(spark, root, "car_sale"):
         price = _get(doc, "vehicle", 0, "price")
         price_text = price if isinstance(price, str) else (price.text if isinstance(price, _Num) else None)
-        first_price = int(price_text) if price_text is not None and re.match(r"^[+-]?\d+$", price_text.strip()) else None
+        first_price = int(price_text) if price_text is not None and re.match(r"^[+-]?[0-9]+$", price_text) else None
         veh = doc.get("vehicle")
         expected.add(
             (
