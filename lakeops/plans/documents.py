@@ -34,6 +34,18 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "json_documents")
 
 
+def _docs(spark: SparkSession, root: str, kind: str, parsed: str | None) -> DataFrame:
+    """(doc_id, doc) of valid documents of one kind.
+
+    With ``parsed`` (the document table written by ``json_documents_ingest``)
+    the already-parsed variants are read, so raw text is parsed once per load
+    rather than once per report; otherwise the raw table is validated here.
+    """
+    if parsed is not None:
+        return spark.read.parquet(parsed).where(F.col("doc_kind") == kind).select("doc_id", "doc")
+    return valid_documents(_raw(spark, root), kind)
+
+
 def as_text(v) -> F.Column:
     """A JSON value as text: strings without quotes, other values as compact JSON, JSON null as NULL."""
     return (
@@ -184,44 +196,50 @@ def json_documents_ingest(spark: SparkSession, root: str, out_root: str | None =
     return ingest(_raw(spark, root), out_root or new_work_dir(spark, "json-ingest"))
 
 
-def car_sale_fields(spark: SparkSession, root: str) -> DataFrame:
+def car_sale_fields(spark: SparkSession, root: str, parsed: str | None = None) -> DataFrame:
     """Typed scalar fields of each valid car-sale document."""
-    return sale_fields(valid_documents(_raw(spark, root), "car_sale"))
+    return sale_fields(_docs(spark, root, "car_sale", parsed))
 
 
-def car_sale_customers(spark: SparkSession, root: str) -> DataFrame:
+def car_sale_customers(spark: SparkSession, root: str, parsed: str | None = None) -> DataFrame:
     """One row per customer listed in a car-sale document."""
-    return sale_customers(valid_documents(_raw(spark, root), "car_sale"))
+    return sale_customers(_docs(spark, root, "car_sale", parsed))
 
 
-def car_sale_extras(spark: SparkSession, root: str) -> DataFrame:
+def car_sale_extras(spark: SparkSession, root: str, parsed: str | None = None) -> DataFrame:
     """One row per extra of each vehicle of each car-sale document."""
-    return sale_extras(valid_documents(_raw(spark, root), "car_sale"))
+    return sale_extras(_docs(spark, root, "car_sale", parsed))
 
 
-def film_catalog_flatten(spark: SparkSession, root: str) -> DataFrame:
+def film_catalog_flatten(spark: SparkSession, root: str, parsed: str | None = None) -> DataFrame:
     """One row per title of each film-catalog document, drifting key spellings read separately."""
-    return film_members(valid_documents(_raw(spark, root), "film_catalog"))
+    return film_members(_docs(spark, root, "film_catalog", parsed))
 
 
-def film_rating_filter(spark: SparkSession, root: str, key: str = "Rating", value: str = "R") -> DataFrame:
+def film_rating_filter(
+    spark: SparkSession, root: str, key: str = "Rating", value: str = "R", parsed: str | None = None
+) -> DataFrame:
     """Titles whose attribute ``key`` (exact spelling) holds the text ``value``."""
-    return films_where(valid_documents(_raw(spark, root), "film_catalog"), key, value)
+    return films_where(_docs(spark, root, "film_catalog", parsed), key, value)
 
 
-def json_key_profile(spark: SparkSession, root: str, doc_kind: str = "car_sale") -> DataFrame:
+def json_key_profile(spark: SparkSession, root: str, doc_kind: str = "car_sale", parsed: str | None = None) -> DataFrame:
     """Schema-drift profile: top-level keys and their JSON types with counts."""
-    return top_level_profile(valid_documents(_raw(spark, root), doc_kind))
+    return top_level_profile(_docs(spark, root, doc_kind, parsed))
 
 
-def json_key_profile_recursive(spark: SparkSession, root: str, doc_kind: str = "car_sale") -> DataFrame:
+def json_key_profile_recursive(
+    spark: SparkSession, root: str, doc_kind: str = "car_sale", parsed: str | None = None
+) -> DataFrame:
     """Schema-drift profile over every nested path, array positions collapsed."""
-    return nested_profile(valid_documents(_raw(spark, root), doc_kind))
+    return nested_profile(_docs(spark, root, doc_kind, parsed))
 
 
-def car_sale_path_lookup(spark: SparkSession, root: str, paths: Sequence[str] = DEFAULT_PATHS) -> DataFrame:
+def car_sale_path_lookup(
+    spark: SparkSession, root: str, paths: Sequence[str] = DEFAULT_PATHS, parsed: str | None = None
+) -> DataFrame:
     """Values at paths given as data, one row per (document, path)."""
-    return values_at_paths(valid_documents(_raw(spark, root), "car_sale"), paths)
+    return values_at_paths(_docs(spark, root, "car_sale", parsed), paths)
 
 
 def employee_order_documents(spark: SparkSession, root: str) -> DataFrame:

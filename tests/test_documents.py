@@ -299,3 +299,16 @@ def test_employee_documents(spark, root):
         want = sorted(orders, key=lambda o: (o[0] is not None, o[0], o[1] is not None, o[1], o[2] is not None, o[2]))
         assert [(o["order"], o["date"]) for o in doc["orders"]] == [(o[0], o[1]) for o in want]
         assert all(set(o) == {"order", "date", "total"} for o in doc["orders"])
+
+
+def test_reports_read_the_ingested_table_the_same_way(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="lakeops-ingest-", dir="/tmp") + "/run"
+    d.json_documents_ingest(spark, sf001, out_root=out).count()
+    parsed = f"{out}/documents"
+    for job in (d.car_sale_fields, d.car_sale_customers, d.car_sale_extras, d.film_catalog_flatten,
+                d.json_key_profile, d.json_key_profile_recursive, d.car_sale_path_lookup):
+        direct = sorted(map(repr, job(spark, sf001).collect()))
+        via_table = sorted(map(repr, job(spark, sf001, parsed=parsed).collect()))
+        assert direct == via_table, job.__name__
