@@ -259,3 +259,17 @@ def test_truncate_reload_replaces_rows_and_keeps_them_on_a_bad_load(spark):
     with pytest.raises(Exception):
         truncate_reload(spark, target, bad)
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(2, "new"), (3, "newer")]
+
+
+def test_append_numbered_continues_after_the_maximum(spark):
+    from lakeops.plans.querylog import append_numbered
+
+    table = fresh("seq")
+    row = spark.createDataFrame([("RUN",)], "row_status string")
+    assert append_numbered(spark, table, row, ["row_status"], "row_option") == 1
+    assert append_numbered(spark, table, row, ["row_status"], "row_option") == 2
+    assert sorted(r.row_option for r in spark.read.parquet(table).collect()) == [1, 2]
+    two = spark.createDataFrame([("A",), ("B",)], "row_status string")
+    assert append_numbered(spark, table, two, ["row_status"], "row_option", step=5) == 7
+    got = {r.row_status: r.row_option for r in spark.read.parquet(table).where("row_option > 2").collect()}
+    assert got == {"A": 7, "B": 12}
