@@ -31,7 +31,7 @@ from lakeops.operators.querylog import (
     resize_details,
     resize_message,
 )
-from lakeops.session import new_work_dir, path_exists, remove_own_folder
+from lakeops.session import new_work_dir, path_exists, read_parquet_or_empty, remove_own_folder
 from lakeops.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "event_timestamp", "event_type", "event_message", "event_details"]
@@ -158,16 +158,14 @@ def _run_tag(now) -> str:
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """The event log's rows (the per-run partition column is dropped)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], EVENT_LOG_DDL)
-    return spark.read.parquet(path).select(*EVENT_COLUMNS)
+    return read_parquet_or_empty(spark, path, EVENT_LOG_DDL).select(*EVENT_COLUMNS)
 
 
 def max_event_id(spark: SparkSession, path: str, before_run: str | None = None) -> int:
     """Largest id in the event log (runs before ``before_run`` only), 0 when empty (one aggregate row)."""
     if not path_exists(spark, path):
         return 0
-    log = spark.read.parquet(path)
+    log = read_parquet_or_empty(spark, path, EVENT_LOG_DDL + ", run string")
     if before_run is not None:
         log = log.where(F.col("run").cast("string") < F.lit(before_run))
     return int(log.agg(F.max("event_id")).first()[0] or 0)

@@ -53,6 +53,13 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, ddl: str):
+    """Read a table written by a job with its declared schema; an absent or empty folder gives no rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created itself (callers pass only such paths)."""
     fs, hpath = _fs_and_path(spark, path)

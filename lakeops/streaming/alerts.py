@@ -24,15 +24,26 @@ from lakeops.operators.querylog import (
     resize_details,
     resize_message,
 )
-from lakeops.session import new_work_dir, path_exists
+from lakeops.session import new_work_dir, path_exists, read_parquet_or_empty
 from lakeops.sources.tables import read_table, table_schema
 from lakeops.streaming.feeds import _run, landing_stream
 
 
+LONG_RUNNING_LOG_DDL = (
+    "query_id string, event_id bigint, event_timestamp timestamp_ntz, event_type string, event_message string, "
+    "event_details variant"
+)
+RESIZE_LOG_DDL = (
+    "timestamp timestamp_ntz, warehouse_name string, query_id string, event_id bigint, "
+    "event_timestamp timestamp_ntz, event_type string, event_message string, event_details variant"
+)
+
+
 def _max_id_before(spark: SparkSession, log_root: str, batch_id: int) -> int:
     if not path_exists(spark, log_root):
         return 0
-    row = spark.read.parquet(log_root).where(F.col("batch") < batch_id).agg(F.max("event_id")).first()
+    log = read_parquet_or_empty(spark, log_root, "event_id bigint, batch bigint")
+    row = log.where(F.col("batch") < batch_id).agg(F.max("event_id")).first()
     return int(row[0] or 0)
 
 
@@ -40,8 +51,9 @@ def _write_events(events: DataFrame, log_root: str, batch_id: int) -> None:
     events.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
 
 
-def read_stream_log(spark: SparkSession, log_root: str) -> DataFrame:
-    return spark.read.parquet(log_root).drop("batch")
+def read_stream_log(spark: SparkSession, log_root: str, ddl: str = LONG_RUNNING_LOG_DDL) -> DataFrame:
+    """The event log written by a stream (the per-batch partition column is dropped)."""
+    return read_parquet_or_empty(spark, log_root, ddl + ", batch bigint").drop("batch")
 
 
 def run_long_running_stream(
@@ -109,7 +121,7 @@ def stream_long_running_alerts(spark: SparkSession, root: str, work: str | None
     """The event log after streaming the whole query log through the long-running check."""
     work = work or new_work_dir(spark, "stream-long-running")
     run_long_running_stream(spark, root, f"{work}/event_log", f"{work}/checkpoint", glob="query_log.parquet")
-    return read_stream_log(spark, f"{work}/event_log")
+    return read_stream_log(spark, f"{work}/event_log", LONG_RUNNING_LOG_DDL)
 
 
 def stream_resize_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -119,4 +131,4 @@ def stream_resize_alerts(spark: SparkSession, root: str, work: str | None = None
         spark, root, read_table(spark, root, "query_log"), f"{work}/event_log", f"{work}/checkpoint",
         glob="warehouse_events.parquet",
     )
-    return read_stream_log(spark, f"{work}/event_log")
+    return read_stream_log(spark, f"{work}/event_log", RESIZE_LOG_DDL)
