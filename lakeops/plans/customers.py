@@ -119,6 +119,34 @@ def customer_updates_only(spark: SparkSession, root: str, t0=T0, t1=T1, kind: st
     return filter_changes(customer_change_feed(spark, root, t0, t1), kind)
 
 
+def postal_code_repairs(staging: DataFrame, width: int = 5) -> DataFrame:
+    """Staged postal codes that lost leading zeros when they travelled as integers.
+
+    A code made only of 1 to ``width - 1`` digits is padded back to ``width``
+    digits; one row per distinct (id, code) needing repair, with the number of
+    staged rows carrying it.
+    """
+    code = F.col("customer_postal_code")
+    short = code.rlike(f"^[0-9]{{1,{width - 1}}}$")
+    return (
+        staging.where(short)
+        .groupBy("id", "customer_postal_code")
+        .agg(F.count(F.lit(1)).alias("staged_rows"))
+        .select("id", "customer_postal_code", F.lpad(code, width, "0").alias("repaired_postal_code"), "staged_rows")
+    )
+
+
+def customer_postal_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Postal codes in the staging table to pad back to five digits."""
+    return postal_code_repairs(read_table(spark, root, "customer_staging"))
+
+
+CUSTOMER_POSTAL_CODE_REPAIR_SQL = """
+SELECT id, customer_postal_code, lpad(customer_postal_code, 5, '0') AS repaired_postal_code, COUNT(*) AS staged_rows
+FROM customer_staging WHERE regexp_full_match(customer_postal_code, '[0-9]{1,4}')
+GROUP BY 1, 2
+"""
+
 _DIM_SQL = """
 SELECT id, customer_name, customer_address, customer_postal_code FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY loaded_at DESC, customer_name DESC NULLS LAST,

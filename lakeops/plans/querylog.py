@@ -294,6 +294,25 @@ def failed_queries_by_user(
     )
 
 
+def duplicate_exports(log: DataFrame) -> DataFrame:
+    """Query-log records exported more than once, identical in every column, with their copy count.
+
+    One aggregation over all columns; map-side partial aggregation collapses
+    copies before the shuffle.
+    """
+    return (
+        log.groupBy(*log.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("query_id", "execution_status", "start_time", "end_time", "total_elapsed_time", "copies")
+    )
+
+
+def query_log_duplicate_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Export QA: records that overlapping exports delivered more than once."""
+    return duplicate_exports(read_table(spark, root, "query_log"))
+
+
 def warehouse_resize_counts(spark: SparkSession, root: str) -> DataFrame:
     """Completed resizes per warehouse and day (repeated event rows count once)."""
     events = completed_resizes(read_table(spark, root, "warehouse_events"))
@@ -482,3 +501,13 @@ FROM (SELECT DISTINCT timestamp, warehouse_name, query_id FROM warehouse_events
       WHERE event_reason = 'WAREHOUSE_RESIZE' AND event_name = 'RESIZE_WAREHOUSE' AND event_state = 'COMPLETED')
 GROUP BY 1, 2
 """
+
+QUERY_LOG_DUPLICATE_EXPORTS_SQL = """
+SELECT query_id, execution_status, start_time, end_time, total_elapsed_time, copies FROM (
+  SELECT query_id, execution_status, start_time, end_time, total_elapsed_time, COUNT(*) AS copies
+  FROM query_log
+  GROUP BY query_id, query_text, database_name, schema_name, query_type, user_name, role_name, warehouse_name,
+           warehouse_size, execution_status, error_code, error_message, start_time, end_time, total_elapsed_time,
+           bytes_scanned, rows_produced) q
+WHERE copies > 1
+"""
