@@ -9,6 +9,8 @@ files. Event ids continue after the largest id of earlier batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from lakeops.operators.querylog import (
     resize_details,
     resize_message,
 )
-from lakeops.session import new_work_dir, path_exists, read_parquet_or_empty
+from lakeops.session import new_work_dir, path_exists, read_parquet_or_empty, remove_own_folder
 from lakeops.sources.tables import read_table, table_schema
 from lakeops.streaming.feeds import _run, landing_stream
 
@@ -87,12 +89,20 @@ def run_resize_stream(
     spark: SparkSession, events_folder: str, query_log: DataFrame, log_root: str, checkpoint: str,
     glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append one event per new completed resize whose statement mentions xlarge (stream-static join)."""
+    """Append one event per new completed resize whose statement mentions xlarge (stream-static join).
+
+    The static side, one row per query id whose text mentions xlarge, is
+    computed once per run and stored beside the event log, so each
+    micro-batch joins against that small table instead of re-scanning the
+    whole query log.
+    """
+    statements = f"{log_root}_statements/{uuid.uuid4().hex[:12]}"
+    queries_mentioning(query_log).write.parquet(statements)
     rows = landing_stream(spark, events_folder, table_schema("warehouse_events"), glob, max_files_per_trigger)
     matched = (
         completed_resizes(rows)
         .select("timestamp", "warehouse_name", "query_id")
-        .join(queries_mentioning(query_log), "query_id")
+        .join(spark.read.parquet(statements), "query_id")
         .dropDuplicates(["timestamp", "warehouse_name", "query_id"])
     )
 
@@ -114,7 +124,10 @@ def run_resize_stream(
             batch_id,
         )
 
-    _run(matched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    try:
+        _run(matched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    finally:
+        remove_own_folder(spark, statements)
 
 
 def stream_long_running_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

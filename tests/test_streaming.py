@@ -104,3 +104,23 @@ def test_long_running_stream_adds_no_duplicates(spark, sf001):
     assert sorted(e.query_id for e in events) == sorted(expected)
     ids = [e.event_id for e in events]
     assert len(ids) == len(set(ids)) and min(ids) >= 1
+
+
+def test_resize_stream_adds_no_duplicates(spark, sf001):
+    from lakeops.operators.querylog import large_resizes
+    from lakeops.streaming.alerts import RESIZE_LOG_DDL, run_resize_stream
+
+    events = spark.read.parquet(f"{sf001}/warehouse_events.parquet")
+    log = spark.read.parquet(f"{sf001}/query_log.parquet")
+    w = work()
+    landing = f"{w}/landing"
+    land(spark, events.where(F.col("timestamp") < "2023-07-16"), landing, "a")
+    run_resize_stream(spark, landing, log, f"{w}/events", f"{w}/ckpt")
+    land(spark, events.where(F.col("timestamp") >= "2023-07-16"), landing, "b")
+    land(spark, events, landing, "all_again")  # repeated event rows
+    run_resize_stream(spark, landing, log, f"{w}/events", f"{w}/ckpt")
+    got = read_stream_log(spark, f"{w}/events", RESIZE_LOG_DDL).collect()
+    want = {(r.timestamp, r.warehouse_name, r.query_id) for r in large_resizes(events, log).collect()}
+    assert sorted(map(repr, [(r.timestamp, r.warehouse_name, r.query_id) for r in got])) == sorted(map(repr, want))
+    ids = [r.event_id for r in got]
+    assert len(ids) == len(set(ids))
