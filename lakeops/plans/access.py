@@ -9,6 +9,7 @@ result. These are analyses of grant data; they do not enforce anything.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -238,6 +239,51 @@ def ineffective(grants: DataFrame) -> DataFrame:
     return per_right.where(~F.col("_effective")).drop("_effective")
 
 
+# What a grant gives to whom; copies of one grant share these columns.
+GRANT_IDENTITY = ["privilege", "granted_on", "name", "scope", "granted_to", "grantee_name"]
+
+
+def grant_drift(grants: DataFrame, before, after) -> DataFrame:
+    """How each grant changed between two moments ``before`` < ``after``.
+
+    A grant row is in force at ``t`` when it was created by ``t`` and not
+    revoked by then. Per grant identity: GRANTED (in force only at the end),
+    REVOKED (only at the start), REGRANTED (at both ends, revoked in between)
+    and GRANTED_AND_REVOKED (at neither end, created in between). One
+    aggregation per identity decides it, with no join; ``first_event`` and
+    ``last_event`` bound the creations and revocations inside the period.
+    """
+    created, revoked = F.col("created_on"), F.col("deleted_on")
+    lo, hi = F.lit(before).cast("timestamp_ntz"), F.lit(after).cast("timestamp_ntz")
+
+    def in_force(t):
+        return (created <= t) & (revoked.isNull() | (revoked > t))
+
+    created_inside = (created > lo) & (created <= hi)
+    revoked_inside = (revoked > lo) & (revoked <= hi)
+    inside = F.least(F.when(created_inside, created), F.when(revoked_inside, revoked))
+    latest_inside = F.greatest(F.when(created_inside, created), F.when(revoked_inside, revoked))
+    per_grant = grants.groupBy(*GRANT_IDENTITY).agg(
+        F.coalesce(F.bool_or(in_force(lo)), F.lit(False)).alias("_before"),
+        F.coalesce(F.bool_or(in_force(hi)), F.lit(False)).alias("_after"),
+        F.count_if(created_inside).alias("_created"),
+        F.count_if(revoked_inside).alias("_revoked"),
+        F.min(inside).alias("first_event"),
+        F.max(latest_inside).alias("last_event"),
+    )
+    change = (
+        F.when(~F.col("_before") & F.col("_after"), "GRANTED")
+        .when(F.col("_before") & ~F.col("_after"), "REVOKED")
+        .when(F.col("_before") & F.col("_after") & (F.col("_revoked") > 0), "REGRANTED")
+        .when(~F.col("_before") & ~F.col("_after") & (F.col("_created") > 0), "GRANTED_AND_REVOKED")
+    )
+    return (
+        per_grant.withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .select(*GRANT_IDENTITY, "change", "first_event", "last_event")
+    )
+
+
 # --- jobs ------------------------------------------------------------------
 
 
@@ -284,6 +330,13 @@ def ineffective_grants(spark: SparkSession, root: str) -> DataFrame:
     return ineffective(read_table(spark, root, "grants"))
 
 
+def grant_drift_report(
+    spark: SparkSession, root: str, before=dt.datetime(2022, 1, 1), after=dt.datetime(2023, 1, 1)
+) -> DataFrame:
+    """Grant audit: grants added, revoked or re-granted between two dates, as a change feed over grants."""
+    return grant_drift(read_table(spark, root, "grants"), before, after)
+
+
 def task_dependents(spark: SparkSession, root: str, roots: Sequence[int] = (1,), recursive: bool = True) -> DataFrame:
     """Dependents of jobs in a job graph where each part key's predecessor is key div 2."""
     parts = read_table(spark, root, "part").where(F.col("p_partkey") > 0)
@@ -398,3 +451,28 @@ FROM flags
 GROUP BY 1, 2, 3, 4
 HAVING NOT bool_or(has_db AND has_schema)
 """
+
+GRANT_DRIFT_REPORT_SQL = """
+WITH per_grant AS (
+  SELECT privilege, granted_on, name, scope, granted_to, grantee_name,
+    COALESCE(bool_or(created_on <= TIMESTAMP '2022-01-01' AND (deleted_on IS NULL OR deleted_on > TIMESTAMP '2022-01-01')),
+             false) AS before_,
+    COALESCE(bool_or(created_on <= TIMESTAMP '2023-01-01' AND (deleted_on IS NULL OR deleted_on > TIMESTAMP '2023-01-01')),
+             false) AS after_,
+    COUNT(*) FILTER (WHERE created_on > TIMESTAMP '2022-01-01' AND created_on <= TIMESTAMP '2023-01-01') AS created_,
+    COUNT(*) FILTER (WHERE deleted_on > TIMESTAMP '2022-01-01' AND deleted_on <= TIMESTAMP '2023-01-01') AS revoked_,
+    MIN(LEAST(CASE WHEN created_on > TIMESTAMP '2022-01-01' AND created_on <= TIMESTAMP '2023-01-01' THEN created_on END,
+              CASE WHEN deleted_on > TIMESTAMP '2022-01-01' AND deleted_on <= TIMESTAMP '2023-01-01' THEN deleted_on END))
+      AS first_event,
+    MAX(GREATEST(CASE WHEN created_on > TIMESTAMP '2022-01-01' AND created_on <= TIMESTAMP '2023-01-01' THEN created_on END,
+                 CASE WHEN deleted_on > TIMESTAMP '2022-01-01' AND deleted_on <= TIMESTAMP '2023-01-01' THEN deleted_on END))
+      AS last_event
+  FROM grants GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT privilege, granted_on, name, scope, granted_to, grantee_name,
+  CASE WHEN NOT before_ AND after_ THEN 'GRANTED'
+       WHEN before_ AND NOT after_ THEN 'REVOKED'
+       WHEN before_ AND after_ AND revoked_ > 0 THEN 'REGRANTED'
+       WHEN NOT before_ AND NOT after_ AND created_ > 0 THEN 'GRANTED_AND_REVOKED' END AS change,
+  first_event, last_event
+FROM per_grant WHERE change IS NOT NULL
+"""

@@ -263,6 +263,59 @@ def case_type_pivot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SERIES_KEYS = ["country_region", "province_state", "county", "case_type"]
+
+
+def series_gaps(cases: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Quality of each cumulative series: missing days, falling values, conflicting copies.
+
+    Repeated rows are first collapsed to one row per series and date (the
+    greatest value, and whether copies disagree); that aggregation combines
+    map-side, so a place with many repeated rows is collapsed before the
+    shuffle. The window then runs per series over at most one row per date,
+    so a task holds one series' calendar, never its raw copies. A fall is a
+    day whose value is below the value of the previous day present in the
+    series; a gap is a run of calendar days missing between two present days.
+    Only series with at least one finding are returned.
+    """
+    keys = list(keys)
+    per_day = cases.groupBy(*keys, "date").agg(
+        F.max("cases").alias("cases"),
+        (F.min("cases") < F.max("cases")).alias("conflicting"),
+    )
+    by_series = Window.partitionBy(*keys).orderBy("date")
+    stepped = per_day.select(
+        *keys,
+        "date",
+        "cases",
+        "conflicting",
+        (F.datediff("date", F.lag("date").over(by_series)) - 1).alias("missing_before"),
+        (F.col("cases") < F.lag("cases").over(by_series)).alias("falls"),
+    )
+    report = stepped.groupBy(*keys).agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("days_present"),
+        F.coalesce(F.sum("missing_before"), F.lit(0)).cast("bigint").alias("days_missing"),
+        F.count_if(F.col("missing_before") > 0).alias("gaps"),
+        F.coalesce(F.max("missing_before"), F.lit(0)).cast("bigint").alias("longest_gap"),
+        F.count_if("falls").alias("decreases"),
+        F.count_if("conflicting").alias("conflicting_days"),
+        F.count_if(F.col("cases").isNull()).alias("null_case_days"),
+    )
+    return report.where(
+        (F.col("days_missing") > 0)
+        | (F.col("decreases") > 0)
+        | (F.col("conflicting_days") > 0)
+        | (F.col("null_case_days") > 0)
+    )
+
+
+def case_series_gap_check(spark: SparkSession, root: str) -> DataFrame:
+    """Series QA before reconciliation: places whose daily series misses dates or whose total falls."""
+    return series_gaps(_cases(spark, root))
+
+
 # --- reference SQL (DuckDB) for the default parameters ------------------------
 
 REGIONAL_SLICE_SQL = """
@@ -344,3 +397,23 @@ SELECT country_region, date,
        SUM(cases) FILTER (WHERE case_type = 'Deaths')::BIGINT AS deaths
 FROM case_series GROUP BY 1, 2
 """
+
+CASE_SERIES_GAP_CHECK_SQL = """
+WITH per_day AS (
+  SELECT country_region, province_state, county, case_type, date, MAX(cases) AS cases,
+         MIN(cases) < MAX(cases) AS conflicting
+  FROM case_series GROUP BY 1, 2, 3, 4, 5),
+stepped AS (
+  SELECT *, date_diff('day', LAG(date) OVER w, date) - 1 AS missing_before, cases < LAG(cases) OVER w AS falls
+  FROM per_day
+  WINDOW w AS (PARTITION BY country_region, province_state, county, case_type ORDER BY date)),
+report AS (
+  SELECT country_region, province_state, county, case_type, MIN(date) AS first_date, MAX(date) AS last_date,
+         COUNT(*) AS days_present, COALESCE(SUM(missing_before), 0)::BIGINT AS days_missing,
+         COUNT(*) FILTER (WHERE missing_before > 0) AS gaps, COALESCE(MAX(missing_before), 0)::BIGINT AS longest_gap,
+         COUNT(*) FILTER (WHERE falls) AS decreases, COUNT(*) FILTER (WHERE conflicting) AS conflicting_days,
+         COUNT(*) FILTER (WHERE cases IS NULL) AS null_case_days
+  FROM stepped GROUP BY 1, 2, 3, 4)
+SELECT * FROM report
+WHERE days_missing > 0 OR decreases > 0 OR conflicting_days > 0 OR null_case_days > 0
+"""
