@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeops.session import new_work_dir
 
@@ -32,30 +33,39 @@ def reachable(
     ``seeds`` has the ``origin`` columns and ``node``. With ``include_seed``
     the seed itself is returned at depth 0 and is never revisited; without it
     a seed appears only if a cycle leads back to it. Each level is written as
-    a Parquet table under ``work_dir`` (default: a fresh folder under the
-    checkpoint directory), which cuts the lineage with one computation.
+    a ``depth=<n>`` partition of one Parquet table under ``work_dir``
+    (default: a fresh folder under the checkpoint directory), which cuts the
+    lineage with one computation; later levels and the result read all
+    levels as a single scan.
     """
     spark = seeds.sparkSession
     origin = list(origin)
     work_dir = work_dir or new_work_dir(spark, "reachable")
+    levels_dir = f"{work_dir}/levels"
+    pair = seeds.select(*origin, "node").schema
+    level_schema = StructType(pair.fields + [StructField("depth", IntegerType())])
 
-    def settle(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-        """Write a level as a table (cutting lineage) and count its rows in the same job."""
-        path = f"{work_dir}/{name}"
-        seen = Observation(name)
+    def settle(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+        """Write a table (cutting lineage) and count its rows in the same job; read it back with its schema."""
+        seen = Observation(path.rsplit("/", 1)[-1])
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return spark.read.parquet(path), int(seen.get["rows"])
+        return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
+
+    def reached() -> DataFrame:
+        """Every level written so far, as one scan (the levels are ``depth=`` partitions of one folder)."""
+        return spark.read.schema(level_schema).option("basePath", levels_dir).parquet(levels_dir)
 
     # The de-duplicated edge table is built once and read by every level.
     steps, _ = settle(
-        edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "edges"
+        edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
+        f"{work_dir}/edges",
     )
 
-    frontier = seeds.select(*origin, "node").distinct().withColumn("depth", F.lit(0))
-    levels: list[DataFrame] = []
+    frontier = seeds.select(*origin, "node").distinct()
+    written = 0
     if include_seed:
-        frontier, _ = settle(frontier, "depth=0")
-        levels.append(frontier)
+        frontier, _ = settle(frontier, f"{levels_dir}/depth=0")
+        written += 1
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
@@ -64,19 +74,13 @@ def reachable(
             .select(*origin, F.col("dst").alias("node"))
             .distinct()
         )
-        if levels:
-            seen = levels[0].select(*origin, "node")
-            for level in levels[1:]:
-                seen = seen.unionByName(level.select(*origin, "node"))
-            step = step.join(seen, [*origin, "node"], "left_anti")
-        step, found = settle(step.withColumn("depth", F.lit(depth)), f"depth={depth}")
+        if written:
+            step = step.join(reached().select(*origin, "node"), [*origin, "node"], "left_anti")
+        step, found = settle(step, f"{levels_dir}/depth={depth}")
         if found == 0:
             break
-        levels.append(step)
+        written += 1
         frontier = step
-    if not levels:
-        return spark.createDataFrame([], seeds.select(*origin, "node").schema.add("depth", "int"))
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+    if not written:
+        return spark.createDataFrame([], level_schema)
+    return reached()

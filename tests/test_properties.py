@@ -130,6 +130,43 @@ def test_reachable_shortest_depth_and_cycles(spark):
     assert one_step == {(1, 0), (2, 1), (3, 1)}
 
 
+
+def _python_bfs(edges, seeds, include_seed):
+    out = set()
+    for root, start in seeds:
+        seen = {start: 0} if include_seed else {}
+        frontier, depth = {start}, 0
+        while frontier:
+            depth += 1
+            nxt = {d for s, d in edges if s in frontier and d is not None} - set(seen)
+            seen.update({n: depth for n in nxt})
+            frontier = nxt
+        out |= {(root, n, d) for n, d in seen.items()}
+    return out
+
+
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_reachable_matches_python_bfs(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    nodes = list(range(12))
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(18)]
+    edges += [edges[0], (None, 3), (4, None)]  # a repeated edge and edges with a missing end
+    seeds = [(r, rng.choice(nodes)) for r in range(4)] + [(9, 11), (9, 11)]
+    e = spark.createDataFrame(edges, "src long, dst long")
+    s = spark.createDataFrame(seeds, "root long, node long")
+    for include_seed in (True, False):
+        got = {(r.root, r.node, r.depth) for r in reachable(e, s, ["root"], include_seed=include_seed).collect()}
+        assert got == _python_bfs(edges, set(seeds), include_seed)
+
+
+def test_reachable_without_edges(spark):
+    e = spark.createDataFrame([], "src long, dst long")
+    s = spark.createDataFrame([(1, 5)], "root long, node long")
+    assert {(r.node, r.depth) for r in reachable(e, s, ["root"]).collect()} == {(5, 0)}
+    assert reachable(e, s, ["root"], include_seed=False).count() == 0
+
 def test_csv_round_trip_is_exact(spark):
     rows = [
         (1, None, "", " two  spaces ", 'q "quoted", comma', "line\nbreak\r\n", "00123", dt.datetime(2021, 1, 1, 1, 2, 3, 456789), 0.1 + 0.2, "é 漢字"),
