@@ -188,6 +188,30 @@ def employee_documents(employees: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def repeated_documents(raw: DataFrame) -> DataFrame:
+    """Documents whose exact text was loaded before under another id, with the first copy and the copy count.
+
+    Copies are matched by a SHA-256 fingerprint of the text, so the shuffles
+    carry 32 bytes per document instead of documents of many kilobytes. The
+    first copy is the earliest loaded (ties by id); one aggregation per
+    fingerprint finds it and combines map-side, and the documents are joined
+    back to their one fingerprint row, so a text loaded very often costs no
+    more than its rows.
+    """
+    fingerprinted = raw.where(F.col("src").isNotNull()).select(
+        "doc_id", "doc_kind", "source_file", "loaded_at", F.sha2(F.col("src"), 256).alias("_text")
+    )
+    firsts = fingerprinted.groupBy("_text").agg(
+        F.min(F.struct("loaded_at", "doc_id"))["doc_id"].alias("first_doc_id"),
+        F.count(F.lit(1)).alias("copies"),
+    ).where(F.col("copies") > 1)
+    return (
+        fingerprinted.join(firsts, "_text")
+        .where(F.col("doc_id") != F.col("first_doc_id"))
+        .select("doc_id", "doc_kind", "source_file", "loaded_at", "first_doc_id", "copies")
+    )
+
+
 # --- jobs ------------------------------------------------------------------
 
 
@@ -245,3 +269,20 @@ def car_sale_path_lookup(
 def employee_order_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per employee with its orders nested."""
     return employee_documents(read_table(spark, root, "employees"), read_table(spark, root, "delivery_orders"))
+
+
+def json_document_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest QA: documents loaded again under a new id (the same text in another or the same staged file)."""
+    return repeated_documents(_raw(spark, root))
+
+
+# --- reference SQL (DuckDB) for the default parameters ------------------------
+
+JSON_DOCUMENT_DUPLICATES_SQL = """
+WITH firsts AS (
+  SELECT src, first(doc_id ORDER BY loaded_at, doc_id) AS first_doc_id, COUNT(*) AS copies
+  FROM json_documents WHERE src IS NOT NULL GROUP BY src HAVING COUNT(*) > 1)
+SELECT d.doc_id, d.doc_kind, d.source_file, d.loaded_at, f.first_doc_id, f.copies
+FROM json_documents d JOIN firsts f ON d.src = f.src
+WHERE d.doc_id <> f.first_doc_id
+"""

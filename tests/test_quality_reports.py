@@ -1,10 +1,11 @@
-"""Series gap check and grant drift on small hand-built rows, against plain-Python versions."""
+"""Series gap check, grant drift and repeated documents on small hand-built rows, against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
 
 from lakeops.plans.access import GRANT_IDENTITY, grant_drift
 from lakeops.plans.cases import SERIES_KEYS, series_gaps
+from lakeops.plans.documents import repeated_documents
 from lakeops.sources.tables import TABLE_DDL
 
 D = dt.date
@@ -129,3 +130,30 @@ def test_grant_drift_matches_python(spark):
         "DB.S.NEW": "GRANTED", "DB.S.GONE": "REVOKED", "DB.S.BACK": "REGRANTED", "DB.S.BRIEF": "GRANTED_AND_REVOKED",
         "R3": "GRANTED", "DB.S.EDGE": "REVOKED",
     }
+
+
+def test_repeated_documents_name_the_first_copy(spark):
+    # made-up documents: a text loaded three times (the first two at the same moment, so the lower id is first),
+    # a near copy, null and empty texts
+    same = '{"date": "2021-07-01", "dealership": "Valley View Auto Sales"}'
+    rows = [
+        (7, "car_sale", "a.json.gz", T(2021, 7, 2), same),
+        (3, "car_sale", "b.json.gz", T(2021, 7, 1), same),
+        (9, "car_sale", "c.json.gz", T(2021, 7, 1), same),
+        (4, "car_sale", "c.json.gz", T(2021, 7, 1), same + " "),
+        (5, "film_catalog", "d.json.gz", T(2021, 7, 3), None),
+        (6, "film_catalog", "d.json.gz", T(2021, 7, 3), None),
+        (8, "film_catalog", "e.json.gz", T(2021, 7, 4), ""),
+        (10, "film_catalog", "e.json.gz", T(2021, 7, 5), ""),
+    ]
+    df = spark.createDataFrame(rows, TABLE_DDL["json_documents"])
+    got = {(r.doc_id, r.first_doc_id, r.copies) for r in repeated_documents(df).collect()}
+    groups = defaultdict(list)
+    for r in rows:
+        if r[4] is not None:
+            groups[r[4]].append((r[3], r[0]))
+    want = set()
+    for copies in groups.values():
+        first = min(copies)[1]
+        want |= {(doc, first, len(copies)) for _, doc in copies if doc != first and len(copies) > 1}
+    assert got == want == {(7, 3, 3), (9, 3, 3), (10, 8, 2)}
