@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.operators.graph import reachable
+from lakeops.operators.relational import BROADCAST_ROW_LIMIT, join_bounded
 from lakeops.sources.tables import read_table
 
 DEFAULT_ENTITLEMENTS = [
@@ -42,10 +43,11 @@ def entitlements_frame(spark: SparkSession, rows: Sequence[tuple[str, str]]) ->
 def visible_to(sales: DataFrame, entitlements: DataFrame, role) -> DataFrame:
     """Sales rows whose region is entitled to ``role`` (stored roles compared upper-cased).
 
-    The entitlement list is a small parameter table, so it is broadcast.
+    The entitlement refs are broadcast only after a bounded count shows they
+    are small; a large entitlement table joins by shuffle instead.
     """
     refs = entitlements.where(F.upper(F.col("access_role")) == role).select("access_ref").distinct()
-    return sales.join(F.broadcast(refs), sales["sales_region"] == refs["access_ref"], "left_semi")
+    return join_bounded(sales, refs, sales["sales_region"] == refs["access_ref"], "left_semi")
 
 
 def register_secure_view(
@@ -59,9 +61,12 @@ def register_secure_view(
     spark.sql(f"DECLARE OR REPLACE VARIABLE {role_variable} STRING DEFAULT 'PUBLIC'")
     sales.createOrReplaceTempView(f"_{view_name}_rows")
     entitlements.createOrReplaceTempView(f"_{view_name}_entitlements")
+    # The entitlement list is broadcast only if a bounded count shows it is small.
+    small = entitlements.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    hint = "/*+ BROADCAST(e) */ " if small else ""
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW {view_name} AS
-            SELECT s.* FROM _{view_name}_rows s
+            SELECT {hint}s.* FROM _{view_name}_rows s
             LEFT SEMI JOIN _{view_name}_entitlements e
               ON s.sales_region = e.access_ref AND upper(e.access_role) = {role_variable}"""
     )
@@ -70,7 +75,7 @@ def register_secure_view(
 def visible_to_none(sales: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Rows whose region matches no entitlement (null regions included)."""
     refs = entitlements.select("access_ref").distinct()
-    return sales.join(F.broadcast(refs), sales["sales_region"] == refs["access_ref"], "left_anti")
+    return join_bounded(sales, refs, sales["sales_region"] == refs["access_ref"], "left_anti")
 
 
 def visible_counts(sales: DataFrame, entitlements: DataFrame) -> DataFrame:

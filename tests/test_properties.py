@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeops.operators.changes import change_feed, latest_per_key, merge_upsert, update_where
 from lakeops.operators.graph import reachable
 from lakeops.operators.ids import assign_dense_ids
+from lakeops.operators.relational import join_bounded
 from lakeops.plans.orders import kpi_tiles
 from lakeops.sources.files import (
     append_csv,
@@ -310,3 +311,16 @@ def test_append_numbered_continues_after_the_maximum(spark):
     assert append_numbered(spark, table, two, ["row_status"], "row_option", step=5) == 7
     got = {r.row_status: r.row_option for r in spark.read.parquet(table).where("row_option > 2").collect()}
     assert got == {"A": 7, "B": 12}
+
+
+def test_bounded_join_broadcasts_only_within_the_bound(spark):
+    big = spark.range(0, 200).select((F.col("id") % 7).alias("k"), "id")
+    small = spark.createDataFrame([(1,), (3,), (3,), (None,)], "k long")
+    want = {r.id for r in big.collect() if r.k in (1, 3)}
+    within = join_bounded(big, small, "k", "left_semi", max_rows=10)
+    beyond = join_bounded(big, small, "k", "left_semi", max_rows=2)
+    assert {r.id for r in within.collect()} == want == {r.id for r in beyond.collect()}
+    plan = spark._jvm.PythonSQLUtils.explainString(within._jdf.queryExecution(), "simple")
+    assert "BroadcastHashJoin" in plan
+    anti = join_bounded(big, small, "k", "left_anti", max_rows=2)
+    assert {r.id for r in anti.collect()} == {r.id for r in big.collect()} - want
