@@ -294,6 +294,34 @@ def failed_queries_by_user(
     )
 
 
+def hourly_load(log: DataFrame, since, until) -> DataFrame:
+    """Per warehouse and start hour: queries, failures, unfinished and long-running ones, elapsed time.
+
+    Each query counts once, by its current state, in the hour it started
+    (since <= start_time < until); queries without a warehouse are left out.
+    The per-hour aggregation combines map-side, so a busy warehouse is
+    reduced to one row per hour and task before the shuffle.
+    """
+    candidates = ids_with_rows_between(log, _ts(since), _ts(until), lo_inclusive=True)
+    states = latest_state(log.join(candidates, "query_id", "left_semi")).where(
+        F.col("warehouse_name").isNotNull() & (F.col("start_time") >= _ts(since)) & (F.col("start_time") < _ts(until))
+    )
+    return states.groupBy("warehouse_name", F.date_trunc("hour", "start_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count_if(F.col("execution_status").startswith("FAILED")).alias("failed"),
+        F.count_if(F.col("execution_status").isin("RUNNING", "QUEUED")).alias("unfinished"),
+        F.count_if(is_long_running()).alias("long_running"),
+        F.sum("total_elapsed_time").alias("total_elapsed_ms"),
+        F.max("total_elapsed_time").alias("max_elapsed_ms"),
+    )
+
+
+def warehouse_hourly_load(
+    spark: SparkSession, root: str, since=dt.datetime(2023, 7, 1), until=dt.datetime(2023, 8, 1)
+) -> DataFrame:
+    """Warehouse load per hour, beside the alerts: how busy each warehouse was and how much of it failed."""
+    return hourly_load(read_table(spark, root, "query_log"), since, until)
+
 def duplicate_exports(log: DataFrame) -> DataFrame:
     """Query-log records exported more than once, identical in every column, with their copy count.
 
@@ -511,3 +539,15 @@ SELECT query_id, execution_status, start_time, end_time, total_elapsed_time, cop
            bytes_scanned, rows_produced) q
 WHERE copies > 1
 """
+
+WAREHOUSE_HOURLY_LOAD_SQL = f"""
+SELECT warehouse_name, date_trunc('hour', start_time) AS hour, COUNT(*) AS queries,
+       COUNT(*) FILTER (WHERE starts_with(execution_status, 'FAILED')) AS failed,
+       COUNT(*) FILTER (WHERE execution_status IN ('RUNNING', 'QUEUED')) AS unfinished,
+       COUNT(*) FILTER (WHERE execution_status <> 'SUCCESS' AND total_elapsed_time > 900000) AS long_running,
+       SUM(total_elapsed_time)::BIGINT AS total_elapsed_ms, MAX(total_elapsed_time) AS max_elapsed_ms
+FROM ({_STATE_SQL})
+WHERE warehouse_name IS NOT NULL AND start_time >= TIMESTAMP '2023-07-01 00:00:00'
+  AND start_time < TIMESTAMP '2023-08-01 00:00:00'
+GROUP BY 1, 2
+"""
