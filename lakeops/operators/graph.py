@@ -2,9 +2,10 @@
 
 Each step joins the current frontier to the edges, keeps only nodes not yet
 reached from the same origin (an anti join against the earlier levels) and
-writes the new level as a table, which cuts the lineage. The number of steps is the longest
-shortest path, not the number of nodes, and cycles end because a node is
-reached at most once per origin. Recursive CTEs are avoided: they cap depth
+writes the new level as one partition of a level table, which cuts the
+lineage; the anti join and the result read that table as a single scan. The
+number of steps is the longest shortest path, not the number of nodes, and
+cycles end because a node is reached at most once per origin. Recursive CTEs are avoided: they cap depth
 and row counts and accept only UNION ALL.
 """
 
