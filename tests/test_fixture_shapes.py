@@ -103,3 +103,18 @@ def test_entitlement_shapes(spark):
     assert spark.table("made_up_secure_sales").count() == 2
     spark.sql("SET VAR reader_role = 'PUBLIC'")
     assert spark.table("made_up_secure_sales").count() == 6
+
+
+def test_secure_view_with_a_large_entitlement_table(spark, monkeypatch):
+    # made-up regions; the bound is lowered so the entitlement table counts as large and the view joins without a hint
+    monkeypatch.setattr(access, "BROADCAST_ROW_LIMIT", 3)
+    sales = spark.createDataFrame(
+        [(f"P{i}", f"R{i % 5}", "T", 1.0, decimal.Decimal(1), None) for i in range(20)],
+        "product_name string, sales_region string, sales_team string, price double, qty decimal(38,0), "
+        "created_on timestamp_ntz",
+    )
+    ents = access.entitlements_frame(spark, [(f"R{i}", "PUBLIC" if i % 2 else "OTHER") for i in range(10)])
+    access.register_secure_view(spark, sales, ents, view_name="made_up_large_secure_sales")
+    spark.sql("SET VAR reader_role = 'PUBLIC'")
+    view = spark.table("made_up_large_secure_sales")
+    assert sorted(r.sales_region for r in view.collect()) == sorted(f"R{i % 5}" for i in range(20) if i % 5 in (1, 3))
