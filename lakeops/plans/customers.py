@@ -141,6 +141,32 @@ def customer_postal_code_repair(spark: SparkSession, root: str) -> DataFrame:
     return postal_code_repairs(read_table(spark, root, "customer_staging"))
 
 
+def replayed_batches(staging: DataFrame) -> DataFrame:
+    """Load batches holding rows that landed more than once, identical in every column.
+
+    Two aggregations, both combined map-side: copies collapse per distinct
+    row, then the distinct rows sum up per batch, so even a batch holding
+    most of the table reaches the last shuffle as one row per task.
+    """
+    per_row = staging.groupBy(*staging.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        per_row.groupBy("batch_id")
+        .agg(
+            F.sum("_copies").alias("staged_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("repeated_rows") > 0)
+    )
+
+
+def staging_batch_replays(spark: SparkSession, root: str) -> DataFrame:
+    """Load QA: staging batches that landed twice (or more), with how many of their rows are repeated copies."""
+    return replayed_batches(read_table(spark, root, "customer_staging"))
+
+
 CUSTOMER_POSTAL_CODE_REPAIR_SQL = """
 SELECT id, customer_postal_code, lpad(customer_postal_code, 5, '0') AS repaired_postal_code, COUNT(*) AS staged_rows
 FROM customer_staging WHERE regexp_full_match(customer_postal_code, '[0-9]{1,4}')
@@ -172,3 +198,12 @@ UNION ALL SELECT a_id, 'INSERT', TRUE, a_n, a_a, a_p FROM j
 CUSTOMER_UPDATES_ONLY_SQL = f"SELECT * FROM ({CUSTOMER_CHANGE_FEED_SQL}) WHERE is_update"
 
 DIMENSION_SQL_TEMPLATE = _DIM_SQL
+
+STAGING_BATCH_REPLAYS_SQL = """
+WITH per_row AS (
+  SELECT batch_id, loaded_at, COUNT(*) AS copies FROM customer_staging
+  GROUP BY id, customer_name, customer_address, customer_postal_code, batch_id, loaded_at)
+SELECT batch_id, SUM(copies)::BIGINT AS staged_rows, COUNT(*) AS distinct_rows, SUM(copies - 1)::BIGINT AS repeated_rows,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+FROM per_row GROUP BY batch_id HAVING SUM(copies - 1) > 0
+"""

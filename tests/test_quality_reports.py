@@ -1,10 +1,11 @@
-"""Series gap check, grant drift and repeated documents on small hand-built rows, against plain-Python versions."""
+"""Series gap check, grant drift, repeated documents and replayed batches on small hand-built rows, against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
 
 from lakeops.plans.access import GRANT_IDENTITY, grant_drift
 from lakeops.plans.cases import SERIES_KEYS, series_gaps
+from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
 from lakeops.sources.tables import TABLE_DDL
 
@@ -157,3 +158,31 @@ def test_repeated_documents_name_the_first_copy(spark):
         first = min(copies)[1]
         want |= {(doc, first, len(copies)) for _, doc in copies if doc != first and len(copies) > 1}
     assert got == want == {(7, 3, 3), (9, 3, 3), (10, 8, 2)}
+
+
+def test_replayed_batches_count_repeated_copies(spark):
+    # made-up customers: batch 1 is clean, batch 2 landed twice, batch 3 has near copies only (a null differs)
+    rows = [
+        (1, "Ann", "1 Elm St", "02134", 1, T(2021, 9, 1)),
+        (2, "Bo", "2 Oak St", "10001", 1, T(2021, 9, 1)),
+        (1, "Ann", "1 Elm Street", "02134", 2, T(2021, 9, 2)),
+        (1, "Ann", "1 Elm Street", "02134", 2, T(2021, 9, 2)),
+        (None, None, None, None, 2, T(2021, 9, 2, 0, 1)),
+        (None, None, None, None, 2, T(2021, 9, 2, 0, 1)),
+        (None, None, None, None, 2, T(2021, 9, 2, 0, 1)),
+        (3, "Cy", None, "2134", 3, T(2021, 9, 3)),
+        (3, "Cy", "", "2134", 3, T(2021, 9, 3)),
+    ]
+    df = spark.createDataFrame(rows, TABLE_DDL["customer_staging"])
+    got = {r.batch_id: tuple(r)[1:] for r in replayed_batches(df).collect()}
+    copies = defaultdict(int)
+    for r in rows:
+        copies[r] += 1
+    want = {}
+    for b in {r[4] for r in rows}:
+        mine = {r: n for r, n in copies.items() if r[4] == b}
+        repeated = sum(n - 1 for n in mine.values())
+        if repeated:
+            stamps = [r[5] for r in mine]
+            want[b] = (sum(mine.values()), len(mine), repeated, min(stamps), max(stamps))
+    assert got == want == {2: (5, 2, 3, T(2021, 9, 2), T(2021, 9, 2, 0, 1))}
