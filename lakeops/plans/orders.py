@@ -172,6 +172,34 @@ def merchant_ranking(orders: DataFrame, employees: DataFrame, merchants: DataFra
     )
 
 
+def name_variants(merchants: DataFrame, orders: DataFrame) -> DataFrame:
+    """Merchant names that differ only in case or surrounding spaces, with the order spend under each spelling.
+
+    Merchants are ranked by exact name, so a chain spelled two ways ranks as
+    two merchants; this shows which names split and what each spelling
+    carries. Orders are summed per merchant key before the join (map-side),
+    so a merchant with a large share of the orders meets its dimension row as
+    one row, and the window runs per name over its few distinct spellings.
+    """
+    spend = orders.groupBy("k_merchant_dlhk").agg(
+        F.count(F.lit(1)).alias("order_rows"), F.sum("m_order_total").alias("order_total")
+    )
+    named = merchants.select(
+        "k_merchant_dlhk", F.lower(F.trim(F.col("a_merchant_name"))).alias("merchant_name_key"), "a_merchant_name"
+    )
+    per_spelling = (
+        named.join(spend, "k_merchant_dlhk", "left")
+        .groupBy("merchant_name_key", "a_merchant_name")
+        .agg(
+            F.count(F.lit(1)).alias("merchant_keys"),
+            F.coalesce(F.sum("order_rows"), F.lit(0)).alias("order_rows"),
+            F.coalesce(F.sum("order_total"), F.lit(0)).alias("order_total"),
+        )
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("merchant_name_key"))
+    return per_spelling.withColumn("spellings", spellings).where(F.col("spellings") > 1)
+
+
 def _inputs(spark: SparkSession, root: str):
     return (
         read_table(spark, root, "delivery_orders"),
@@ -220,6 +248,12 @@ def top_merchants(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAU
     return merchant_ranking(*_inputs(spark, root), start, end, k)
 
 
+def merchant_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard QA: merchant names split across spellings, with the order rows and spend of each spelling."""
+    orders, _, merchants = _inputs(spark, root)
+    return name_variants(merchants, orders)
+
+
 _STAR_SQL = """
   SELECT o.*, e.a_employee_name, m.a_merchant_name
   FROM delivery_orders o
@@ -284,3 +318,14 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_amount DESC, a_merchant_name ASC)
        a_merchant_name, total_amount
 FROM g ORDER BY total_amount DESC, a_merchant_name ASC LIMIT 10
 """
+
+MERCHANT_NAME_VARIANTS_SQL = """
+WITH spend AS (
+  SELECT k_merchant_dlhk, COUNT(*) AS order_rows, SUM(m_order_total) AS order_total FROM delivery_orders GROUP BY 1),
+per_spelling AS (
+  SELECT lower(trim(m.a_merchant_name)) AS merchant_name_key, m.a_merchant_name, COUNT(*) AS merchant_keys,
+         COALESCE(SUM(s.order_rows), 0)::BIGINT AS order_rows, COALESCE(SUM(s.order_total), 0) AS order_total
+  FROM merchants m LEFT JOIN spend s ON m.k_merchant_dlhk = s.k_merchant_dlhk GROUP BY 1, 2)
+SELECT * FROM (SELECT *, COUNT(*) OVER (PARTITION BY merchant_name_key) AS spellings FROM per_spelling)
+WHERE spellings > 1
+"""

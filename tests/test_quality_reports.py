@@ -1,4 +1,5 @@
-"""Series gap check, grant drift, repeated documents and replayed batches on small hand-built rows, against plain-Python versions."""
+"""Data-quality reports (series gaps, grant drift, repeated documents, replayed batches, merchant name variants)
+on small hand-built rows, against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
@@ -7,6 +8,7 @@ from lakeops.plans.access import GRANT_IDENTITY, grant_drift
 from lakeops.plans.cases import SERIES_KEYS, series_gaps
 from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
+from lakeops.plans.orders import name_variants
 from lakeops.sources.tables import TABLE_DDL
 
 D = dt.date
@@ -186,3 +188,27 @@ def test_replayed_batches_count_repeated_copies(spark):
             stamps = [r[5] for r in mine]
             want[b] = (sum(mine.values()), len(mine), repeated, min(stamps), max(stamps))
     assert got == want == {2: (5, 2, 3, T(2021, 9, 2), T(2021, 9, 2, 0, 1))}
+
+
+def test_merchant_name_variants(spark):
+    import decimal
+
+    # made-up merchants: one chain under three spellings, one name spelled once, one merchant without orders
+    merchants = spark.createDataFrame(
+        [("m1", "Blue Fern Cafe", None, "X"), ("m2", "BLUE FERN CAFE ", None, "X"), ("m3", "blue fern cafe", None, "Y"),
+         ("m4", "Blue Fern Cafe", None, "Z"), ("m5", "Maple Grill", None, "X")],
+        TABLE_DDL["merchants"],
+    )
+    amounts = {"m1": [10, 5], "m2": [7], "m4": [1, 1, 1], "m5": [3], None: [99]}
+    orders = spark.createDataFrame(
+        [(f"o{i}", "e1", k, D(2022, 3, 1), "Pickup", None, *([decimal.Decimal(a)] * 7), False)
+         for i, (k, a) in enumerate((k, a) for k, xs in amounts.items() for a in xs)],
+        TABLE_DDL["delivery_orders"],
+    )
+    got = {(r.a_merchant_name, r.merchant_keys, r.order_rows, r.order_total, r.spellings)
+           for r in name_variants(merchants, orders).collect()}
+    assert got == {
+        ("Blue Fern Cafe", 2, 5, decimal.Decimal("18.00"), 3),
+        ("BLUE FERN CAFE ", 1, 1, decimal.Decimal("7.00"), 3),
+        ("blue fern cafe", 1, 0, decimal.Decimal("0.00"), 3),
+    }
