@@ -311,6 +311,40 @@ def series_gaps(cases: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
     )
 
 
+def population_coverage(cases: DataFrame, blocks: DataFrame, width: int = 5) -> DataFrame:
+    """County codes known to one side only: case-series counties without block groups, and the reverse.
+
+    Population at risk gives a county without block groups a null
+    population and never reports block groups of unknown counties; this
+    lists both. Each side is tagged and the two are unioned and grouped once
+    by code (no join), with partial aggregation map-side.
+    """
+    tagged = cases.where(F.col("fips").isNotNull()).select(
+        "fips", F.lit(1).alias("_c"), F.lit(0).alias("_b"), F.lit(None).cast("string").alias("cbg"),
+        F.lit(None).cast("bigint").alias("total_population"),
+    ).unionByName(
+        blocks.select(
+            F.left(F.col("cbg"), F.lit(width)).alias("fips"), F.lit(0).alias("_c"), F.lit(1).alias("_b"), "cbg",
+            "total_population",
+        )
+    )
+    per_code = tagged.groupBy("fips").agg(
+        F.sum("_c").cast("bigint").alias("case_rows"),
+        F.count_distinct("cbg").alias("block_groups"),
+        F.sum("total_population").alias("county_population"),
+        F.sum("_b").alias("_blocks"),
+    )
+    return per_code.where((F.col("case_rows") == 0) | (F.col("_blocks") == 0)).select(
+        "fips", "case_rows", "block_groups", "county_population",
+        F.when(F.col("_blocks") == 0, "CASES_ONLY").otherwise("BLOCKS_ONLY").alias("coverage"),
+    )
+
+
+def county_population_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """QA before population at risk: county codes with cases but no population, or population but no cases."""
+    return population_coverage(_cases(spark, root), read_table(spark, root, "population_blocks"))
+
+
 def case_series_gap_check(spark: SparkSession, root: str) -> DataFrame:
     """Series QA before reconciliation: places whose daily series misses dates or whose total falls."""
     return series_gaps(_cases(spark, root))
@@ -417,3 +451,12 @@ report AS (
 SELECT * FROM report
 WHERE days_missing > 0 OR decreases > 0 OR conflicting_days > 0 OR null_case_days > 0
 """
+
+COUNTY_POPULATION_COVERAGE_SQL = """
+WITH t AS (
+  SELECT fips, 1 AS c, 0 AS b, NULL::VARCHAR AS cbg, NULL::BIGINT AS pop FROM case_series WHERE fips IS NOT NULL
+  UNION ALL SELECT LEFT(cbg, 5), 0, 1, cbg, total_population FROM population_blocks)
+SELECT fips, SUM(c)::BIGINT AS case_rows, COUNT(DISTINCT cbg) AS block_groups, SUM(pop)::BIGINT AS county_population,
+       CASE WHEN SUM(b) = 0 THEN 'CASES_ONLY' ELSE 'BLOCKS_ONLY' END AS coverage
+FROM t GROUP BY fips HAVING SUM(c) = 0 OR SUM(b) = 0
+"""

@@ -1,11 +1,11 @@
-"""Data-quality reports (series gaps, grant drift, repeated documents, replayed batches, merchant name variants)
-on small hand-built rows, against plain-Python versions."""
+"""Data-quality reports (series gaps, population coverage, grant drift, repeated documents, replayed batches,
+merchant name variants) on small hand-built rows, against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
 
 from lakeops.plans.access import GRANT_IDENTITY, grant_drift
-from lakeops.plans.cases import SERIES_KEYS, series_gaps
+from lakeops.plans.cases import SERIES_KEYS, population_coverage, series_gaps
 from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
 from lakeops.plans.orders import name_variants
@@ -14,8 +14,8 @@ from lakeops.sources.tables import TABLE_DDL
 D = dt.date
 
 
-def _case_row(country, state, county, kind, day, cases):
-    return (country, state, county, None, day, kind, cases, None, None, None, None, None)
+def _case_row(country, state, county, kind, day, cases, fips=None):
+    return (country, state, county, fips, day, kind, cases, None, None, None, None, None)
 
 
 def _python_gaps(rows):
@@ -212,3 +212,21 @@ def test_merchant_name_variants(spark):
         ("BLUE FERN CAFE ", 1, 1, decimal.Decimal("7.00"), 3),
         ("blue fern cafe", 1, 0, decimal.Decimal("0.00"), 3),
     }
+
+
+def test_population_coverage_lists_one_sided_codes(spark):
+    # made-up codes: 45001 on both sides, 45003 cases only, 99990 block groups only (one repeated), null fips ignored
+    cases = spark.createDataFrame(
+        [_case_row("United States", "SC", "A", "Confirmed", D(2020, 3, 1), 1, "45001"),
+         _case_row("United States", "SC", "B", "Confirmed", D(2020, 3, 1), 1, "45003"),
+         _case_row("United States", "SC", "B", "Deaths", D(2020, 3, 1), 1, "45003"),
+         _case_row("Freedonia", None, None, "Confirmed", D(2020, 3, 1), 1)],
+        TABLE_DDL["case_series"],
+    )
+    blocks = spark.createDataFrame(
+        [("450010001001", 10, 5, 5), ("999900001001", 7, 3, 4), ("999900001001", None, 3, 4),
+         ("999900001002", 2, 1, 1)],
+        TABLE_DDL["population_blocks"],
+    )
+    got = {tuple(r) for r in population_coverage(cases, blocks).collect()}
+    assert got == {("45003", 2, 0, None, "CASES_ONLY"), ("99990", 0, 2, 9, "BLOCKS_ONLY")}
