@@ -78,6 +78,29 @@ def visible_to_none(sales: DataFrame, entitlements: DataFrame) -> DataFrame:
     return join_bounded(sales, refs, sales["sales_region"] == refs["access_ref"], "left_anti")
 
 
+def near_miss_regions(sales: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """Regions no entitlement matches as stored, but one would after trimming and upper-casing.
+
+    Their rows are hidden from every role only by spelling. Sales are
+    counted per stored region first (map-side), so the joins pair a handful
+    of region counts with the entitlement list, never sales rows.
+    """
+    per_region = sales.where(F.col("sales_region").isNotNull()).groupBy("sales_region").agg(
+        F.count(F.lit(1)).alias("sales_rows")
+    )
+    refs = entitlements.select("access_ref").distinct()
+    unmatched = per_region.join(refs, per_region["sales_region"] == refs["access_ref"], "left_anti")
+    normalized_refs = entitlements.select(
+        F.upper(F.trim(F.col("access_ref"))).alias("normalized_region"), F.upper(F.col("access_role")).alias("role")
+    )
+    return (
+        unmatched.withColumn("normalized_region", F.upper(F.trim(F.col("sales_region"))))
+        .join(normalized_refs, "normalized_region")
+        .groupBy("sales_region", "normalized_region", "sales_rows")
+        .agg(F.count_distinct("role").alias("roles_after_cleanup"))
+    )
+
+
 def visible_counts(sales: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Rows each listed role can see. Sales are counted per region first, so
     the join pairs region counts with entitlements instead of sales rows."""
@@ -308,6 +331,13 @@ def sales_visible_to_none(
     return visible_to_none(read_table(spark, root, "regional_sales"), entitlements_frame(spark, entitlements))
 
 
+def sales_region_near_misses(
+    spark: SparkSession, root: str, entitlements: Sequence[tuple[str, str]] = DEFAULT_ENTITLEMENTS
+) -> DataFrame:
+    """Entitlement audit: regions hidden from every role only by case or stray spaces, with their row counts."""
+    return near_miss_regions(read_table(spark, root, "regional_sales"), entitlements_frame(spark, entitlements))
+
+
 def visible_rows_per_role(
     spark: SparkSession, root: str, entitlements: Sequence[tuple[str, str]] = DEFAULT_ENTITLEMENTS
 ) -> DataFrame:
@@ -481,3 +511,13 @@ SELECT privilege, granted_on, name, scope, granted_to, grantee_name,
   first_event, last_event
 FROM per_grant WHERE change IS NOT NULL
 """
+
+SALES_REGION_NEAR_MISSES_SQL = f"""
+WITH e AS (SELECT * FROM {_ENTITLEMENTS_SQL}),
+per_region AS (SELECT sales_region, COUNT(*) AS sales_rows FROM regional_sales WHERE sales_region IS NOT NULL GROUP BY 1)
+SELECT p.sales_region, upper(trim(p.sales_region)) AS normalized_region, p.sales_rows,
+       COUNT(DISTINCT upper(e.access_role)) AS roles_after_cleanup
+FROM per_region p JOIN e ON upper(trim(e.access_ref)) = upper(trim(p.sales_region))
+WHERE p.sales_region NOT IN (SELECT access_ref FROM e)
+GROUP BY 1, 2, 3
+"""

@@ -1,10 +1,10 @@
-"""Data-quality reports (series gaps, population coverage, grant drift, repeated documents, replayed batches,
-merchant name variants) on small hand-built rows, against plain-Python versions."""
+"""Data-quality reports (series gaps, population coverage, grant drift, region near misses, repeated documents,
+replayed batches, merchant name variants) on small hand-built rows, against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
 
-from lakeops.plans.access import GRANT_IDENTITY, grant_drift
+from lakeops.plans.access import GRANT_IDENTITY, entitlements_frame, grant_drift, near_miss_regions
 from lakeops.plans.cases import SERIES_KEYS, population_coverage, series_gaps
 from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
@@ -230,3 +230,18 @@ def test_population_coverage_lists_one_sided_codes(spark):
     )
     got = {tuple(r) for r in population_coverage(cases, blocks).collect()}
     assert got == {("45003", 2, 0, None, "CASES_ONLY"), ("99990", 0, 2, 9, "BLOCKS_ONLY")}
+
+
+def test_near_miss_regions(spark):
+    import decimal
+
+    # made-up sales: exact, lower-case, padded and unknown regions, and a null one
+    regions = ["EMEA", "emea", "emea", " APAC ", "Mars", None, "latam"]
+    sales = spark.createDataFrame(
+        [(f"P{i}", r, "T", 1.0, decimal.Decimal(1), T(2022, 1, 1)) for i, r in enumerate(regions)],
+        TABLE_DDL["regional_sales"],
+    )
+    ents = entitlements_frame(spark, [("EMEA", "PUBLIC"), ("APAC", "analyst"), ("APAC", "ANALYST"), ("APAC", "ops"),
+                                      ("LATAM", "sales")])
+    got = {tuple(r) for r in near_miss_regions(sales, ents).collect()}
+    assert got == {("emea", "EMEA", 2, 1), (" APAC ", "APAC", 1, 2), ("latam", "LATAM", 1, 1)}
