@@ -345,11 +345,35 @@ def county_population_coverage(spark: SparkSession, root: str) -> DataFrame:
     return population_coverage(_cases(spark, root), read_table(spark, root, "population_blocks"))
 
 
+WEATHER_KEYS = ["country", "postal_code", "date_valid_std"]
+
+
+def repeated_readings(weather: DataFrame) -> DataFrame:
+    """Postal-code days reported more than once, with the number of copies and of distinct readings.
+
+    Daily means average every copy, so a repeated day weighs more and copies
+    that disagree (one with a null value) shift the mean. Copies collapse per
+    distinct row, then per day; both aggregations combine map-side.
+    """
+    per_reading = weather.groupBy(*weather.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        per_reading.groupBy(*WEATHER_KEYS)
+        .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("distinct_readings"))
+        .where(F.col("copies") > 1)
+        .withColumn("conflicting", F.col("distinct_readings") > 1)
+    )
+
+
 def case_series_gap_check(spark: SparkSession, root: str) -> DataFrame:
     """Series QA before reconciliation: places whose daily series misses dates or whose total falls."""
     return series_gaps(_cases(spark, root))
 
 
+def weather_repeated_readings(spark: SparkSession, root: str) -> DataFrame:
+    """QA before weather overlays: postal-code days loaded more than once, and whether the copies disagree."""
+    return repeated_readings(read_table(spark, root, "weather_daily"))
+
+
 # --- reference SQL (DuckDB) for the default parameters ------------------------
 
 REGIONAL_SLICE_SQL = """
@@ -460,3 +484,13 @@ SELECT fips, SUM(c)::BIGINT AS case_rows, COUNT(DISTINCT cbg) AS block_groups, S
        CASE WHEN SUM(b) = 0 THEN 'CASES_ONLY' ELSE 'BLOCKS_ONLY' END AS coverage
 FROM t GROUP BY fips HAVING SUM(c) = 0 OR SUM(b) = 0
 """
+
+WEATHER_REPEATED_READINGS_SQL = """
+WITH per_reading AS (
+  SELECT country, postal_code, date_valid_std, COUNT(*) AS copies FROM weather_daily
+  GROUP BY country, postal_code, date_valid_std, avg_temperature_air_2m_f, min_temperature_air_2m_f,
+           max_temperature_air_2m_f, tot_precipitation_in)
+SELECT country, postal_code, date_valid_std, SUM(copies)::BIGINT AS copies, COUNT(*) AS distinct_readings,
+       COUNT(*) > 1 AS conflicting
+FROM per_reading GROUP BY 1, 2, 3 HAVING SUM(copies) > 1
+"""

@@ -1,11 +1,12 @@
-"""Data-quality reports (series gaps, population coverage, grant drift, region near misses, repeated documents,
-replayed batches, merchant name variants) on small hand-built rows, against plain-Python versions."""
+"""Data-quality reports (series gaps, population coverage, repeated weather readings, grant drift, region near
+misses, repeated documents, replayed batches, merchant name variants) on small hand-built rows, against plain-Python
+versions."""
 
 import datetime as dt
 from collections import defaultdict
 
 from lakeops.plans.access import GRANT_IDENTITY, entitlements_frame, grant_drift, near_miss_regions
-from lakeops.plans.cases import SERIES_KEYS, population_coverage, series_gaps
+from lakeops.plans.cases import SERIES_KEYS, population_coverage, repeated_readings, series_gaps
 from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
 from lakeops.plans.orders import name_variants
@@ -245,3 +246,18 @@ def test_near_miss_regions(spark):
                                       ("LATAM", "sales")])
     got = {tuple(r) for r in near_miss_regions(sales, ents).collect()}
     assert got == {("emea", "EMEA", 2, 1), (" APAC ", "APAC", 1, 2), ("latam", "LATAM", 1, 1)}
+
+
+def test_repeated_readings(spark):
+    # made-up readings: an exact repeat, a repeat whose copy lost its average, and a day reported once
+    rows = [
+        ("US", "10001", D(2020, 6, 1), 70.0, 60.0, 80.0, 0.1),
+        ("US", "10001", D(2020, 6, 1), 70.0, 60.0, 80.0, 0.1),
+        ("US", "10001", D(2020, 6, 2), 71.0, 61.0, 81.0, None),
+        ("US", "10001", D(2020, 6, 2), None, 61.0, 81.0, None),
+        ("US", "10001", D(2020, 6, 2), None, 61.0, 81.0, None),
+        ("US", "10002", D(2020, 6, 1), 69.0, 59.0, 79.0, 0.0),
+    ]
+    df = spark.createDataFrame(rows, TABLE_DDL["weather_daily"])
+    got = {tuple(r) for r in repeated_readings(df).collect()}
+    assert got == {("US", "10001", D(2020, 6, 1), 2, 1, False), ("US", "10001", D(2020, 6, 2), 3, 2, True)}
