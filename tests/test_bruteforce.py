@@ -5,8 +5,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from lakeops.plans import querylog, storage
 from lakeops.streaming import feeds
 
