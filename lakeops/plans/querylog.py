@@ -31,6 +31,7 @@ from lakeops.operators.querylog import (
     resize_details,
     resize_message,
 )
+from lakeops.operators.relational import join_bounded
 from lakeops.session import new_work_dir, path_exists, read_parquet_or_empty, remove_own_folder
 from lakeops.sources.tables import read_table
 
@@ -322,6 +323,31 @@ def warehouse_hourly_load(
     """Warehouse load per hour, beside the alerts: how busy each warehouse was and how much of it failed."""
     return hourly_load(read_table(spark, root, "query_log"), since, until)
 
+def unattributed_resizes(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Completed resizes that no logged statement explains (repeated event rows once).
+
+    ``NO_STATEMENT_ID`` when the event carries no query id,
+    ``STATEMENT_NOT_LOGGED`` when its id has no row in the query log. The
+    resize alerts cannot see either kind. The query log is only semi-joined
+    against the resize ids (broadcast after a bounded count), so the log is
+    scanned for one column and never shuffled for this.
+    """
+    resizes = completed_resizes(events).select("timestamp", "warehouse_name", "query_id").distinct()
+    ids = resizes.where(F.col("query_id").isNotNull()).select("query_id").distinct()
+    logged = join_bounded(log.select("query_id"), ids, "query_id", "left_semi").distinct()
+    found = resizes.join(logged.withColumn("_logged", F.lit(True)), "query_id", "left")
+    return found.where(F.col("_logged").isNull()).select(
+        "timestamp",
+        "warehouse_name",
+        "query_id",
+        F.when(F.col("query_id").isNull(), "NO_STATEMENT_ID").otherwise("STATEMENT_NOT_LOGGED").alias("reason"),
+    )
+
+
+def unattributed_warehouse_resizes(spark: SparkSession, root: str) -> DataFrame:
+    """Resize audit: completed warehouse resizes whose statement is missing, which the resize alert cannot report."""
+    return unattributed_resizes(read_table(spark, root, "warehouse_events"), read_table(spark, root, "query_log"))
+
 def duplicate_exports(log: DataFrame) -> DataFrame:
     """Query-log records exported more than once, identical in every column, with their copy count.
 
@@ -551,3 +577,11 @@ WHERE warehouse_name IS NOT NULL AND start_time >= TIMESTAMP '2023-07-01 00:00:0
   AND start_time < TIMESTAMP '2023-08-01 00:00:00'
 GROUP BY 1, 2
 """
+
+UNATTRIBUTED_WAREHOUSE_RESIZES_SQL = """
+SELECT r.timestamp, r.warehouse_name, r.query_id,
+       CASE WHEN r.query_id IS NULL THEN 'NO_STATEMENT_ID' ELSE 'STATEMENT_NOT_LOGGED' END AS reason
+FROM (SELECT DISTINCT timestamp, warehouse_name, query_id FROM warehouse_events
+      WHERE event_reason = 'WAREHOUSE_RESIZE' AND event_name = 'RESIZE_WAREHOUSE' AND event_state = 'COMPLETED') r
+WHERE r.query_id IS NULL OR r.query_id NOT IN (SELECT query_id FROM query_log WHERE query_id IS NOT NULL)
+"""

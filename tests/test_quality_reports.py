@@ -1,6 +1,6 @@
 """Data-quality reports (series gaps, population coverage, repeated weather readings, grant drift, region near
-misses, repeated documents, replayed batches, merchant name variants) on small hand-built rows, against plain-Python
-versions."""
+misses, repeated documents, replayed batches, merchant name variants, unattributed resizes) on small hand-built rows,
+against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
@@ -10,6 +10,7 @@ from lakeops.plans.cases import SERIES_KEYS, population_coverage, repeated_readi
 from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
 from lakeops.plans.orders import name_variants
+from lakeops.plans.querylog import unattributed_resizes
 from lakeops.sources.tables import TABLE_DDL
 
 D = dt.date
@@ -261,3 +262,23 @@ def test_repeated_readings(spark):
     df = spark.createDataFrame(rows, TABLE_DDL["weather_daily"])
     got = {tuple(r) for r in repeated_readings(df).collect()}
     assert got == {("US", "10001", D(2020, 6, 1), 2, 1, False), ("US", "10001", D(2020, 6, 2), 3, 2, True)}
+
+
+def test_unattributed_resizes(spark):
+    # made-up events: a logged resize (with its STARTED row), one without id (repeated), one whose statement is missing
+    def event(ts, wh, state, qid, name="RESIZE_WAREHOUSE", reason="WAREHOUSE_RESIZE"):
+        return (ts, 1, wh, None, name, reason, state, "U", "R", qid)
+
+    events = spark.createDataFrame(
+        [event(T(2023, 7, 1, 1), "WH_A", "STARTED", "q1"), event(T(2023, 7, 1, 2), "WH_A", "COMPLETED", "q1"),
+         event(T(2023, 7, 2), "WH_B", "COMPLETED", None), event(T(2023, 7, 2), "WH_B", "COMPLETED", None),
+         event(T(2023, 7, 3), "WH_C", "COMPLETED", "q9"), event(T(2023, 7, 4), "WH_C", "STARTED", "q8"),
+         event(T(2023, 7, 5), "WH_C", "COMPLETED", None, name="SUSPEND_CLUSTER", reason="WAREHOUSE_AUTOSUSPEND")],
+        TABLE_DDL["warehouse_events"],
+    )
+    log = spark.createDataFrame(
+        [("q1", "alter warehouse wh_a set warehouse_size = 'XLARGE'"), ("q2", "select 1"), (None, "select 2")],
+        "query_id string, query_text string",
+    )
+    got = {tuple(r) for r in unattributed_resizes(events, log).collect()}
+    assert got == {(T(2023, 7, 2), "WH_B", None, "NO_STATEMENT_ID"), (T(2023, 7, 3), "WH_C", "q9", "STATEMENT_NOT_LOGGED")}
