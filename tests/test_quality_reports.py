@@ -1,6 +1,6 @@
 """Data-quality reports (series gaps, population coverage, repeated weather readings, grant drift, region near
-misses, repeated documents, replayed batches, merchant name variants, unattributed resizes) on small hand-built rows,
-against plain-Python versions."""
+misses, repeated documents, replayed batches, merchant name variants, unattributed resizes, hourly load) on small
+hand-built rows, against plain-Python versions."""
 
 import datetime as dt
 from collections import defaultdict
@@ -10,7 +10,7 @@ from lakeops.plans.cases import SERIES_KEYS, population_coverage, repeated_readi
 from lakeops.plans.customers import replayed_batches
 from lakeops.plans.documents import repeated_documents
 from lakeops.plans.orders import name_variants
-from lakeops.plans.querylog import unattributed_resizes
+from lakeops.plans.querylog import hourly_load, unattributed_resizes
 from lakeops.sources.tables import TABLE_DDL
 
 D = dt.date
@@ -282,3 +282,28 @@ def test_unattributed_resizes(spark):
     )
     got = {tuple(r) for r in unattributed_resizes(events, log).collect()}
     assert got == {(T(2023, 7, 2), "WH_B", None, "NO_STATEMENT_ID"), (T(2023, 7, 3), "WH_C", "q9", "STATEMENT_NOT_LOGGED")}
+
+
+def test_hourly_load_counts_each_query_once_by_its_current_state(spark):
+    # made-up log: q1 seen running then failed (re-exported twice), q2 succeeded, q3 queued, q4 has no warehouse,
+    # q5 started before the period
+    def row(qid, wh, status, start, end, ms):
+        return (qid, "select 1", None, None, "SELECT", "U", "R", wh, "XSMALL", status, None, None, start, end, ms,
+                None, None)
+
+    h = T(2023, 7, 3, 10)
+    rows = [
+        row("q1", "WH", "RUNNING", h.replace(minute=5), None, 1000),
+        row("q1", "WH", "FAILED_WITH_ERROR", h.replace(minute=5), h.replace(hour=11), 3_300_000),
+        row("q1", "WH", "FAILED_WITH_ERROR", h.replace(minute=5), h.replace(hour=11), 3_300_000),
+        row("q2", "WH", "SUCCESS", h.replace(minute=50), h.replace(minute=51), 60_000),
+        row("q3", "WH", "QUEUED", h.replace(hour=11, minute=1), None, 5),
+        row("q4", None, "SUCCESS", h.replace(minute=7), h.replace(minute=7), 1),
+        row("q5", "WH", "SUCCESS", T(2023, 6, 30, 23), T(2023, 7, 1, 0, 30), 5_400_000),
+    ]
+    log = spark.createDataFrame(rows, TABLE_DDL["query_log"])
+    got = {tuple(r) for r in hourly_load(log, T(2023, 7, 1), T(2023, 8, 1)).collect()}
+    assert got == {
+        ("WH", h, 2, 1, 0, 1, 3_360_000, 3_300_000),
+        ("WH", h.replace(hour=11), 1, 0, 1, 0, 5, 5),
+    }
