@@ -1,6 +1,6 @@
 """Data-quality reports (series gaps, population coverage, repeated weather readings, grant drift, region near
 misses, repeated documents, replayed batches, merchant name variants, unattributed resizes, hourly load) on small
-hand-built rows, against plain-Python versions."""
+hand-built rows, against plain-Python versions or results worked out by hand."""
 
 import datetime as dt
 from collections import defaultdict
