@@ -35,9 +35,9 @@ def hash_shapes(texts: pa.Array) -> Tokens:
     """Hashed shape of every space-separated word; a word equal to the one before it has a shape of its own."""
     data, offsets = text_bytes(texts)
     shape = _SHAPE[data]
-    words, starts, _ = hash_runs(data, shape > 0)
+    words, starts = hash_runs(data, shape > 0)
     turns = np.flatnonzero(np.diff(shape, prepend=np.uint8(0)))
-    shapes, _, _ = hash_runs(shape[turns], shape[turns] > 0)
+    shapes, _ = hash_runs(shape[turns], shape[turns] > 0)
     offsets = np.searchsorted(starts, offsets)
     again = np.zeros(len(words), bool)
     again[1:] = words[1:] == words[:-1]

@@ -85,19 +85,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash each run of bytes where ``inside`` holds; returns hashes, starts and ends. The last byte is outside."""
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs where ``inside`` holds; the last entry must be outside."""
     edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
+    return edges[0::2], edges[1::2]
+
+
+def rolling_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``hash_spans`` takes the hash of any span of these bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data) + 1)[starts]), starts, ends
+    return sums
+
+
+def hash_spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of bytes, equal for equal bytes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(sums))[starts])
+
+
+def hash_runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of each run of bytes where ``inside`` holds."""
+    starts, ends = runs(inside)
+    return hash_spans(rolling_sums(data), starts, ends), starts
 
 
 def hash_words(texts: pa.Array) -> Tokens:
     """Hashes of the words of each text, in text order."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    hashes, starts, _ = hash_runs(data, _IN_WORD[data])
+    hashes, starts = hash_runs(data, _IN_WORD[data])
     return Tokens(hashes, np.searchsorted(starts, offsets))
 
 
