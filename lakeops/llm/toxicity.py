@@ -22,8 +22,8 @@ BUCKETS = 1 << 18
 SAMPLE_ROWS = 3000
 THRESHOLD = 0.3
 LONGEST_CHAIN = 128
-#: A token is evidence if this many toxic sample texts have it, and this share of all sample texts that have it is toxic.
-LEAST_TEXTS, LEAST_SHARE = 7, 0.95
+#: A word is evidence if this share of the sample texts that have it is toxic, and they are too many to be so by chance.
+LEAST_SHARE = 0.95
 PREFIX_BYTES = 4
 
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -127,8 +127,9 @@ def label_tokens(words: Sentences, toxic: np.ndarray) -> np.ndarray:
     for kind in (0, 1):
         cells = distinct(words.owners * BUCKETS + words.features[:, kind])
         bad = np.bincount(cells[toxic[cells // BUCKETS]] % BUCKETS, minlength=BUCKETS)
-        rate = bad / np.maximum(np.bincount(cells % BUCKETS, minlength=BUCKETS), 1)
-        marked |= ((bad >= LEAST_TEXTS) & (rate >= LEAST_SHARE))[words.features[:, kind]]
+        total = np.bincount(cells % BUCKETS, minlength=BUCKETS)
+        by_chance = np.count_nonzero(total) * toxic.mean() ** bad  # how many words would be in toxic texts only
+        marked |= ((by_chance < 1) & (bad >= LEAST_SHARE * total))[words.features[:, kind]]
     return marked & toxic[words.owners]
 
 
