@@ -195,6 +195,12 @@ def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, columns unchanged, that score THRESHOLD or more."""
+    model = fit_quality(labelled_texts(docs, labels, "quality").where(~held_out(5, 0)))
+    return docs.where(score_column(spark, model) >= THRESHOLD)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document of the corpus, learnt from its labels."""
     return quality_scores(spark, spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
