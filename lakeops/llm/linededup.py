@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or nearly, in SQL functions only.
+"""Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines are compared as sets of word shingles. If two sets have a Jaccard similarity of at least t then, with all
 shingles in one fixed order, they share one among the first n - ceil(t n) + 1 of their n. A first pass takes hash
@@ -9,22 +9,92 @@ what remains is verified.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.neardup import written
+from lakeops.llm.neardup import weigh, written
+from lakeops.llm.wordhash import SHINGLE_WORDS, Tokens, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
-SHINGLE_WORDS = 5
-
-
-def split_lines(docs: DataFrame) -> DataFrame:
-    """Lines of five words or more: doc_id, digest of the document's text, place, distinct shingles in hash order, and a key of them."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select("doc_id", "digest", "place", F.array_remove(F.split(F.lower("line"), r"[ \t-\r]+"), "").alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    windows = F.expr(f"transform(sequence(0, size(words) - {SHINGLE_WORDS}), i -> xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4]))")
-    return lines.select("doc_id", "digest", "place", F.sort_array(F.array_distinct(windows)).alias("shingles")).withColumn("key", F.xxhash64("shingles"))
+#: Shingles that different lines share are marked in so many bits; two that fall together only add lines to compare.
+FILTER_BITS = 1 << 27
+LINE = "doc_id long, digest long, place int, key long, shingles array<long>"
+
+
+class Lines(NamedTuple):
+    """Lines of five words or more: their text's row, their place in it, a key of their set, and the set in hash order."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    keys: np.ndarray
+    sets: Tokens
+
+    @classmethod
+    def read(cls, texts: pa.Array) -> Lines:
+        parts = pc.split_pattern(pc.fill_null(texts, pa.scalar("", texts.type)), "\n")
+        counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
+        words = hash_words(pc.list_flatten(parts))
+        owners, hashes, _ = weigh(hash_shingles(words))
+        long_enough = np.flatnonzero(words.counts >= SHINGLE_WORDS)
+        kept = words.counts[owners] >= SHINGLE_WORDS
+        owners, hashes = owners[kept], hashes[kept]
+        offsets = np.append(np.searchsorted(owners, long_enough), len(owners))
+        keys = mix(np.add.reduceat(mix(hashes), offsets[:-1])) if len(hashes) else hashes
+        rows = np.repeat(np.arange(len(texts)), counts)[long_enough]
+        return cls(rows, long_enough - (np.cumsum(counts) - counts)[rows], keys.view(np.int64), Tokens(hashes, offsets))
+
+    def heads(self, similarity: float) -> np.ndarray:
+        """Which shingles are among the first of their set, where a similar set must share one."""
+        n = self.sets.counts
+        size = n - np.ceil(n * similarity - 1e-9).astype(np.int64) + 1
+        return np.arange(len(self.sets.hashes)) - self.sets.offsets[:-1][self.sets.owners] < size[self.sets.owners]
+
+
+def shared_shingles(spark: SparkSession, docs: DataFrame, similarity: float) -> Broadcast:
+    """A filter, of a fixed size, that holds every shingle found among the first of two different lines."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch["text"]):
+                lines = Lines.read(batch["text"][a:b])
+                first = lines.heads(similarity)
+                yield pa.RecordBatch.from_pydict({"shingle": lines.sets.hashes[first].view(np.int64), "key": lines.keys[lines.sets.owners[first]]})
+
+    shingles = docs.select("text").mapInArrow(emit, "shingle long, key long").groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    bit = F.pmod("shingle", F.lit(FILTER_BITS)) + 1  # the functions below count from 1
+    bits = shingles.where("low <> high").groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    parts = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, found in bits.toPandas().itertuples(index=False):
+        parts[part - 1] = np.frombuffer(found, np.uint8)
+    return spark.sparkContext.broadcast(parts.ravel())
+
+
+def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFrame:
+    """Every line of five words or more; only those that hold a shared shingle among their first carry their set."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch["text"]):
+                lines = Lines.read(batch["text"][a:b])
+                bit = (lines.sets.hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
+                hit = lines.heads(similarity) & (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0)
+                suspect = np.zeros(len(lines.keys), bool)
+                suspect[lines.sets.owners[hit]] = True
+                sizes = np.where(suspect, lines.sets.counts, 0)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32(), mask=np.append(~suspect, False))
+                sets = pa.ListArray.from_arrays(offsets, pa.array(lines.sets.hashes[suspect[lines.sets.owners]].view(np.int64)))
+                own = batch[a:b].select(["doc_id", "digest"]).take(pa.array(lines.rows))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(lines.places, pa.int32()), pa.array(lines.keys), sets], ["doc_id", "digest", "place", "key", "shingles"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(emit, LINE)
 
 
 def prefix(shingles: str, similarity: float) -> Column:
@@ -38,38 +108,37 @@ def similar_lines(suspects: DataFrame, similarity: float) -> DataFrame:
     rarity = suspects.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("lines"))
     held = suspects.select("key", F.explode("shingles").alias("shingle")).join(rarity, "shingle")
     ordered = held.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lines", "shingle"))).alias("by_rarity"))  # at most the line's own shingles
-    lines = suspects.join(ordered, "key").withColumn("n", F.size("shingles")).withColumn("head", prefix("by_rarity", similarity))
-    heads = lines.select("key", "first", "n", "shingles", F.posexplode("head").alias("at", "rare")).where("rare.lines > 1").withColumn("shingle", F.col("rare.shingle"))
-    later, earlier = heads.alias("a"), heads.alias("b")
-    wanted = F.lit(similarity / (1 + similarity)) * (F.col("a.n") + F.col("b.n")) - 1e-9
-    possible = 1 + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1
+    lines = suspects.select("key", "first", F.size("shingles").alias("n")).join(ordered, "key")
+    heads = lines.select("key", "first", "n", F.posexplode(prefix("by_rarity", similarity)).alias("at", "rare")).where("rare.lines > 1")
+    heads = heads.select("key", "first", "n", "at", F.col("rare.shingle").alias("shingle"))
+    wanted = lambda a, b: F.lit(similarity / (1 + similarity)) * (a + b) - 1e-9  # the overlap of two sets that are just similar
+    possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= wanted(F.col("a.n"), F.col("b.n"))
     long_enough = F.least("a.n", "b.n") >= F.lit(similarity) * F.greatest("a.n", "b.n") - 1e-9
-    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    match = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first")) & long_enough & (possible >= wanted) & (shared >= wanted)
-    return later.join(earlier, match, "left_semi").select("key").distinct()
+    match = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first")) & long_enough & possible
+    pairs = heads.alias("a").join(heads.alias("b"), match).select(F.col("a.key").alias("key"), F.col("b.key").alias("earlier")).distinct()
+    later, earlier = suspects.select("key", F.col("shingles").alias("own")), suspects.select(F.col("key").alias("earlier"), F.col("shingles").alias("theirs"))
+    shared = F.size(F.array_intersect("own", "theirs"))
+    return pairs.join(later, "key").join(earlier, "earlier").where(shared >= wanted(F.size("own"), F.size("theirs"))).select("key").distinct()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Places of the lines to remove: doc_id, digest, places. Earlier means a smaller doc_id, then an earlier line."""
     work = new_work_dir(spark, "linededup")
     at = F.struct("doc_id", "digest", "place")
-    lines = written(spark, split_lines(docs).select("doc_id", "digest", "place", "key", prefix("shingles", similarity).alias("head")), f"{work}/lines")
-    heads = lines.select("key", F.explode("head").alias("shingle"))
-    shared = heads.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("shingle")
-    keys = written(spark, heads.join(shared, "shingle", "left_semi").select("key").distinct(), f"{work}/keys")
+    lines = written(spark, read_lines(docs, shared_shingles(spark, docs, similarity), similarity), f"{work}/lines")
     firsts = lines.groupBy("key").agg(F.min(at).alias("first"))
-    sets = split_lines(docs).join(keys, "key", "left_semi").groupBy("key").agg(F.min(F.struct("doc_id", "digest", "place", "shingles")).alias("s"))
+    sets = lines.where("shingles IS NOT NULL").groupBy("key").agg(F.min(F.struct("doc_id", "digest", "place", "shingles")).alias("s"))
     suspects = written(spark, sets.select("key", F.struct("s.doc_id", "s.digest", "s.place").alias("first"), "s.shingles"), f"{work}/suspects")
     similar = written(spark, similar_lines(suspects, similarity), f"{work}/similar").withColumn("similar", F.lit(True))
-    judged = lines.drop("head").join(firsts.join(similar, "key", "left"), "key")
+    judged = lines.drop("shingles").join(firsts.join(similar, "key", "left"), "key")
     again = judged.where(F.coalesce("similar", F.lit(False)) | (F.col("first") < at))
-    return again.groupBy("doc_id", "digest").agg(F.collect_set("place").alias("places"))
+    return again.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with repeated lines cut from their text, and n_removed, the number of lines cut (in place of a column of that name).
 
-    A line goes if an earlier one has the same or similar shingles (case and white space don't count). Lines of fewer
+    A line goes if an earlier one has the same or similar shingles (case, punctuation and white space don't count). Lines of fewer
     than five words stay, and so do null texts. Rows that repeat both id and text count as one document.
     """
     places = repeated_lines(spark, docs.select("doc_id", "text"), similarity)
@@ -82,5 +151,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: flo
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document of the corpus without its repeated lines: doc_id, text, n_removed."""
-    return without_repeated_lines(spark, spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    """The repeated lines of every document of the corpus: doc_id, n_removed and the places of the lines, from 0."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    places = repeated_lines(spark, docs)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("digest"))
+    joined = rows.join(places, rows.doc_id.eqNullSafe(places.doc_id) & (rows.digest == places.digest), "left")
+    return joined.select(rows.doc_id, F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"), F.coalesce("places", F.array().cast("array<int>")).alias("places"))
