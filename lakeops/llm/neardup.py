@@ -10,6 +10,7 @@ before any of this, so a text that occurs a million times is searched for once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def weigh(shingles: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     """In how many texts each shingle bucket occurs, over all rows; the last entry counts the texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for a, b in text_slices(batch[text]):
@@ -62,7 +63,7 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"bucket": seen, "n": totals[seen]})
 
-    rows = docs.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select(text).mapInArrow(tally, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(BUCKETS + 1, np.int64)
     totals[rows.bucket] = rows.n
     return totals
@@ -189,25 +190,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     sketches = written(spark, docs.select("doc_id", sketch_column(sampler).alias("s")).select("doc_id", "s.*"), f"{work}/sketches")
     texts = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     buckets = written(spark, texts.select("key", "doc_id", F.explode("bands").alias("band")), f"{work}/buckets")
-    links, classes, sources, turn = None, None, None, 0
-    while True:
+    classes, sources = None, None
+    for turn in count():
         # one pivot a bucket, the same across buckets where it can be; later turns pivot anew where classes still meet
         members = buckets.withColumn("root", F.col("key")) if classes is None else buckets.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
         members = members.withColumn("at", F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "doc_id", "root"))
         pivots = members.groupBy("band").agg(F.min("at").alias("pivot"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("band", "pivot")
-        pairs = members.join(pivots, "band").where("root <> pivot.root").select(F.col("key").alias("a"), F.col("doc_id").alias("a_id"), F.col("pivot.key").alias("b"), F.col("pivot.doc_id").alias("b_id")).distinct()
-        pairs = written(spark, pairs, f"{work}/pairs-{turn}")
+        pairs = members.join(pivots, "band").where("root <> pivot.root").select(F.col("key").alias("a"), F.col("doc_id").alias("a_id"), F.col("pivot.key").alias("b"), F.col("pivot.doc_id").alias("b_id"))
+        pairs = written(spark, pairs.distinct(), f"{work}/pairs-{turn}")
         if sources is None:
-            wanted = pairs.select(F.col("a_id").alias("doc_id")).unionAll(pairs.select("b_id")).distinct()
+            wanted = members.join(pivots, "band", "left_semi").select("doc_id").distinct()
             sources = written(spark, docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), f"{work}/texts")
         sides = [sources.select(F.col("doc_id").alias(f"{s}_id"), F.col("text").alias(f"{s}_text")) for s in "ab"]
         compared = pairs.join(sides[0], "a_id").join(sides[1], "b_id").select("a", "b", similarity_column(sampler, "a_text", "b_text").alias("similarity"))
         found = written(spark, compared.where(F.col("similarity") >= similarity).select("a", "b"), f"{work}/links-{turn}")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionAll(found)
+        links = found if classes is None else found.unionAll(classes.toDF("a", "b"))
         classes = link_classes(spark, links, f"{work}/classes-{turn}")
-        turn += 1
     keyed = texts.select("key", "doc_id", "copies")
     keyed = keyed.withColumn("root", F.col("key")) if classes is None else keyed.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
     named = keyed.join(keyed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_rows")), "root").select("key", "class_id", "class_rows")
