@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.functions.time import timestamp_literal
 from lakeops.operators.graph import reachable
 from lakeops.operators.relational import BROADCAST_ROW_LIMIT, join_bounded
 from lakeops.sources.tables import read_table
@@ -282,7 +283,7 @@ def grant_drift(grants: DataFrame, before, after) -> DataFrame:
     ``last_event`` bound the creations and revocations inside the period.
     """
     created, revoked = F.col("created_on"), F.col("deleted_on")
-    lo, hi = F.lit(before).cast("timestamp_ntz"), F.lit(after).cast("timestamp_ntz")
+    lo, hi = timestamp_literal(before), timestamp_literal(after)
 
     def in_force(t):
         return (created <= t) & (revoked.isNull() | (revoked > t))

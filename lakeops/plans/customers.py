@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.functions.time import timestamp_literal
 from lakeops.operators.changes import (
     CUSTOMER_KEY,
     CUSTOMER_VALUES,
@@ -30,23 +31,19 @@ T0 = dt.datetime(2021, 9, 20)
 T1 = dt.datetime(2021, 9, 25)
 
 
-def _ts(v):
-    return F.lit(v).cast("timestamp_ntz")
-
-
 def dimension_as_of(staging: DataFrame, until=None, stamp=None) -> DataFrame:
     """The dimension built from staged rows loaded at or before ``until`` (all rows if None).
 
     ``modified_ts`` is ``stamp`` when given; the internal ``_version`` is kept for merges.
     """
-    rows = staging if until is None else staging.where(F.col("loaded_at") <= _ts(until))
+    rows = staging if until is None else staging.where(F.col("loaded_at") <= timestamp_literal(until))
     latest = latest_per_key(rows, CUSTOMER_KEY, "loaded_at", CUSTOMER_VALUES)
-    return latest.withColumn("modified_ts", _ts(stamp) if stamp is not None else F.lit(None).cast("timestamp_ntz"))
+    return latest.withColumn("modified_ts", timestamp_literal(stamp) if stamp is not None else F.lit(None).cast("timestamp_ntz"))
 
 
 def staged_between(staging: DataFrame, t0, t1) -> DataFrame:
     """Source of one merge: rows with t0 < loaded_at <= t1 and an id, reduced to one per id."""
-    window = staging.where((F.col("loaded_at") > _ts(t0)) & (F.col("loaded_at") <= _ts(t1)))
+    window = staging.where((F.col("loaded_at") > timestamp_literal(t0)) & (F.col("loaded_at") <= timestamp_literal(t1)))
     return latest_per_key(window, CUSTOMER_KEY, "loaded_at", CUSTOMER_VALUES)
 
 
@@ -54,7 +51,7 @@ def merge_into_table(spark: SparkSession, table_root: str, source: DataFrame, ru
     """Merge a reduced source into the dimension table and write the result as its next version."""
     current = read_version(spark, table_root)
     n = latest_version(spark, table_root)
-    merged = merge_upsert(current, source, CUSTOMER_KEY, CUSTOMER_VALUES, _ts(run_time))
+    merged = merge_upsert(current, source, CUSTOMER_KEY, CUSTOMER_VALUES, timestamp_literal(run_time))
     write_version(merged, table_root, 0 if n is None else n + 1)
     return read_version(spark, table_root)
 
@@ -81,10 +78,10 @@ def changes_between(staging: DataFrame, t0, t1) -> DataFrame:
     """
     version = F.struct(F.col("loaded_at"), *[F.col(v) for v in CUSTOMER_VALUES])
     per_id = (
-        staging.where(F.col(CUSTOMER_KEY).isNotNull() & (F.col("loaded_at") <= _ts(t1)))
+        staging.where(F.col(CUSTOMER_KEY).isNotNull() & (F.col("loaded_at") <= timestamp_literal(t1)))
         .groupBy(CUSTOMER_KEY)
         .agg(
-            F.max(F.when(F.col("loaded_at") <= _ts(t0), version)).alias("b"),
+            F.max(F.when(F.col("loaded_at") <= timestamp_literal(t0), version)).alias("b"),
             F.max(version).alias("a"),
         )
     )

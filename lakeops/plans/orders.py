@@ -56,9 +56,9 @@ def in_date_range(orders: DataFrame, start, end) -> DataFrame:
     return orders.where(F.col("a_delivery_date").between(F.lit(start), F.lit(end)))
 
 
-def _matched(pre: DataFrame, employees: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Keep pre-aggregated fact groups whose keys exist in both dimensions."""
-    return pre.join(employees.select("k_employee_dlhk"), "k_employee_dlhk", "left_semi").join(
+def _matched(orders: DataFrame, employees: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Keep orders whose keys exist in both dimensions; while these fit a broadcast, the fact isn't shuffled."""
+    return orders.join(employees.select("k_employee_dlhk"), "k_employee_dlhk", "left_semi").join(
         merchants.select("k_merchant_dlhk"), "k_merchant_dlhk", "left_semi"
     )
 
@@ -68,10 +68,7 @@ def monthly_spend_long(orders: DataFrame, employees: DataFrame, merchants: DataF
     facts = in_date_range(orders, start, end).withColumn(
         "month_year", F.date_format("a_delivery_date", "yyyy-MM")
     )
-    pre = facts.groupBy("k_employee_dlhk", "k_merchant_dlhk", "month_year").agg(
-        *[F.sum(c).alias(c) for c in SPEND_COLUMNS]
-    )
-    monthly = _matched(pre, employees, merchants).groupBy("month_year").agg(
+    monthly = _matched(facts, employees, merchants).groupBy("month_year").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c.upper()) for c in SPEND_COLUMNS]
     )
     return monthly.unpivot(
@@ -82,21 +79,14 @@ def monthly_spend_long(orders: DataFrame, employees: DataFrame, merchants: DataF
 def order_kpi_row(orders: DataFrame, employees: DataFrame, merchants: DataFrame, start, end) -> DataFrame:
     """One row of dashboard measures for the range (ratios null on a zero divisor)."""
     above = F.coalesce(F.col("is_above_budget"), F.lit(False))
-    pre = in_date_range(orders, start, end).groupBy("k_employee_dlhk", "k_merchant_dlhk").agg(
+    facts = _matched(in_date_range(orders, start, end), employees, merchants)
+    t = facts.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(above).alias("n_above"),
         F.sum(F.when(above, F.col("m_employee_paid"))).alias("emp_above_sum"),
         F.count(F.when(above, F.col("m_employee_paid"))).alias("emp_above_n"),
-        F.sum("m_employee_paid").alias("emp_sum"),
-        F.sum("m_order_total").alias("total_sum"),
-    )
-    t = _matched(pre, employees, merchants).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.sum("n_above"), F.lit(0)).alias("n_above"),
-        F.sum("emp_above_sum").alias("emp_above_sum"),
-        F.coalesce(F.sum("emp_above_n"), F.lit(0)).alias("emp_above_n"),
-        F.coalesce(F.sum("emp_sum"), F.lit(0)).alias("emp_sum"),
-        F.coalesce(F.sum("total_sum"), F.lit(0)).alias("total_sum"),
+        F.coalesce(F.sum("m_employee_paid"), F.lit(0)).alias("emp_sum"),
+        F.coalesce(F.sum("m_order_total"), F.lit(0)).alias("total_sum"),
     )
     return t.select(
         F.col("n").alias("order_count"),
@@ -135,34 +125,19 @@ def kpi_tiles(kpis: DataFrame) -> DataFrame:
 
 def condition_counts(orders: DataFrame, employees: DataFrame, merchants: DataFrame, start, end) -> DataFrame:
     """Orders per non-null weather condition."""
-    pre = (
-        in_date_range(orders, start, end)
-        .where(F.col("a_weather_condition_summary").isNotNull())
-        .groupBy("k_employee_dlhk", "k_merchant_dlhk", "a_weather_condition_summary")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        _matched(pre, employees, merchants)
-        .groupBy("a_weather_condition_summary")
-        .agg(F.sum("n").cast("bigint").alias("order_count"))
-    )
+    facts = in_date_range(orders, start, end).where(F.col("a_weather_condition_summary").isNotNull())
+    matched = _matched(facts, employees, merchants)
+    return matched.groupBy("a_weather_condition_summary").agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def merchant_ranking(orders: DataFrame, employees: DataFrame, merchants: DataFrame, start, end, k: int) -> DataFrame:
     """The k merchant names with the largest spend, ties by name; rank 1..k."""
-    pre = in_date_range(orders, start, end).groupBy("k_employee_dlhk", "k_merchant_dlhk").agg(
-        F.sum("m_order_total").alias("amount")
-    )
-    per_key = (
-        pre.join(employees.select("k_employee_dlhk"), "k_employee_dlhk", "left_semi")
-        .groupBy("k_merchant_dlhk")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    facts = in_date_range(orders, start, end).join(employees.select("k_employee_dlhk"), "k_employee_dlhk", "left_semi")
     by_name = (
-        per_key.join(merchants.select("k_merchant_dlhk", "a_merchant_name"), "k_merchant_dlhk")
+        facts.join(merchants.select("k_merchant_dlhk", "a_merchant_name"), "k_merchant_dlhk")
         .where(F.col("a_merchant_name").isNotNull())
         .groupBy("a_merchant_name")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
+        .agg(F.coalesce(F.sum("m_order_total"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
     )
     # orderBy + limit plans as a distributed top-k; the window then sees only k rows.
     top = by_name.orderBy(F.desc("total_amount"), F.asc("a_merchant_name")).limit(k)

@@ -33,6 +33,7 @@ from lakeops.operators.querylog import (
 )
 from lakeops.operators.relational import join_bounded
 from lakeops.session import new_work_dir, path_exists, read_parquet_or_empty, remove_own_folder
+from lakeops.functions.time import timestamp_literal
 from lakeops.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "event_timestamp", "event_type", "event_message", "event_details"]
@@ -42,10 +43,6 @@ EVENT_LOG_DDL = (
 )
 
 
-def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 # --- operators -------------------------------------------------------------
 
 
@@ -61,12 +58,12 @@ def long_running_events(
     the window are reduced to their state (the state's own start time must
     fall in the window, so no qualifying id is missed); the state decides.
     """
-    hi = _ts(now)
-    lookback_start = _ts(now - lookback)
+    hi = timestamp_literal(now)
+    lookback_start = timestamp_literal(now - lookback)
     after_lookback = F.col("start_time") > lookback_start
     after_last = F.lit(True)
     if last_success is not None:
-        after_last = (F.col("start_time") >= _ts(last_success)) if inclusive_start else (F.col("start_time") > _ts(last_success))
+        after_last = (F.col("start_time") >= timestamp_literal(last_success)) if inclusive_start else (F.col("start_time") > timestamp_literal(last_success))
     in_window = after_lookback & after_last & (F.col("start_time") <= hi)
     candidates = log.where(in_window & F.col("query_id").isNotNull()).select("query_id").distinct()
     states = latest_state(log.join(candidates, "query_id", "left_semi"))
@@ -83,9 +80,9 @@ def long_running_events(
 
 def resize_events(events: DataFrame, log: DataFrame, now, last_success=None, max_event_id: int = 0) -> DataFrame:
     """Events of one scheduled large-resize check at ``now``."""
-    window = F.col("timestamp") <= _ts(now)
+    window = F.col("timestamp") <= timestamp_literal(now)
     if last_success is not None:
-        window = window & (F.col("timestamp") > _ts(last_success))
+        window = window & (F.col("timestamp") > timestamp_literal(last_success))
     found = large_resizes(events.where(window), log)
     numbered = assign_dense_ids(
         found, [F.col("timestamp"), F.col("query_id"), F.col("warehouse_name"), F.col("user_name")],
@@ -93,7 +90,7 @@ def resize_events(events: DataFrame, log: DataFrame, now, last_success=None, max
     )
     return numbered.select(
         "event_id",
-        _ts(now).alias("event_timestamp"),
+        timestamp_literal(now).alias("event_timestamp"),
         F.lit(RESIZE_TYPE).alias("event_type"),
         resize_message(F.col("warehouse_name"), F.col("user_name")).alias("event_message"),
         resize_details().alias("event_details"),
@@ -113,9 +110,9 @@ def backfilled_long_running(
     """
     step_us = int(every.total_seconds() * 1_000_000)
     t1 = t0 + every * runs
-    candidates = ids_with_rows_between(log, _ts(t0), _ts(t1))
+    candidates = ids_with_rows_between(log, timestamp_literal(t0), timestamp_literal(t1))
     states = latest_state(log.join(candidates, "query_id", "left_semi")).where(
-        is_long_running(threshold_ms) & (F.col("start_time") > _ts(t0)) & (F.col("start_time") <= _ts(t1))
+        is_long_running(threshold_ms) & (F.col("start_time") > timestamp_literal(t0)) & (F.col("start_time") <= timestamp_literal(t1))
     )
     offset = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{t0.isoformat(sep=' ')}', start_time)")
     run_no = F.ceil(offset / F.lit(step_us)).cast("bigint")
@@ -145,7 +142,7 @@ def history_page(log: DataFrame, since, until, n: int = 10) -> DataFrame:
         F.col("user_name").asc_nulls_first(),
     ]
     cols = ["query_id", "start_time", "end_time", "execution_status", "total_elapsed_time", "warehouse_name", "user_name"]
-    rows = log.where((F.col("start_time") >= _ts(since)) & (F.col("start_time") < _ts(until))).select(*cols)
+    rows = log.where((F.col("start_time") >= timestamp_literal(since)) & (F.col("start_time") < timestamp_literal(until))).select(*cols)
     top = rows.orderBy(*order).limit(n)  # distributed top-n; the window below sees n rows
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), *cols)
 
@@ -162,13 +159,13 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_or_empty(spark, path, EVENT_LOG_DDL).select(*EVENT_COLUMNS)
 
 
-def max_event_id(spark: SparkSession, path: str, before_run: str | None = None) -> int:
-    """Largest id in the event log (runs before ``before_run`` only), 0 when empty (one aggregate row)."""
+def max_event_id(spark: SparkSession, path: str, without_run: str | None = None) -> int:
+    """Largest id in the event log (leaving out the run ``without_run``), 0 when empty (one aggregate row)."""
     if not path_exists(spark, path):
         return 0
     log = read_parquet_or_empty(spark, path, EVENT_LOG_DDL + ", run string")
-    if before_run is not None:
-        log = log.where(F.col("run").cast("string") < F.lit(before_run))
+    if without_run is not None:
+        log = log.where(F.col("run").cast("string") != F.lit(without_run))
     return int(log.agg(F.max("event_id")).first()[0] or 0)
 
 
@@ -177,7 +174,7 @@ def read_last_success(spark: SparkSession, state_path: str, before=None):
         return None
     state = spark.read.parquet(state_path)
     if before is not None:
-        state = state.where(F.col("last_success") < _ts(before))
+        state = state.where(F.col("last_success") < timestamp_literal(before))
     return state.agg(F.max("last_success")).first()[0]
 
 
@@ -185,20 +182,22 @@ def record_run(spark: SparkSession, state_path: str, now) -> None:
     spark.createDataFrame([(now,)], "last_success timestamp_ntz").write.mode("append").parquet(state_path)
 
 
-def run_scheduled_check(spark: SparkSession, log_root: str, compute, now) -> int:
+def run_scheduled_check(spark: SparkSession, log_root: str, compute, now, check: str = "check") -> int:
     """One scheduled run: compute events, append them, record ``now`` as the last success.
 
-    ``compute(last_success, max_event_id)`` returns the run's events. Each run
-    owns the partition ``run=<now>`` of the event log; running the same
-    scheduled time again (after a failure between the append and the record)
-    rewrites that partition with the same ids instead of adding events. When
-    nothing qualifies no partition is written. Returns the number of events.
+    ``compute(last_success, max_event_id)`` returns the run's events. Several
+    checks may share one log: each has its own last success, and each of its
+    runs owns the partition ``run=<check>-<now>``. Running the latest scheduled
+    time again (after a failure between the append and the record) rewrites
+    that partition with the same ids; an older one gets new ids, so none is used
+    twice. Checks of one log run one after another. When nothing qualifies no
+    partition is written. Returns the number of events.
     """
-    log_path, state_path = f"{log_root}/event_log", f"{log_root}/run_state"
-    tag = _run_tag(now)
+    log_path, state_path = f"{log_root}/event_log", f"{log_root}/run_state/{check}"
+    tag = f"{check}-{_run_tag(now)}"
     events = compute(read_last_success(spark, state_path, before=now), max_event_id(spark, log_path, tag))
     staged_path = f"{log_root}/_runs/{tag}-{uuid.uuid4().hex[:12]}"
-    written = Observation(f"run_{tag}")
+    written = Observation(f"run_{tag}".replace("-", "_"))
     events.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staged_path)
     appended = int(written.get["rows"])
     if appended:
@@ -216,14 +215,16 @@ def query_state_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_state(read_table(spark, root, "query_log")).select(*STATE_COLUMNS)
 
 
+#: Names of the scheduled checks in a shared event log.
+LONG_RUNNING, RESIZE = "long-running", "resize"
 DEFAULT_NOW = dt.datetime(2023, 7, 20, 12, 0, 0)
 DEFAULT_LAST = dt.datetime(2023, 7, 20, 11, 30, 0)
 
 
-def _seeded_log_root(spark: SparkSession, label: str, last_success) -> str:
-    log_root = new_work_dir(spark, label)
+def _seeded_log_root(spark: SparkSession, check: str, last_success) -> str:
+    log_root = new_work_dir(spark, check)
     if last_success is not None:
-        record_run(spark, f"{log_root}/run_state", last_success)
+        record_run(spark, f"{log_root}/run_state/{check}", last_success)
     return log_root
 
 
@@ -232,9 +233,9 @@ def long_running_query_alert(
 ) -> DataFrame:
     """Run the long-running-query check once and return the event log it appended to."""
     log = read_table(spark, root, "query_log")
-    log_root = log_root or _seeded_log_root(spark, "long-running-alert", last_success)
+    log_root = log_root or _seeded_log_root(spark, LONG_RUNNING, last_success)
     run_scheduled_check(
-        spark, log_root, lambda last, max_id: long_running_events(log, now, last, max_id), now
+        spark, log_root, lambda last, max_id: long_running_events(log, now, last, max_id), now, LONG_RUNNING
     )
     return read_event_log(spark, f"{log_root}/event_log")
 
@@ -246,9 +247,9 @@ def warehouse_resize_alert(
     """Run the large-resize check once and return the event log it appended to."""
     log = read_table(spark, root, "query_log")
     events = read_table(spark, root, "warehouse_events")
-    log_root = log_root or _seeded_log_root(spark, "resize-alert", last_success)
+    log_root = log_root or _seeded_log_root(spark, RESIZE, last_success)
     run_scheduled_check(
-        spark, log_root, lambda last, max_id: resize_events(events, log, now, last, max_id), now
+        spark, log_root, lambda last, max_id: resize_events(events, log, now, last, max_id), now, RESIZE
     )
     return read_event_log(spark, f"{log_root}/event_log")
 
@@ -260,12 +261,15 @@ def long_running_alert_backfill(
 
     Each run's events land as their own partition of the event log (one
     append per run) and the last run time is kept as the next last_success.
+    A log that already holds events is refused.
     """
     log_root = log_root or new_work_dir(spark, "long-running-backfill")
+    if max_event_id(spark, f"{log_root}/event_log"):
+        raise ValueError(f"the event log under {log_root} is not empty; a backfill starts a new one")
     events = backfilled_long_running(read_table(spark, root, "query_log"), t0, runs)
-    tagged = events.withColumn("run", F.date_format("event_timestamp", "yyyyMMdd'T'HHmmssSSSSSS")).drop("run_no")
+    tagged = events.withColumn("run", F.concat(F.lit(f"{LONG_RUNNING}-"), F.date_format("event_timestamp", "yyyyMMdd'T'HHmmssSSSSSS"))).drop("run_no")
     tagged.write.mode("overwrite").partitionBy("run").parquet(f"{log_root}/event_log")
-    record_run(spark, f"{log_root}/run_state", t0 + dt.timedelta(minutes=30) * runs)
+    record_run(spark, f"{log_root}/run_state/{LONG_RUNNING}", t0 + dt.timedelta(minutes=30) * runs)
     return read_event_log(spark, f"{log_root}/event_log")
 
 
@@ -281,11 +285,11 @@ def failed_queries_by_user(
 ) -> DataFrame:
     """Failed queries per user and error code over a period, judged by each query's current state."""
     log = read_table(spark, root, "query_log")
-    candidates = ids_with_rows_between(log, _ts(since), _ts(until), lo_inclusive=True)
+    candidates = ids_with_rows_between(log, timestamp_literal(since), timestamp_literal(until), lo_inclusive=True)
     states = latest_state(log.join(candidates, "query_id", "left_semi")).where(
         F.col("execution_status").startswith("FAILED")
-        & (F.col("start_time") >= _ts(since))
-        & (F.col("start_time") < _ts(until))
+        & (F.col("start_time") >= timestamp_literal(since))
+        & (F.col("start_time") < timestamp_literal(until))
     )
     return states.groupBy("user_name", "error_code").agg(
         F.count(F.lit(1)).alias("failed_queries"),
@@ -303,9 +307,9 @@ def hourly_load(log: DataFrame, since, until) -> DataFrame:
     The per-hour aggregation combines map-side, so a busy warehouse is
     reduced to one row per hour and task before the shuffle.
     """
-    candidates = ids_with_rows_between(log, _ts(since), _ts(until), lo_inclusive=True)
+    candidates = ids_with_rows_between(log, timestamp_literal(since), timestamp_literal(until), lo_inclusive=True)
     states = latest_state(log.join(candidates, "query_id", "left_semi")).where(
-        F.col("warehouse_name").isNotNull() & (F.col("start_time") >= _ts(since)) & (F.col("start_time") < _ts(until))
+        F.col("warehouse_name").isNotNull() & (F.col("start_time") >= timestamp_literal(since)) & (F.col("start_time") < timestamp_literal(until))
     )
     return states.groupBy("warehouse_name", F.date_trunc("hour", "start_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("queries"),
@@ -482,7 +486,7 @@ def digest(event_log: DataFrame, recipients: DataFrame, since) -> DataFrame:
     )
     line = F.concat(F.lit("Event ID:"), F.col("event_id").cast("string"), F.lit(" -> "), F.col("event_message"), F.lit("\n"))
     bodies = (
-        event_log.where(F.col("event_timestamp") > _ts(since))
+        event_log.where(F.col("event_timestamp") > timestamp_literal(since))
         .withColumn("line", line)
         .groupBy("event_type")
         .agg(F.expr("listagg(line, '') WITHIN GROUP (ORDER BY event_id)").alias("email_body"))

@@ -83,9 +83,9 @@ def column_profile(spark: SparkSession, root: str, table: str = "query_log") ->
 
 
 def table_preview(spark: SparkSession, root: str, table: str = "query_log", n: int = 10) -> DataFrame:
-    """Any n rows of the query log (its key columns)."""
+    """Any n rows of a table; of the query log, which is wide, only its key columns."""
     cols = ["query_id", "query_text", "execution_status", "start_time", "total_elapsed_time"]
-    return read_table(spark, root, table).select(*cols).limit(n)
+    return read_table(spark, root, table).select(*(cols if table == "query_log" else "*")).limit(n)
 
 
 def list_staged_files(spark: SparkSession, root: str, stage: str | None = None) -> DataFrame:

@@ -140,7 +140,7 @@ def test_grant_drift_matches_python(spark):
 def test_repeated_documents_name_the_first_copy(spark):
     # made-up documents: a text loaded three times (the first two at the same moment, so the lower id is first),
     # a near copy, null and empty texts
-    same = '{"date": "2021-07-01", "dealership": "Valley View Auto Sales"}'
+    same = '{"date": "2021-07-01", "dealership": "Harbour Lane Motors"}'
     rows = [
         (7, "car_sale", "a.json.gz", T(2021, 7, 2), same),
         (3, "car_sale", "b.json.gz", T(2021, 7, 1), same),
