@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.neardup import weigh, written
@@ -97,19 +97,17 @@ def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFra
     return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(emit, LINE)
 
 
-def prefix(shingles: str, similarity: float) -> Column:
-    """The first shingles of a set, of which a similar set must have one among its own first."""
-    n = F.size(shingles)
-    return F.slice(shingles, 1, n - F.ceil(n * F.lit(similarity) - 1e-9).cast("int") + 1)
-
-
 def similar_lines(suspects: DataFrame, similarity: float) -> DataFrame:
     """Keys of the lines (key, first, shingles) that are similar to an earlier one."""
-    rarity = suspects.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("lines"))
-    held = suspects.select("key", F.explode("shingles").alias("shingle")).join(rarity, "shingle")
+    shared = suspects.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
+    held = suspects.select("key", F.explode("shingles").alias("shingle")).join(shared, "shingle")
     ordered = held.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lines", "shingle"))).alias("by_rarity"))  # at most the line's own shingles
     lines = suspects.select("key", "first", F.size("shingles").alias("n")).join(ordered, "key")
-    heads = lines.select("key", "first", "n", F.posexplode(prefix("by_rarity", similarity)).alias("at", "rare")).where("rare.lines > 1")
+    # shingles that no other line has are the rarest: they come first, and only their number matters
+    lines = lines.withColumn("own", F.col("n") - F.size("by_rarity"))
+    left = F.col("n") - F.ceil(F.col("n") * F.lit(similarity) - 1e-9).cast("int") + 1 - F.col("own")
+    heads = lines.select("key", "first", "n", "own", F.posexplode(F.slice("by_rarity", 1, F.greatest(left, F.lit(0)))).alias("place", "rare"))
+    heads = heads.withColumn("at", F.col("own") + F.col("place"))
     heads = heads.select("key", "first", "n", "at", F.col("rare.shingle").alias("shingle"))
     wanted = lambda a, b: F.lit(similarity / (1 + similarity)) * (a + b) - 1e-9  # the overlap of two sets that are just similar
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= wanted(F.col("a.n"), F.col("b.n"))
@@ -117,8 +115,8 @@ def similar_lines(suspects: DataFrame, similarity: float) -> DataFrame:
     match = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first")) & long_enough & possible
     pairs = heads.alias("a").join(heads.alias("b"), match).select(F.col("a.key").alias("key"), F.col("b.key").alias("earlier")).distinct()
     later, earlier = suspects.select("key", F.col("shingles").alias("own")), suspects.select(F.col("key").alias("earlier"), F.col("shingles").alias("theirs"))
-    shared = F.size(F.array_intersect("own", "theirs"))
-    return pairs.join(later, "key").join(earlier, "earlier").where(shared >= wanted(F.size("own"), F.size("theirs"))).select("key").distinct()
+    overlap = F.size(F.array_intersect("own", "theirs"))
+    return pairs.join(later, "key").join(earlier, "earlier").where(overlap >= wanted(F.size("own"), F.size("theirs"))).select("key").distinct()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
