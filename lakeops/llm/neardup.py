@@ -3,8 +3,9 @@
 Shingles of five words weigh their count in the text times their inverse document frequency. Improved consistent
 weighted sampling draws, for each of many random functions, one shingle and one weight level, so that two texts
 agree on a draw with a probability equal to their weighted Jaccard similarity. Draws are banded; texts that share a
-band are compared exactly with one text of that band, and links join texts into classes. Copies are collapsed
-before any of this, so a text that occurs a million times is searched for once.
+band are candidates with a few texts of that band; those that agree on enough single draws are compared exactly, and
+links join texts into classes. Copies are collapsed before any of this, so a text that occurs a million times is
+searched for once.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BANDS = 12
 ROWS = 3
 #: Document frequencies are counted by this many hash buckets, as in Spark's own hashed term frequencies.
 BUCKETS = 1 << 18
+#: Texts of a band that all its other texts are compared with, once the first turn has found the large classes.
+PIVOTS = 16
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,10 +84,11 @@ class Sampler:
         return counts * self.idf[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
 
     def sketch(self, texts: pa.Array) -> tuple[list[bytes | None], np.ndarray]:
-        """Per text, a 16-byte key of its word sequence (null without words) and one hash for each band."""
+        """Per text, a 16-byte key of its word sequence (null without words), then a hash for each band and, in
+        ROWS more integers, four bits of every draw."""
         shingles = hash_shingles(hash_words(texts))
         keys: list[bytes | None] = [None] * len(texts)
-        bands = np.zeros((len(texts), BANDS), np.int64)
+        bands = np.zeros((len(texts), BANDS + ROWS), np.int64)
         full = np.flatnonzero(shingles.counts)
         if not len(full):
             return keys, bands
@@ -97,7 +101,8 @@ class Sampler:
         log_weights = np.log(self.weights(hashes, counts))
         starts = np.searchsorted(owners, full)
         sizes = np.diff(np.append(starts, len(owners)))
-        drawn = np.full((len(full), BANDS), len(full) * 0, np.uint64)
+        drawn = np.zeros((len(full), BANDS), np.uint64)
+        nibbles = np.zeros((len(full), ROWS), np.uint64)
         for k, seed in enumerate(_SEEDS):
             bits = mix(hashes * seed)
             rate = self.rate[bits & np.uint64(0xFFFF)]
@@ -106,8 +111,11 @@ class Sampler:
             cost = self.log_level[(bits >> np.uint64(16)) & np.uint64(0xFFFF)] - rate * (level - shift + 1)
             hits = np.flatnonzero(cost == np.repeat(np.minimum.reduceat(cost, starts), sizes))
             hit = hits[np.searchsorted(hits, starts)]
-            drawn[:, k // ROWS] = mix(drawn[:, k // ROWS] * seed + hashes[hit] + level[hit].astype(np.int64).astype(np.uint64) * _SEEDS[0])
-        bands[full] = mix(drawn + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            draw = hashes[hit] + level[hit].astype(np.int64).astype(np.uint64) * _SEEDS[0]
+            drawn[:, k // ROWS] = mix(drawn[:, k // ROWS] * seed + draw)
+            nibbles[:, k % ROWS] |= (mix(draw) >> np.uint64(60)) << np.uint64(4 * (k // ROWS))
+        bands[full, :BANDS] = mix(drawn + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        bands[full, BANDS:] = nibbles.view(np.int64)
         return keys, bands
 
     def similarity(self, left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -131,13 +139,13 @@ class Sampler:
 def sketch_column(sampler: Broadcast, text: str = "text") -> Column:
     @F.arrow_udf("struct<key: binary, bands: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        keys, bands = [], [np.zeros((0, BANDS), np.int64)]
+        keys, bands = [], [np.zeros((0, BANDS + ROWS), np.int64)]
         for a, b in text_slices(texts):
             k, v = sampler.value.sketch(texts[a:b])
             keys += k
             bands.append(v)
         values = np.concatenate(bands)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * BANDS, pa.int32()), pa.array(values.ravel()))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * (BANDS + ROWS), pa.int32()), pa.array(values.ravel()))
         return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), lists], ["key", "bands"])
 
     return sketch(F.col(text))
@@ -152,6 +160,18 @@ def similarity_column(sampler: Broadcast, left: str, right: str) -> Column:
     return similarity(F.col(left), F.col(right))
 
 
+def agreeing(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two texts agree on as many draws as similar ones do: all but five standard deviations of the expected number."""
+    apart = F.lit(0)
+    for i in range(ROWS):
+        bits = a[i].bitwiseXOR(b[i])
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))  # the lowest bit of each four now tells whether any of them differs
+        apart += F.bit_count(bits.bitwiseAND(F.lit(int("1" * BANDS, 16))))
+    draws = BANDS * ROWS
+    return draws - apart >= draws * similarity - 5 * (draws * similarity * (1 - similarity)) ** 0.5
+
+
 def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """The rows as a table in the shared work folder, which cuts the lineage and outlives lost executors."""
     df.write.parquet(path)
@@ -189,14 +209,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     sampler = spark.sparkContext.broadcast(Sampler(document_frequencies(docs)))
     sketches = written(spark, docs.select("doc_id", sketch_column(sampler).alias("s")).select("doc_id", "s.*"), f"{work}/sketches")
     texts = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    buckets = written(spark, texts.select("key", "doc_id", F.explode("bands").alias("band")), f"{work}/buckets")
+    each_band = F.explode(F.slice("bands", 1, BANDS)).alias("band")
+    buckets = written(spark, texts.select("key", "doc_id", F.slice("bands", BANDS + 1, ROWS).alias("draws"), each_band), f"{work}/buckets")
     classes, sources = None, None
     for turn in count():
-        # one pivot a bucket, the same across buckets where it can be; later turns pivot anew where classes still meet
+        # one pivot a bucket, the same across buckets where it can be; later turns take several where classes still meet
         members = buckets.withColumn("root", F.col("key")) if classes is None else buckets.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        members = members.withColumn("at", F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "doc_id", "root"))
-        pivots = members.groupBy("band").agg(F.min("at").alias("pivot"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("band", "pivot")
-        pairs = members.join(pivots, "band").where("root <> pivot.root").select(F.col("key").alias("a"), F.col("doc_id").alias("a_id"), F.col("pivot.key").alias("b"), F.col("pivot.doc_id").alias("b_id"))
+        members = members.withColumn("at", F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "doc_id", "root", "draws"))
+        slot = F.pmod("at.h", F.lit(PIVOTS if turn else 1)).alias("slot")
+        pivots = members.groupBy("band", slot).agg(F.min("at").alias("pivot"), F.min("root").alias("r0"), F.max("root").alias("r1"))
+        pivots = pivots.groupBy("band").agg(F.collect_list("pivot").alias("pivots"), F.min("r0").alias("r0"), F.max("r1").alias("r1"))
+        pivots = pivots.where("r0 <> r1").select("band", F.explode("pivots").alias("pivot"))
+        pairs = members.join(pivots, "band").where((F.col("root") != F.col("pivot.root")) & agreeing(F.col("draws"), F.col("pivot.draws"), similarity))
+        pairs = pairs.select(F.col("key").alias("a"), F.col("doc_id").alias("a_id"), F.col("pivot.key").alias("b"), F.col("pivot.doc_id").alias("b_id"))
         pairs = written(spark, pairs.distinct(), f"{work}/pairs-{turn}")
         if sources is None:
             wanted = members.join(pivots, "band", "left_semi").select("doc_id").distinct()
