@@ -4,7 +4,8 @@ Lines are compared as sets of word shingles. If two sets have a Jaccard similari
 shingles in one fixed order, they share one among the first n - ceil(t n) + 1 of their n. A first pass takes hash
 order and finds the few lines that share any such shingle with a different line. Among those, shingles are ordered by
 rarity, lines that share a rare shingle are joined, length and position bound the overlap that is still possible, and
-what remains is verified.
+what remains is verified. Lines are first compared with the earliest line of each rare shingle only, which settles
+large groups of alike lines without pairing them all; the lines still open are then joined with every earlier one.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFra
     return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(emit, LINE)
 
 
-def similar_lines(suspects: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(spark: SparkSession, suspects: DataFrame, similarity: float, work: str) -> DataFrame:
     """Keys of the lines (key, first, shingles) that are similar to an earlier one."""
     shared = suspects.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
     held = suspects.select("key", F.explode("shingles").alias("shingle")).join(shared, "shingle")
@@ -108,15 +109,21 @@ def similar_lines(suspects: DataFrame, similarity: float) -> DataFrame:
     left = F.col("n") - F.ceil(F.col("n") * F.lit(similarity) - 1e-9).cast("int") + 1 - F.col("own")
     heads = lines.select("key", "first", "n", "own", F.posexplode(F.slice("by_rarity", 1, F.greatest(left, F.lit(0)))).alias("place", "rare"))
     heads = heads.withColumn("at", F.col("own") + F.col("place"))
-    heads = heads.select("key", "first", "n", "at", F.col("rare.shingle").alias("shingle"))
+    heads = written(spark, heads.select("key", "first", "n", "at", F.col("rare.shingle").alias("shingle")), f"{work}/heads")
     wanted = lambda a, b: F.lit(similarity / (1 + similarity)) * (a + b) - 1e-9  # the overlap of two sets that are just similar
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= wanted(F.col("a.n"), F.col("b.n"))
     long_enough = F.least("a.n", "b.n") >= F.lit(similarity) * F.greatest("a.n", "b.n") - 1e-9
     match = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first")) & long_enough & possible
-    pairs = heads.alias("a").join(heads.alias("b"), match).select(F.col("a.key").alias("key"), F.col("b.key").alias("earlier")).distinct()
     later, earlier = suspects.select("key", F.col("shingles").alias("own")), suspects.select(F.col("key").alias("earlier"), F.col("shingles").alias("theirs"))
-    overlap = F.size(F.array_intersect("own", "theirs"))
-    return pairs.join(later, "key").join(earlier, "earlier").where(overlap >= wanted(F.size("own"), F.size("theirs"))).select("key").distinct()
+
+    def verified(lines: DataFrame, others: DataFrame) -> DataFrame:
+        pairs = lines.alias("a").join(others.alias("b"), match).select(F.col("a.key").alias("key"), F.col("b.key").alias("earlier")).distinct()
+        overlap = F.size(F.array_intersect("own", "theirs"))
+        return pairs.join(later, "key").join(earlier, "earlier").where(overlap >= wanted(F.size("own"), F.size("theirs"))).select("key").distinct()
+
+    earliest = heads.groupBy("shingle").agg(F.min(F.struct("first", "key", "n", "at")).alias("e")).select("shingle", "e.*")
+    settled = written(spark, verified(heads, earliest), f"{work}/settled")
+    return settled.unionAll(verified(heads.join(settled, "key", "left_anti"), heads))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -127,7 +134,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIM
     firsts = lines.groupBy("key").agg(F.min(at).alias("first"))
     sets = lines.where("shingles IS NOT NULL").groupBy("key").agg(F.min(F.struct("doc_id", "digest", "place", "shingles")).alias("s"))
     suspects = written(spark, sets.select("key", F.struct("s.doc_id", "s.digest", "s.place").alias("first"), "s.shingles"), f"{work}/suspects")
-    similar = written(spark, similar_lines(suspects, similarity), f"{work}/similar").withColumn("similar", F.lit(True))
+    similar = written(spark, similar_lines(spark, suspects, similarity, work), f"{work}/similar").withColumn("similar", F.lit(True))
     judged = lines.drop("shingles").join(firsts.join(similar, "key", "left"), "key")
     again = judged.where(F.coalesce("similar", F.lit(False)) | (F.col("first") < at))
     return again.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("place")).alias("places"))
