@@ -114,16 +114,18 @@ def similar_lines(spark: SparkSession, suspects: DataFrame, similarity: float, w
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= wanted(F.col("a.n"), F.col("b.n"))
     long_enough = F.least("a.n", "b.n") >= F.lit(similarity) * F.greatest("a.n", "b.n") - 1e-9
     match = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first")) & long_enough & possible
-    later, earlier = suspects.select("key", F.col("shingles").alias("own")), suspects.select(F.col("key").alias("earlier"), F.col("shingles").alias("theirs"))
 
-    def verified(lines: DataFrame, others: DataFrame) -> DataFrame:
+    def verified(lines: DataFrame, others: DataFrame, name: str) -> DataFrame:
         pairs = lines.alias("a").join(others.alias("b"), match).select(F.col("a.key").alias("key"), F.col("b.key").alias("earlier")).distinct()
+        pairs = written(spark, pairs, f"{work}/{name}")  # so that its size is known, and only sets in a pair are moved
+        sets = suspects.join(pairs.select("key").unionAll(pairs.select("earlier")), "key", "left_semi")
+        later, earlier = sets.select("key", F.col("shingles").alias("own")), sets.select(F.col("key").alias("earlier"), F.col("shingles").alias("theirs"))
         overlap = F.size(F.array_intersect("own", "theirs"))
         return pairs.join(later, "key").join(earlier, "earlier").where(overlap >= wanted(F.size("own"), F.size("theirs"))).select("key").distinct()
 
     earliest = heads.groupBy("shingle").agg(F.min(F.struct("first", "key", "n", "at")).alias("e")).select("shingle", "e.*")
-    settled = written(spark, verified(heads, earliest), f"{work}/settled")
-    return settled.unionAll(verified(heads.join(settled, "key", "left_anti"), heads))
+    settled = written(spark, verified(heads, earliest, "first-pairs"), f"{work}/settled")
+    return settled.unionAll(verified(heads.join(settled, "key", "left_anti"), heads, "pairs"))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
