@@ -3,13 +3,15 @@
 Shingles of five words weigh their count in the text times their inverse document frequency. Improved consistent
 weighted sampling draws, for each of many random functions, one shingle and one weight level, so that two texts
 agree on a draw with a probability equal to their weighted Jaccard similarity. Draws are banded; texts that share a
-band are candidates with a few texts of that band; those that agree on enough single draws are compared exactly, and
-links join texts into classes. Copies are collapsed before any of this, so a text that occurs a million times is
-searched for once.
+band are candidates; those that agree on enough single draws are compared exactly, and links join texts into classes.
+A crowded band is first compared with a few of its texts, which finds its large classes; then all its texts that are
+still in different classes are compared. Copies are collapsed before any of this, so a text that occurs a million
+times is searched for once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -29,6 +31,8 @@ ROWS = 3
 BUCKETS = 1 << 18
 #: Texts of a band that all its other texts are compared with, once the first turn has found the large classes.
 PIVOTS = 16
+#: Bands are compared in blocks of about so many texts by so many, so that a crowded one is spread over many tasks.
+BLOCK = 1000
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -199,6 +203,33 @@ def link_classes(spark: SparkSession, links: DataFrame, work: str) -> DataFrame:
         turn, before = turn + 1, now
 
 
+def open_bands(members: DataFrame) -> DataFrame:
+    """Bands where classes meet: band, top (the largest class), n (texts) and rest (texts of other classes)."""
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    bands = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
+    return bands.select("band", F.col("most.root").alias("top"), "n", (F.col("n") - F.col("most.n")).alias("rest")).where("rest > 0")
+
+
+def pivot_pairs(members: DataFrame, bands: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each text with a few texts of its band, the same across bands where it can be."""
+    ranked = members.withColumn("h", F.xxhash64("at.key", F.lit(turn)))
+    pivots = ranked.groupBy("band", F.pmod("h", F.lit(PIVOTS if turn else 1))).agg(F.min(F.struct("h", "at")).alias("pivot"))
+    pivots = pivots.join(bands, "band", "left_semi").select("band", F.col("pivot.at").alias("b"))
+    return members.select("band", F.col("at").alias("a")).join(pivots, "band")
+
+
+def all_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs (a, b) of all texts that share a band, but for those that are both in its largest class."""
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("at.key"), blocks(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    held = members.join(bands, "band")
+    rest = held.where("root <> top").select("band", own("rest").alias("i"), each("n").alias("j"), F.col("at").alias("a"))
+    others = held.select("band", each("rest").alias("i"), own("n").alias("j"), F.col("at").alias("b"), (F.col("root") == F.col("top")).alias("in_top"))
+    once = F.col("in_top") | (F.col("a.key") < F.col("b.key"))
+    return rest.join(others, (rest.band == others.band) & (rest.i == others.i) & (rest.j == others.j) & once & (F.col("a.root") != F.col("b.root")))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document row: doc_id, class_id (the least doc_id of its class), class_rows.
 
@@ -211,28 +242,32 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     texts = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     each_band = F.explode(F.slice("bands", 1, BANDS)).alias("band")
     buckets = written(spark, texts.select("key", "doc_id", F.slice("bands", BANDS + 1, ROWS).alias("draws"), each_band), f"{work}/buckets")
-    classes, sources = None, None
+    classes, sources, before = None, None, math.inf
     for turn in count():
-        # one pivot a bucket, the same across buckets where it can be; later turns take several where classes still meet
         members = buckets.withColumn("root", F.col("key")) if classes is None else buckets.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        members = members.withColumn("at", F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "doc_id", "root", "draws"))
-        slot = F.pmod("at.h", F.lit(PIVOTS if turn else 1)).alias("slot")
-        pivots = members.groupBy("band", slot).agg(F.min("at").alias("pivot"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-        pivots = pivots.groupBy("band").agg(F.collect_list("pivot").alias("pivots"), F.min("r0").alias("r0"), F.max("r1").alias("r1"))
-        pivots = pivots.where("r0 <> r1").select("band", F.explode("pivots").alias("pivot"))
-        pairs = members.join(pivots, "band").where((F.col("root") != F.col("pivot.root")) & agreeing(F.col("draws"), F.col("pivot.draws"), similarity))
-        pairs = pairs.select(F.col("key").alias("a"), F.col("doc_id").alias("a_id"), F.col("pivot.key").alias("b"), F.col("pivot.doc_id").alias("b_id"))
+        members = members.select("band", "root", F.struct("key", "doc_id", "root", "draws").alias("at"))
+        bands = written(spark, open_bands(members), f"{work}/bands-{turn}")
+        size = bands.agg(F.sum("n").alias("texts"), F.sum(F.col("n") * F.col("rest")).alias("pairs")).first()
+        if not size.texts:
+            break
+        # a few texts a band are enough only as long as they join large classes; what they leave is compared in full
+        complete = size.pairs <= PIVOTS * size.texts or size.pairs > before / 2
+        before = size.pairs
+        pairs = all_pairs(members, bands) if complete else pivot_pairs(members, bands, turn)
+        pairs = pairs.where((F.col("a.root") != F.col("b.root")) & agreeing(F.col("a.draws"), F.col("b.draws"), similarity))
+        pairs = pairs.select(F.col("a.key").alias("a"), F.col("a.doc_id").alias("a_id"), F.col("b.key").alias("b"), F.col("b.doc_id").alias("b_id"))
         pairs = written(spark, pairs.distinct(), f"{work}/pairs-{turn}")
         if sources is None:
-            wanted = members.join(pivots, "band", "left_semi").select("doc_id").distinct()
+            wanted = members.join(bands, "band", "left_semi").select("at.doc_id").distinct()
             sources = written(spark, docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), f"{work}/texts")
         sides = [sources.select(F.col("doc_id").alias(f"{s}_id"), F.col("text").alias(f"{s}_text")) for s in "ab"]
         compared = pairs.join(sides[0], "a_id").join(sides[1], "b_id").select("a", "b", similarity_column(sampler, "a_text", "b_text").alias("similarity"))
         found = written(spark, compared.where(F.col("similarity") >= similarity).select("a", "b"), f"{work}/links-{turn}")
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if classes is None else found.unionAll(classes.toDF("a", "b"))
+            classes = link_classes(spark, links, f"{work}/classes-{turn}")
+        if complete:
             break
-        links = found if classes is None else found.unionAll(classes.toDF("a", "b"))
-        classes = link_classes(spark, links, f"{work}/classes-{turn}")
     keyed = texts.select("key", "doc_id", "copies")
     keyed = keyed.withColumn("root", F.col("key")) if classes is None else keyed.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
     named = keyed.join(keyed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_rows")), "root").select("key", "class_id", "class_rows")

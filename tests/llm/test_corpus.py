@@ -74,6 +74,18 @@ def test_near_copies_share_a_class(spark, texts):
     assert sorted(r.doc_id for r in neardup.without_near_duplicates(spark, texts(docs)).collect()) == sorted(set(expected.values()))
 
 
+def test_near_copies_in_a_crowd_of_alike_texts(spark, texts):
+    rng = random.Random(9)
+    shared, docs = words(rng, 300), []
+    for i in range(400):  # any two are similar to 0.77, and every tenth has a partner similar to 0.83
+        own = [f"own{i}x{k}" for k in range(7)]
+        docs.append((i, " ".join(shared + own)))
+        if i % 10 == 0:
+            docs.append((1000 + i, " ".join(shared + own[:2] + [f"new{i}x{k}" for k in range(5)])))
+    found = {r.doc_id: r.class_id for r in neardup.near_duplicates(spark, texts(docs)).collect()}
+    assert found == {i: i % 1000 for i, _ in docs}
+
+
 def test_repeated_lines_match_brute_force(spark, texts):
     rng = random.Random(3)
     pool = [words(rng, rng.randint(3, 60)) for _ in range(40)]
