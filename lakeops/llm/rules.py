@@ -2,7 +2,8 @@
 
 Simple counts reject texts that are too short or repeat themselves. The rest are judged by how far their mix of
 character classes and of common words is from that of their language, as a Jensen-Shannon distance. A language's
-reference is the pooled mix of its own texts that pass the counts. Short texts have no reliable mix and aren't judged
+reference is the pooled mix of its own texts that pass the counts. Common words are a small part of any text, so their
+distance is judged against that of a text without any, which is as far as ordinary texts can get. Short texts have no reliable mix and aren't judged
 by it.
 """
 
@@ -15,8 +16,9 @@ from lakeops.llm.neardup import written
 from lakeops.session import new_work_dir
 
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
-#: The mix is judged from this many words on; beyond these distances (0 to 1) a text is rejected.
-MIX_WORDS, MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 50, 0.28, 0.5
+#: The mix is judged from this many words on. A text is rejected beyond this distance (0 to 1) of its characters, or
+#: beyond this share of the distance that a text without common words has.
+MIX_WORDS, MOST_CHARACTER_DISTANCE, MOST_WORD_SHARE = 50, 0.28, 0.85
 
 #: The most frequent words of each language in ordinary prose.
 COMMON_WORDS = {
@@ -107,7 +109,9 @@ def judge_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     judged = counted.join(references(counted), "lang", "left")
     judged = judged.withColumns({"c": shares("characters"), "w": shares("common"), "all_c": shares("all_characters"), "all_w": shares("all_common")})
     judged = judged.withColumns({"character_distance": distance("c", "all_c"), "word_distance": distance("w", "all_w")})
-    near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (F.col("word_distance") <= MOST_WORD_DISTANCE)
+    without = F.transform("all_w", lambda _, i: (i == F.size("all_w") - 1).cast("double"))  # all words are other words
+    judged = judged.withColumn("without", without).withColumn("farthest", distance("without", "all_w"))
+    near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (F.col("word_distance") <= MOST_WORD_SHARE * F.col("farthest"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ((F.col("n_words") < MIX_WORDS) | near)).alias("kept"), "character_distance", "word_distance",

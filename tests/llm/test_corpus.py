@@ -137,6 +137,13 @@ def test_rule_counts_match_brute_force(spark, texts):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (len(parts), sum(map(len, parts)), text.count("#"), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_long_texts_without_common_words_are_rejected(spark, texts):
+    rng = random.Random(7)
+    prose = lambda common: " ".join(rng.choice(common) if rng.random() < 0.16 else f"w{rng.randrange(9999)}" for _ in range(400))
+    docs = [(i, prose(rules.COMMON_WORDS["en"])) for i in range(40)] + [(100, prose(["menu"])), (101, prose(["der", "und", "ist"]))]
+    assert {r.doc_id for r in rules.judge_texts(spark, texts(docs)).where("kept").collect()} == set(range(40))
+
+
 def test_archive_round_trip(spark):
     pages = spark.createDataFrame([(3, "http://a/\r\nx", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b", None), (5, "http://c", ""), (4, "u", "x" * 100_000)], "page_id long, url string, html string")
     found = {r.record_id: r for r in archive.read_records(archive.locate_records(archive.archive_pages(spark, pages))).collect()}
