@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.neardup import weigh, written
-from lakeops.llm.wordhash import SHINGLE_WORDS, Tokens, hash_shingles, hash_words, mix, text_slices
+from lakeops.llm.wordhash import Tokens, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
@@ -31,7 +31,7 @@ LINE = "doc_id long, digest long, place int, key long, shingles array<long>"
 
 
 class Lines(NamedTuple):
-    """Lines of five words or more: their text's row, their place in it, a key of their set, and the set in hash order."""
+    """Lines with words: their text's row, their place in it, a key of their set, and the set in hash order."""
 
     rows: np.ndarray
     places: np.ndarray
@@ -44,13 +44,11 @@ class Lines(NamedTuple):
         counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
         words = hash_words(pc.list_flatten(parts))
         owners, hashes, _ = weigh(hash_shingles(words))
-        long_enough = np.flatnonzero(words.counts >= SHINGLE_WORDS)
-        kept = words.counts[owners] >= SHINGLE_WORDS
-        owners, hashes = owners[kept], hashes[kept]
-        offsets = np.append(np.searchsorted(owners, long_enough), len(owners))
+        full = np.flatnonzero(words.counts)
+        offsets = np.append(np.searchsorted(owners, full), len(owners))
         keys = mix(np.add.reduceat(mix(hashes), offsets[:-1])) if len(hashes) else hashes
-        rows = np.repeat(np.arange(len(texts)), counts)[long_enough]
-        return cls(rows, long_enough - (np.cumsum(counts) - counts)[rows], keys.view(np.int64), Tokens(hashes, offsets))
+        rows = np.repeat(np.arange(len(texts)), counts)[full]
+        return cls(rows, full - (np.cumsum(counts) - counts)[rows], keys.view(np.int64), Tokens(hashes, offsets))
 
     def heads(self, similarity: float) -> np.ndarray:
         """Which shingles are among the first of their set, where a similar set must share one."""
@@ -79,7 +77,7 @@ def shared_shingles(spark: SparkSession, docs: DataFrame, similarity: float) ->
 
 
 def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFrame:
-    """Every line of five words or more; only those that hold a shared shingle among their first carry their set."""
+    """Every line with words; only those that hold a shared shingle among their first carry their set."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +144,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: flo
     """The documents with repeated lines cut from their text, and n_removed, the number of lines cut (in place of a column of that name).
 
     A line goes if an earlier one has the same or similar shingles (case, punctuation and white space don't count). Lines of fewer
-    than five words stay, and so do null texts. Rows that repeat both id and text count as one document.
+    than five words have one shingle of all their words, so only their exact repeats go. Lines without words stay, and so do null texts. Rows that repeat both id and text count as one document.
     """
     places = repeated_lines(spark, docs.select("doc_id", "text"), similarity)
     rows = docs.select(F.struct("*").alias("doc"))  # so that no column of the documents clashes with one of the places

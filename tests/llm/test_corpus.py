@@ -101,14 +101,20 @@ def test_repeated_lines_match_brute_force(spark, texts):
         kept = []
         for line in text.split("\n"):
             parts = line.split()
-            own = {tuple(parts[k : k + 5]) for k in range(len(parts) - 4)}
-            if not (own and any(len(own & s) >= 0.8 * len(own | s) for s in seen)):
+            own = {tuple(parts[k : k + 5]) for k in range(max(1, len(parts) - 4))}
+            if not any(len(own & s) >= 0.8 * len(own | s) for s in seen):
                 kept.append(line)
-            seen += [own] if own else []
+            seen.append(own)
         expected[i] = "\n".join(kept)
     assert {r.doc_id: r.text for r in linededup.without_repeated_lines(spark, texts(docs)).collect()} == expected
 
 
+def test_short_lines_go_when_they_repeat(spark, texts):
+    docs = [(1, "Home\n\nRead more\nRead more now"), (2, "home!\n\n--\nread more\nRead less"), (3, "--\nHome")]
+    found = {r.doc_id: r.text for r in linededup.without_repeated_lines(spark, texts(docs)).collect()}
+    assert found == {1: docs[0][1], 2: "\n--\nRead less", 3: "--"}
+
+
 def test_classifiers_on_held_out_rows(spark, texts):
     rng = random.Random(4)
     docs, labels = [], []
