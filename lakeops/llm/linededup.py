@@ -57,6 +57,22 @@ class Lines(NamedTuple):
         return np.arange(len(self.sets.hashes)) - self.sets.offsets[:-1][self.sets.owners] < size[self.sets.owners]
 
 
+def hash_filter(spark: SparkSession, hashes: DataFrame, column: str) -> Broadcast:
+    """A filter, of a fixed size, that holds every hash of a column."""
+    bit = F.pmod(column, F.lit(FILTER_BITS)) + 1  # the functions below count from 1
+    bits = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    parts = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, found in bits.toPandas().itertuples(index=False):
+        parts[part - 1] = np.frombuffer(found, np.uint8)
+    return spark.sparkContext.broadcast(parts.ravel())
+
+
+def in_filter(held: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a filter may hold: all that it holds, and a few others."""
+    bit = hashes.view(np.int64) % FILTER_BITS
+    return (held.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
 def shared_shingles(spark: SparkSession, docs: DataFrame, similarity: float) -> Broadcast:
     """A filter, of a fixed size, that holds every shingle found among the first of two different lines."""
 
@@ -68,12 +84,7 @@ def shared_shingles(spark: SparkSession, docs: DataFrame, similarity: float) ->
                 yield pa.RecordBatch.from_pydict({"shingle": lines.sets.hashes[first].view(np.int64), "key": lines.keys[lines.sets.owners[first]]})
 
     shingles = docs.select("text").mapInArrow(emit, "shingle long, key long").groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    bit = F.pmod("shingle", F.lit(FILTER_BITS)) + 1  # the functions below count from 1
-    bits = shingles.where("low <> high").groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    parts = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part, found in bits.toPandas().itertuples(index=False):
-        parts[part - 1] = np.frombuffer(found, np.uint8)
-    return spark.sparkContext.broadcast(parts.ravel())
+    return hash_filter(spark, shingles.where("low <> high"), "shingle")
 
 
 def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFrame:
@@ -83,8 +94,7 @@ def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFra
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 lines = Lines.read(batch["text"][a:b])
-                bit = (lines.sets.hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
-                hit = lines.heads(similarity) & (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0)
+                hit = lines.heads(similarity) & in_filter(shared, lines.sets.hashes)
                 suspect = np.zeros(len(lines.keys), bool)
                 suspect[lines.sets.owners[hit]] = True
                 sizes = np.where(suspect, lines.sets.counts, 0)

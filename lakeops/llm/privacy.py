@@ -16,17 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.neardup import written
-from lakeops.llm.wordhash import hash_words, text_slices
+from lakeops.llm.linededup import hash_filter, in_filter
+from lakeops.llm.neardup import weigh, written
+from lakeops.llm.wordhash import hash_spans, hash_words, rolling_sums, text_bytes, text_slices
 from lakeops.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone")
 #: A term is sanitised if it discloses this share of an entity's information, seen in so many different lines.
 DISCLOSURE, LEAST_LINES = 0.8, 3
-TERMS_AT_ONCE = 200_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -115,30 +116,52 @@ def scan(texts: pa.Array) -> pa.Array:
     ]))
 
 
-def line_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, lines): in how many lines of all texts each term stands; terms are looked for a bounded block at a time."""
-    blocks, counted = max(1, -(-terms.count() // TERMS_AT_ONCE)), None
-    for block in range(blocks):
-        names = terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block).toArrow()["term"].combine_chunks()
-        hashes = hash_words(names).hashes
-        order = np.argsort(hashes)
-        shared = spark.sparkContext.broadcast((hashes[order], names.take(pa.array(order))))
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            wanted, terms = shared.value
-            totals = np.zeros(len(wanted) + 1, np.int64)
-            for batch in batches:
-                for a, b in text_slices(batch["text"]):
-                    words = hash_words(pc.list_flatten(pc.split_pattern(batch["text"][a:b], "\n")))
-                    at = np.minimum(np.searchsorted(wanted, words.hashes), len(wanted) - 1)
-                    hit = np.flatnonzero(wanted[at] == words.hashes)
-                    cells = np.sort(words.owners[hit] * len(wanted) + at[hit])
-                    totals[:-1] += np.bincount(cells[np.diff(cells, prepend=-1) != 0] % len(wanted), minlength=len(wanted))
-            yield pa.RecordBatch.from_arrays([terms, pa.array(totals[:-1])], ["term", "lines"])
-
-        part = docs.select("text").mapInArrow(count, "term string, lines long") if len(names) else spark.createDataFrame([], "term string, lines long")
-        counted = part if counted is None else counted.unionAll(part)
-    return counted.groupBy("term").agg(F.sum("lines").alias("lines"))
+def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lines of all texts, and a hash of each."""
+    lines = pc.list_flatten(pc.split_pattern(texts, "\n"))
+    data, offsets = text_bytes(lines)
+    return lines, hash_spans(rolling_sums(data), offsets[:-1], offsets[1:] - 1).view(np.int64)
+
+
+def different_lines(docs: DataFrame) -> DataFrame:
+    """(line, copies): the hash of each different line of all texts."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch["text"]):
+                yield pa.RecordBatch.from_pydict({"line": split_lines(batch["text"][a:b])[1]})
+
+    return docs.select("text").mapInArrow(emit, "line long").groupBy("line").agg(F.count("*").alias("copies"))
+
+
+def term_hash(terms: pa.Array) -> pa.Array:
+    words = hash_words(terms)
+    return pa.array(words.hashes[words.offsets[:-1]].view(np.int64))
+
+
+def line_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame, repeated: Broadcast) -> DataFrame:
+    """(term, lines): in how many different lines of all texts each term stands.
+
+    Lines that occur once are counted where they are read; only those that may be repeated meet in a shuffle.
+    """
+    hashed = terms.select("term", F.arrow_udf(term_hash, "long")(F.col("term")).alias("word"))
+    wanted = hash_filter(spark, hashed, "word")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch["text"]):
+                lines, keys = split_lines(batch["text"][a:b])
+                owners, words, _ = weigh(hash_words(lines))
+                hit = in_filter(wanted, words)
+                owners, words = owners[hit], words[hit].view(np.int64)
+                again = in_filter(repeated, keys)[owners]
+                single, n = np.unique(words[~again], return_counts=True)
+                line = pa.array(np.append(np.zeros(len(single), np.int64), keys[owners[again]]), mask=np.arange(len(single) + again.sum()) < len(single))
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(single, words[again])), line, pa.array(np.append(n, np.ones(again.sum(), np.int64)))], ["word", "line", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word long, line long, n long").groupBy("word", "line").agg(F.sum("n").alias("n"))
+    counted = counted.groupBy("word").agg(F.sum(F.when(F.col("line").isNull(), F.col("n")).otherwise(1)).alias("lines"))
+    return hashed.join(counted, "word").select("term", "lines")
 
 
 def disclosing_terms(spark: SparkSession, docs: DataFrame, scanned: DataFrame, work: str, disclosure: float = DISCLOSURE, least_lines: int = LEAST_LINES) -> DataFrame:
@@ -149,10 +172,11 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame, scanned: DataFrame, w
     pairs = written(spark, beside.groupBy("entity", "entity_lines", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_lines), f"{work}/pairs")
     if pairs.isEmpty():
         return pairs.select("entity", "term")
-    lines = docs.select(F.sum(F.size(F.split("text", "\n"))).alias("n")).first().n
+    every = written(spark, different_lines(docs), f"{work}/lines")
+    lines, repeated = every.count(), hash_filter(spark, every.where("copies > 1"), "line")
     information = F.lit(math.log(lines)) - F.log("entity_lines")
     mutual = F.log(F.col("both") * F.lit(float(lines)) / (F.col("entity_lines") * F.greatest("lines", "both")))
-    return pairs.join(line_counts(spark, docs, pairs.select("term").distinct()), "term").where(mutual >= disclosure * information).select("entity", "term")
+    return pairs.join(line_counts(spark, docs, pairs.select("term").distinct(), repeated), "term").where(mutual >= disclosure * information).select("entity", "term")
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, disclosure: float = DISCLOSURE, least_lines: int = LEAST_LINES) -> DataFrame:

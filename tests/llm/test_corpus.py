@@ -171,6 +171,14 @@ def test_terms_that_disclose_an_address(spark, texts):
     assert privacy.personal_spans("ip 1.2.3.256 10.0.0.1, card 4111 1111 1111 1111, +1 (234) 555-0100") == [("ip", 13, 21), ("card", 28, 47), ("phone", 49, 66)]
 
 
+def test_copied_lines_disclose_as_much_as_single_ones(spark, texts):
+    rng = random.Random(10)  # names and addresses are made up for the test
+    docs = [(i, "\n".join(" ".join(words(rng, 12)) for _ in range(5))) for i in range(100)]
+    docs += [(200 + i, f"Zorblatt wrote from zb@mail.example on w{i % 4}") for i in range(200)]
+    found = privacy.find_personal_data(spark, texts(docs)).where("doc_id >= 200").collect()
+    assert all("term" in {s.kind for s in r.spans if s.start == 0} for r in found)
+
+
 def test_url_rules(spark):
     labelled = spark.createDataFrame([(f"http://bad.site/{i}", True) for i in range(60)] + [(f"http://good.site/{i}", False) for i in range(60)], "url string, bad boolean")
     mined = urlrules.mine_rules(labelled)
