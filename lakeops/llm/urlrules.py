@@ -1,6 +1,6 @@
 """URL filter: explicit host and path rules first, then association rules mined from labelled pages.
 
-FP-growth finds combinations of URL tokens that go with bad pages. Rules are kept for their confidence and support,
+FP-growth finds combinations of URL tokens that many bad pages have. Rules are kept for their confidence and support,
 and only if no smaller one says as much. An inverted index finds the rules for a URL: each rule is listed under one
 of its tokens, so a URL meets only rules that share a token with it.
 """
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from lakeops.llm.neardup import written
 from lakeops.session import new_work_dir
 
-#: A rule needs this share of the labelled pages, and this many of them so that it can't be chance.
-LEAST_SUPPORT, LEAST_PAGES, LEAST_CONFIDENCE = 0.002, 25, 0.7
-BAD = "label:bad"
+#: A rule needs this many bad pages, so that it can't be chance, and this share of bad ones among all its pages.
+LEAST_PAGES, LEAST_CONFIDENCE = 25, 0.7
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -48,12 +47,31 @@ def url_tokens(url: str) -> Column:
     return F.array_distinct(F.filter(F.concat(hosts, segments, names), lambda t: ~t.endswith(":")))
 
 
-def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """Association rules (tokens, confidence, support) from (url, bad) rows; none without bad rows."""
-    items = F.when(F.col("bad"), F.array_append(url_tokens("url"), BAD)).otherwise(url_tokens("url"))
-    support = min(1.0, max(support, LEAST_PAGES / max(1, labelled.count())))
-    model = FPGrowth(minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+def pages_with_all(pages: DataFrame, index: DataFrame) -> DataFrame:
+    """Join pages (with their URL's tokens) to the token sets (token, wanted) that they hold; each set is listed under one token."""
+    met = pages.withColumn("token", F.explode("tokens")).join(index, "token")
+    return met.where(F.size(F.array_except("wanted", "tokens")) == 0)
+
+
+def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+    """Association rules (tokens, confidence, pages, token) from (url, bad) rows; none without bad rows.
+
+    Sets of tokens are mined among the bad pages, of which a rule needs the same number however many pages there are;
+    the other pages are then counted for each set. A rule's pages are its bad ones, its token is the rarest it has.
+    """
+    pages = labelled.select(url_tokens("url").alias("tokens"), "bad")
+    bad = pages.where("bad")
+    support = min(1.0, (least_pages - 0.5) / max(1, bad.count()))
+    sets = FPGrowth(itemsCol="tokens", minSupport=support).fit(bad).freqItemsets.where(F.col("freq") >= least_pages)
+    # a host's token implies those of the domains above it, so a set with two of them says no more than a smaller one
+    sets = sets.where(F.size(F.filter("items", lambda t: t.startswith("host:"))) <= 1).select(F.array_sort("items").alias("tokens"), F.col("freq").alias("pages"))
+    single = sets.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), F.col("pages").alias("n"))
+    rarest = sets.withColumn("token", F.explode("tokens")).join(single, "token").groupBy("tokens", "pages").agg(F.min(F.struct("n", "token")).alias("rarest"))
+    sets = rarest.select("tokens", "pages", F.col("rarest.token").alias("token"))
+    others = pages_with_all(pages.where("NOT bad"), sets.select("token", F.col("tokens").alias("wanted"))).groupBy("wanted").agg(F.count("*").alias("good"))
+    counted = sets.join(others, sets.tokens == others.wanted, "left")
+    sure = F.col("pages") / (F.col("pages") + F.coalesce("good", F.lit(0)))
+    rules = counted.select("tokens", sure.alias("confidence"), "pages", "token").where(F.col("confidence") >= confidence)
     smaller = rules.select("tokens", "confidence", F.explode("tokens").alias("left_out")).withColumn("fewer", F.array_remove("tokens", F.col("left_out")))
     known = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("before"))
     needless = smaller.join(known, "fewer").where("before >= confidence").select("tokens").distinct()
@@ -62,10 +80,7 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
 
 def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """(page_id, confidence): pages whose URL holds all tokens of a rule, with the surest such rule."""
-    index = rules.select(F.element_at("tokens", 1).alias("token"), F.col("tokens").alias("wanted"), "confidence")
-    urls = pages.select("page_id", url_tokens("url").alias("tokens"))
-    met = urls.select("page_id", "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    whole = met.where(F.size(F.array_except("wanted", "tokens")) == 0)
+    whole = pages_with_all(pages.select("page_id", url_tokens("url").alias("tokens")), rules.select("token", F.col("tokens").alias("wanted"), "confidence"))
     return whole.groupBy("page_id").agg(F.max("confidence").alias("confidence"))
 
 

@@ -189,3 +189,9 @@ def test_url_rules(spark):
         0: ("x.example.net", "/en/a", "example.net/en/", "allow"), 1: ("q.net", "/", "net/", "block"), 2: ("q.net", "", None, "allow"),
         3: ("org", "/fr/", "org/fr/", "allow"), 4: ("www.bad.site", "/z", None, "block"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"),
     }
+
+
+def test_url_rules_need_no_more_pages_where_there_are_more(spark):
+    good = spark.range(20_000).selectExpr("concat('http://h', id % 50, '.site/', id) AS url", "false AS bad")
+    bad = spark.range(35).selectExpr("concat('http://', if(id < 30, 'bad', 'h1'), '.site/', id) AS url", "true AS bad")
+    assert [(r.tokens, r.confidence, r.pages) for r in urlrules.mine_rules(good.unionAll(bad)).collect()] == [(["host:bad.site"], 1.0, 30)]
