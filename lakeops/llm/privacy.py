@@ -3,7 +3,8 @@
 Removing an address isn't enough if the words beside it name its owner wherever they stand together. Following
 information theory, a term discloses a protected entity by their pointwise mutual information: how much likelier the
 entity becomes where the term is. A term is sanitised beside an entity if it discloses most of the information that
-the entity itself carries. Lines are the contexts that are counted; equal lines count once.
+the entity itself carries. Most entities stand in one or two lines only, so how likely an entity is beside a term is
+estimated with one more line added, in which it is as likely as anywhere. Lines are the contexts that are counted; equal lines count once.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from lakeops.llm.wordhash import hash_spans, hash_words, rolling_sums, text_byte
 from lakeops.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: A term is sanitised if it discloses this share of an entity's information, seen in so many different lines.
-DISCLOSURE, LEAST_LINES = 0.8, 3
+#: A term is sanitised if it discloses this share of an entity's information.
+DISCLOSURE = 0.8
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -164,22 +165,22 @@ def line_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame, repeated
     return hashed.join(counted, "word").select("term", "lines")
 
 
-def disclosing_terms(spark: SparkSession, docs: DataFrame, scanned: DataFrame, work: str, disclosure: float = DISCLOSURE, least_lines: int = LEAST_LINES) -> DataFrame:
+def disclosing_terms(spark: SparkSession, docs: DataFrame, scanned: DataFrame, work: str, disclosure: float = DISCLOSURE) -> DataFrame:
     """(entity, term) where the term's mutual information with the entity reaches a share of the entity's own."""
     seen = scanned.select(F.explode("contexts").alias("c")).select("c.entity", "c.line", "c.words")
-    known = seen.groupBy("entity").agg(F.countDistinct("line").alias("entity_lines")).where(F.col("entity_lines") >= least_lines)
+    known = seen.groupBy("entity").agg(F.countDistinct("line").alias("entity_lines"))
     beside = seen.join(known, "entity").select("entity", "entity_lines", "line", F.explode("words.term").alias("term")).distinct()
-    pairs = written(spark, beside.groupBy("entity", "entity_lines", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_lines), f"{work}/pairs")
+    pairs = written(spark, beside.groupBy("entity", "entity_lines", "term").agg(F.count("*").alias("both")), f"{work}/pairs")
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     every = written(spark, different_lines(docs), f"{work}/lines")
     lines, repeated = every.count(), hash_filter(spark, every.where("copies > 1"), "line")
     information = F.lit(math.log(lines)) - F.log("entity_lines")
-    mutual = F.log(F.col("both") * F.lit(float(lines)) / (F.col("entity_lines") * F.greatest("lines", "both")))
-    return pairs.join(line_counts(spark, docs, pairs.select("term").distinct(), repeated), "term").where(mutual >= disclosure * information).select("entity", "term")
+    mutual = F.log((F.col("both") * F.lit(float(lines)) / F.col("entity_lines") + 1) / (F.greatest("lines", "both") + 1))
+    return pairs.join(line_counts(spark, docs, pairs.select("term").distinct(), repeated), "term").where((information > 0) & (mutual >= disclosure * information)).select("entity", "term")
 
 
-def find_personal_data(spark: SparkSession, docs: DataFrame, disclosure: float = DISCLOSURE, least_lines: int = LEAST_LINES) -> DataFrame:
+def find_personal_data(spark: SparkSession, docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Spans to sanitise in each document row: doc_id, spans (kind, start, end), base_sha256 of the pattern spans.
 
     Pattern spans come first, by kind and place, then the disclosing terms, of kind ``term``. Null texts count as
@@ -187,7 +188,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, disclosure: float =
     """
     work = new_work_dir(spark, "privacy")
     scanned = written(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.arrow_udf(scan, SCANNED)(F.col("text")).alias("s")).select("row", "doc_id", "s.*"), f"{work}/scanned")
-    pairs = written(spark, disclosing_terms(spark, docs, scanned, work, disclosure, least_lines), f"{work}/terms")
+    pairs = written(spark, disclosing_terms(spark, docs, scanned, work, disclosure), f"{work}/terms")
     beside = scanned.select("row", F.explode("contexts").alias("c")).select("row", "c.entity", F.explode("c.words").alias("w"))
     terms = beside.join(pairs, (beside.entity == pairs.entity) & (F.col("w.term") == pairs.term), "left_semi")
     terms = terms.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.col("w.start").alias("start"), F.col("w.end").alias("end")))).alias("terms"))

@@ -171,6 +171,13 @@ def test_terms_that_disclose_an_address(spark, texts):
     assert privacy.personal_spans("ip 1.2.3.256 10.0.0.1, card 4111 1111 1111 1111, +1 (234) 555-0100") == [("ip", 13, 21), ("card", 28, 47), ("phone", 49, 66)]
 
 
+def test_a_name_beside_an_address_seen_once(spark, texts):
+    rng = random.Random(11)  # the name and the address are made up for the test
+    docs = [(i, "\n".join(" ".join(words(rng, 12)) for _ in range(5))) for i in range(200)] + [(900, "the Zorblatt of zb@mail.example")]
+    (row,) = privacy.find_personal_data(spark, texts(docs)).where("doc_id = 900").collect()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("email", 16, 31), ("term", 4, 12)]
+
+
 def test_copied_lines_disclose_as_much_as_single_ones(spark, texts):
     rng = random.Random(10)  # names and addresses are made up for the test
     docs = [(i, "\n".join(" ".join(words(rng, 12)) for _ in range(5))) for i in range(100)]
