@@ -230,22 +230,25 @@ def all_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
     return rest.join(others, (rest.band == others.band) & (rest.i == others.i) & (rest.j == others.j) & once & (F.col("a.root") != F.col("b.root")))
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The class of every document row: doc_id, class_id (the least doc_id of its class), class_rows.
+def row_classes(spark: SparkSession, docs: DataFrame, similarity: float, work: str) -> DataFrame:
+    """The class of every row of a written table (row, doc_id, text): row, doc_id, class_id, class_rows, kept.
+
+    ``row`` tells all rows apart, also those without an id or with the same one; kept is the row that stands for its
+    class: the one with the least doc_id, rows without an id coming last.
 
     Texts of fewer than five words have one shingle of all their words. Texts without words, and null texts, are
     each a class of their own. Rows that repeat a text, whatever its case and punctuation, share a class.
     """
-    work = new_work_dir(spark, "neardup")
     sampler = spark.sparkContext.broadcast(Sampler(document_frequencies(docs)))
-    sketches = written(spark, docs.select("doc_id", sketch_column(sampler).alias("s")).select("doc_id", "s.*"), f"{work}/sketches")
-    texts = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    sketches = written(spark, docs.select("row", "doc_id", sketch_column(sampler).alias("s")).select("row", "doc_id", "s.*"), f"{work}/sketches")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    texts = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min(own).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     each_band = F.explode(F.slice("bands", 1, BANDS)).alias("band")
-    buckets = written(spark, texts.select("key", "doc_id", F.slice("bands", BANDS + 1, ROWS).alias("draws"), each_band), f"{work}/buckets")
+    buckets = written(spark, texts.select("key", "first.row", F.slice("bands", BANDS + 1, ROWS).alias("draws"), each_band), f"{work}/buckets")
     classes, sources, before = None, None, math.inf
     for turn in count():
         members = buckets.withColumn("root", F.col("key")) if classes is None else buckets.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        members = members.select("band", "root", F.struct("key", "doc_id", "root", "draws").alias("at"))
+        members = members.select("band", "root", F.struct("key", "row", "root", "draws").alias("at"))
         bands = written(spark, open_bands(members), f"{work}/bands-{turn}")
         size = bands.agg(F.sum("n").alias("texts"), F.sum(F.col("n") * F.col("rest")).alias("pairs")).first()
         if not size.texts:
@@ -255,29 +258,40 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         before = size.pairs
         pairs = all_pairs(members, bands) if complete else pivot_pairs(members, bands, turn)
         pairs = pairs.where((F.col("a.root") != F.col("b.root")) & agreeing(F.col("a.draws"), F.col("b.draws"), similarity))
-        pairs = pairs.select(F.col("a.key").alias("a"), F.col("a.doc_id").alias("a_id"), F.col("b.key").alias("b"), F.col("b.doc_id").alias("b_id"))
+        pairs = pairs.select(F.col("a.key").alias("a"), F.col("a.row").alias("a_row"), F.col("b.key").alias("b"), F.col("b.row").alias("b_row"))
         pairs = written(spark, pairs.distinct(), f"{work}/pairs-{turn}")
         if sources is None:
-            wanted = members.join(bands, "band", "left_semi").select("at.doc_id").distinct()
-            sources = written(spark, docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), f"{work}/texts")
-        sides = [sources.select(F.col("doc_id").alias(f"{s}_id"), F.col("text").alias(f"{s}_text")) for s in "ab"]
-        compared = pairs.join(sides[0], "a_id").join(sides[1], "b_id").select("a", "b", similarity_column(sampler, "a_text", "b_text").alias("similarity"))
+            wanted = members.join(bands, "band", "left_semi").select("at.row").distinct()
+            sources = written(spark, docs.select("row", "text").join(wanted, "row", "left_semi"), f"{work}/texts")
+        sides = [sources.select(F.col("row").alias(f"{s}_row"), F.col("text").alias(f"{s}_text")) for s in "ab"]
+        compared = pairs.join(sides[0], "a_row").join(sides[1], "b_row").select("a", "b", similarity_column(sampler, "a_text", "b_text").alias("similarity"))
         found = written(spark, compared.where(F.col("similarity") >= similarity).select("a", "b"), f"{work}/links-{turn}")
         if not found.isEmpty():
             links = found if classes is None else found.unionAll(classes.toDF("a", "b"))
             classes = link_classes(spark, links, f"{work}/classes-{turn}")
         if complete:
             break
-    keyed = texts.select("key", "doc_id", "copies")
+    keyed = texts.select("key", "first", "copies")
     keyed = keyed.withColumn("root", F.col("key")) if classes is None else keyed.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    named = keyed.join(keyed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_rows")), "root").select("key", "class_id", "class_rows")
-    return sketches.select("doc_id", "key").join(named, "key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_rows", F.lit(1)).alias("class_rows"))
+    named = keyed.join(keyed.groupBy("root").agg(F.min("first").alias("least"), F.sum("copies").alias("class_rows")), "root").select("key", "least", "class_rows")
+    return sketches.select("row", "doc_id", "key").join(named, "key", "left").select(
+        "row", "doc_id", F.coalesce("least.doc_id", "doc_id").alias("class_id"), F.coalesce("class_rows", F.lit(1)).alias("class_rows"), F.coalesce("least.row", "row").alias("kept")
+    )
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The class of every document row: doc_id, class_id (the least doc_id of its class), class_rows."""
+    work = new_work_dir(spark, "neardup")
+    rows = written(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), f"{work}/rows")
+    return row_classes(spark, rows, similarity, work).select("doc_id", "class_id", "class_rows")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, columns unchanged: the one with the least doc_id."""
-    kept = near_duplicates(spark, docs, similarity).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each class, columns unchanged: the one with the least doc_id; rows without an id come last."""
+    work = new_work_dir(spark, "neardup")
+    rows = written(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), f"{work}/rows")
+    kept = row_classes(spark, rows.select("row", "doc.doc_id", "doc.text"), similarity, work).where("row = kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,14 @@ def test_near_copies_in_a_crowd_of_alike_texts(spark, texts):
     assert found == {i: i % 1000 for i, _ in docs}
 
 
+def test_one_row_of_each_class_is_kept(spark, texts):
+    rng = random.Random(12)
+    a, b, c = (" ".join(words(rng, 50)) for _ in range(3))
+    docs = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, None), (None, "")]
+    kept = neardup.without_near_duplicates(spark, texts(docs)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(1, a), (None, b), (2, c), (2, None), (None, "")], key=str)
+
+
 def test_repeated_lines_match_brute_force(spark, texts):
     rng = random.Random(3)
     pool = [words(rng, rng.randint(3, 60)) for _ in range(40)]
