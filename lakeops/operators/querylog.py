@@ -44,8 +44,8 @@ LONG_RUNNING_DETAIL_FIELDS = [
 ]
 
 # Preference among a query's rows: finished rows first, then the longest run,
-# then the greatest status, end time and text; the remaining fields only make
-# the choice deterministic when all of those tie.
+# then the greatest status, end time, text and start time; the remaining fields
+# only make the choice deterministic when all of those tie.
 def _preference() -> list[Column]:
     return [
         F.col("end_time").isNotNull().alias("_has_end"),
@@ -53,12 +53,12 @@ def _preference() -> list[Column]:
         F.col("execution_status"),
         F.col("end_time"),
         F.col("query_text"),
+        F.col("start_time"),
         F.col("query_type"),
         F.col("user_name"),
         F.col("warehouse_name"),
         F.col("error_code"),
         F.col("error_message"),
-        F.col("start_time"),
     ]
 
 

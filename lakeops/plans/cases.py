@@ -127,6 +127,21 @@ def population_by_prefix(blocks: DataFrame, width: int = 5) -> DataFrame:
     )
 
 
+def weekly_incidence(cases: DataFrame, blocks: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """Confirmed new cases of the past seven days per 100,000 residents, for every county code and day with a reading.
+
+    Of several loads of one reading the latest counts. Missing days and null
+    differences add nothing; corrections count as they are. The window spans
+    one row per day of a county, whatever the number of loads.
+    """
+    confirmed = cases.where(F.col("country_region").isin(*countries) & (F.col("case_type") == "Confirmed") & F.col("fips").isNotNull())
+    readings = confirmed.groupBy("fips", "date").agg(F.max(F.struct("last_updated_date", "difference")).alias("latest"))
+    week = Window.partitionBy("fips").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    sums = readings.select("fips", "date", F.sum("latest.difference").over(week).alias("new_cases_7d"))
+    rate = F.col("new_cases_7d") * F.lit(100_000.0) / F.nullif(F.col("county_population"), F.lit(0))
+    return sums.join(population_by_prefix(blocks), "fips", "left").select("fips", "date", "new_cases_7d", "county_population", rate.alias("incidence_per_100k"))
+
+
 def at_risk(cases: DataFrame, blocks: DataFrame, country: str, day) -> DataFrame:
     """One day's confirmed cases per county beside its population and population at risk."""
     day_cases = (
@@ -217,6 +232,11 @@ def county_population(spark: SparkSession, root: str) -> DataFrame:
     return population_by_prefix(read_table(spark, root, "population_blocks"))
 
 
+def county_weekly_incidence(spark: SparkSession, root: str, countries: Sequence[str] = (COUNTRY, "US")) -> DataFrame:
+    """Weekly incidence of every county and day, comparable between counties of any size."""
+    return weekly_incidence(_cases(spark, root), read_table(spark, root, "population_blocks"), countries)
+
+
 def population_at_risk(
     spark: SparkSession, root: str, day=dt.date(2020, 11, 6), country: str = COUNTRY,
     view_name: str = "population_at_risk",
@@ -418,6 +438,20 @@ SELECT LEFT(cbg, 5) AS fips, SUM(total_population)::BIGINT AS county_population
 FROM population_blocks GROUP BY 1
 """
 
+COUNTY_WEEKLY_INCIDENCE_SQL = """
+WITH loads AS (
+  SELECT fips, date, difference, ROW_NUMBER() OVER (PARTITION BY fips, date
+         ORDER BY last_updated_date DESC NULLS LAST, difference DESC NULLS LAST) AS nth
+  FROM case_series WHERE country_region IN ('United States', 'US') AND case_type = 'Confirmed' AND fips IS NOT NULL),
+weeks AS (
+  SELECT a.fips, a.date, SUM(b.difference)::BIGINT AS new_cases_7d
+  FROM loads a JOIN loads b ON a.fips = b.fips AND b.date BETWEEN a.date - 6 AND a.date
+  WHERE a.nth = 1 AND b.nth = 1 GROUP BY 1, 2),
+people AS (SELECT left(cbg, 5) AS fips, SUM(total_population)::BIGINT AS county_population FROM population_blocks GROUP BY 1)
+SELECT weeks.fips, date, new_cases_7d, county_population, new_cases_7d * 100000 / NULLIF(county_population, 0)::DOUBLE AS incidence_per_100k
+FROM weeks LEFT JOIN people ON weeks.fips = people.fips
+"""
+
 POPULATION_AT_RISK_SQL = """
 WITH pop AS (SELECT LEFT(cbg, 5) AS fips, SUM(total_population)::BIGINT AS county_population
              FROM population_blocks GROUP BY 1),

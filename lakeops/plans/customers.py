@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions.time import timestamp_literal
@@ -106,6 +106,33 @@ def changes_between(staging: DataFrame, t0, t1) -> DataFrame:
     return per_id.select(F.explode(events).alias("c")).select("c.*")
 
 
+def dimension_history(staging: DataFrame) -> DataFrame:
+    """Every version of each customer: id, version (from 1), its values, valid_from and valid_to (null while current).
+
+    Staged rows of one id and load time are first reduced to the one that wins,
+    so the order, grouping and repetition of rows don't matter, and the windows
+    see at most one row per load of an id. A version begins where the values
+    differ from those before, nulls being equal.
+    """
+    values = F.struct(*CUSTOMER_VALUES)
+    states = staging.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY, "loaded_at").agg(F.max(values).alias("state"))
+    in_time = Window.partitionBy(CUSTOMER_KEY).orderBy("loaded_at")
+    before = F.lag("state").over(in_time)
+    begun = states.withColumn("begins", before.isNull() | ~before.eqNullSafe(F.col("state"))).where("begins")
+    return begun.select(
+        CUSTOMER_KEY,
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        *[F.col(f"state.{v}").alias(v) for v in CUSTOMER_VALUES],
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_time).alias("valid_to"),
+    )
+
+
+def customer_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Full history of the customer dimension, to look up what was known of a customer at any time."""
+    return dimension_history(read_table(spark, root, "customer_staging"))
+
+
 def customer_change_feed(spark: SparkSession, root: str, t0=T0, t1=T1) -> DataFrame:
     """Net changes of the dimension between its states at t0 and t1."""
     return changes_between(read_table(spark, root, "customer_staging"), t0, t1)
@@ -177,6 +204,21 @@ SELECT id, customer_name, customer_address, customer_postal_code FROM (
   FROM customer_staging WHERE id IS NOT NULL AND loaded_at <= {until}) WHERE rn = 1
 """
 
+CUSTOMER_DIMENSION_HISTORY_SQL = """
+WITH loads AS (
+  SELECT id, loaded_at, customer_name, customer_address, customer_postal_code, ROW_NUMBER() OVER (PARTITION BY id, loaded_at
+         ORDER BY customer_name DESC NULLS LAST, customer_address DESC NULLS LAST, customer_postal_code DESC NULLS LAST) AS nth
+  FROM customer_staging WHERE id IS NOT NULL),
+states AS (
+  SELECT *, LAG(loaded_at) OVER w IS NULL OR LAG(customer_name) OVER w IS DISTINCT FROM customer_name
+            OR LAG(customer_address) OVER w IS DISTINCT FROM customer_address
+            OR LAG(customer_postal_code) OVER w IS DISTINCT FROM customer_postal_code AS begins
+  FROM loads WHERE nth = 1 WINDOW w AS (PARTITION BY id ORDER BY loaded_at))
+SELECT id, ROW_NUMBER() OVER w AS version, customer_name, customer_address, customer_postal_code,
+       loaded_at AS valid_from, LEAD(loaded_at) OVER w AS valid_to
+FROM states WHERE begins WINDOW w AS (PARTITION BY id ORDER BY loaded_at)
+"""
+
 CUSTOMER_CHANGE_FEED_SQL = f"""
 WITH b AS ({_DIM_SQL.format(until="TIMESTAMP '2021-09-20 00:00:00'")}),
 a AS ({_DIM_SQL.format(until="TIMESTAMP '2021-09-25 00:00:00'")}),

@@ -387,9 +387,9 @@ _STATE_SQL = """
 SELECT * FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY
       (end_time IS NOT NULL) DESC, total_elapsed_time DESC NULLS LAST, execution_status DESC NULLS LAST,
-      end_time DESC NULLS LAST, query_text DESC NULLS LAST, query_type DESC NULLS LAST,
-      user_name DESC NULLS LAST, warehouse_name DESC NULLS LAST, error_code DESC NULLS LAST,
-      error_message DESC NULLS LAST, start_time DESC NULLS LAST) AS rn
+      end_time DESC NULLS LAST, query_text DESC NULLS LAST, start_time DESC NULLS LAST,
+      query_type DESC NULLS LAST, user_name DESC NULLS LAST, warehouse_name DESC NULLS LAST,
+      error_code DESC NULLS LAST, error_message DESC NULLS LAST) AS rn
   FROM query_log WHERE query_id IS NOT NULL) WHERE rn = 1
 """
 
@@ -475,8 +475,8 @@ def combined_event_log(log: DataFrame, warehouse_events: DataFrame) -> DataFrame
     return assign_dense_ids(lr.unionByName(rs), order, "event_id", 0)
 
 
-def digest(event_log: DataFrame, recipients: DataFrame, since) -> DataFrame:
-    """One message per (event type, channel) with recipients and events after ``since``.
+def digest_messages(events: DataFrame, recipients: DataFrame, *runs: str) -> DataFrame:
+    """One message per (event type, channel) with recipients and events, and per run if columns tell runs apart.
 
     The body concatenates 'Event ID:<id> -> <message>' lines in id order,
     skipping null messages; types without recipients are dropped.
@@ -485,13 +485,11 @@ def digest(event_log: DataFrame, recipients: DataFrame, since) -> DataFrame:
         F.array_join(F.sort_array(F.collect_set("recipients_email")), ",").alias("recipients_email")
     )
     line = F.concat(F.lit("Event ID:"), F.col("event_id").cast("string"), F.lit(" -> "), F.col("event_message"), F.lit("\n"))
-    bodies = (
-        event_log.where(F.col("event_timestamp") > timestamp_literal(since))
-        .withColumn("line", line)
-        .groupBy("event_type")
-        .agg(F.expr("listagg(line, '') WITHIN GROUP (ORDER BY event_id)").alias("email_body"))
+    bodies = events.withColumn("line", line).groupBy(*runs, "event_type").agg(
+        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY event_id)").alias("email_body")
     )
     return to.join(bodies, "event_type").select(
+        *runs,
         F.col("event_type").alias("email_subject"),
         "notification_integration",
         "recipients_email",
@@ -499,6 +497,11 @@ def digest(event_log: DataFrame, recipients: DataFrame, since) -> DataFrame:
     )
 
 
+def digest(event_log: DataFrame, recipients: DataFrame, since) -> DataFrame:
+    """The messages about all events after ``since``."""
+    return digest_messages(event_log.where(F.col("event_timestamp") > timestamp_literal(since)), recipients)
+
+
 def alert_digest(
     spark: SparkSession, root: str, recipients=DEFAULT_RECIPIENTS, since=dt.datetime(2023, 7, 31),
     out_root: str | None = None,

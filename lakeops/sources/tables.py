@@ -61,6 +61,11 @@ TABLE_DDL = {
         "table_catalog string, table_schema string, scope string, granted_to string, "
         "grantee_name string, grant_option boolean, granted_by string, deleted_on timestamp_ntz"
     ),
+    "warehouse_credit_rates": "warehouse_size string, credits_per_hour double",
+    "task_runs": (
+        "run_id bigint, task_name string, predecessor string, scheduled_time timestamp_ntz, "
+        "completed_time timestamp_ntz, state string, error_code string, error_message string"
+    ),
     "part": (
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, "
         "p_retailprice double"

@@ -19,7 +19,7 @@ def _key(r):
 
     return (
         r.end_time is not None, k(r.total_elapsed_time), k(r.execution_status), k(r.end_time), k(r.query_text),
-        k(r.query_type), k(r.user_name), k(r.warehouse_name), k(r.error_code), k(r.error_message), k(r.start_time),
+        k(r.start_time), k(r.query_type), k(r.user_name), k(r.warehouse_name), k(r.error_code), k(r.error_message),
     )
 
 
