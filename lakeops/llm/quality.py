@@ -2,8 +2,8 @@
 
 Indicators are word n-grams and n-grams of word shapes ("Ab", "A!", "a*", "again" for a word that repeats the
 one before it), hashed into a fixed number of buckets. Each is scaled by the log ratio of its shares in the two
-classes, counted over all labelled rows, and the model is fitted on the scaled indicators by dual coordinate
-descent over a bounded sample of labelled rows.
+classes, and the model is fitted on the scaled indicators by dual coordinate descent. Both learn from bounded samples
+of labelled rows, which are chosen among the labels alone, so that no other text is moved.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from lakeops.llm.wordhash import Tokens, distinct, hash_runs, hash_words, mix, text_bytes, text_slices
 
 BUCKETS = 1 << 18
+#: Labelled rows that the class ratios are counted over, and those of them that the linear model is fitted on.
+RATIO_ROWS = 40_000
 SAMPLE_ROWS = 6000
 THRESHOLD = 0.3
 _AGAIN = np.uint64(0xA5A5A5A5A5A5A5A5)
@@ -83,7 +85,7 @@ class QualityModel:
 
 
 def class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """In how many texts of label 0 and of label 1 each bucket occurs, over all labelled rows."""
+    """In how many texts of label 0 and of label 1 each bucket occurs, over all rows given."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
@@ -102,14 +104,15 @@ def class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return totals[0], totals[1]
 
 
-def descend(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cost: float = 1.0, passes: int = 10) -> tuple[np.ndarray, float]:
+def descend(found: Tokens, ratios: np.ndarray, lengths: np.ndarray, rows: np.ndarray, labels: np.ndarray, cost: float = 1.0, passes: int = 10) -> tuple[np.ndarray, float]:
     """Dual coordinate descent for the hinge loss: solve for one row's multiplier at a time, exactly, in random order."""
-    weights, bias, alpha = np.zeros(BUCKETS), 0.0, np.zeros(len(rows))
+    weights, bias, alpha = np.zeros(BUCKETS), 0.0, np.zeros(len(labels))
     order = np.random.default_rng(7)
     for _ in range(passes):
         moved = 0.0
-        for i in order.permutation(len(rows)):
-            at, values = rows[i]
+        for i in order.permutation(rows):
+            at = found.hashes[found.offsets[i] : found.offsets[i + 1]]
+            values = ratios[at] / lengths[i]
             gradient = labels[i] * (weights[at] @ values + bias) - 1
             new = min(max(alpha[i] - gradient / 2, 0.0), cost)  # a row and its constant have squared length 2
             if new != alpha[i]:
@@ -137,34 +140,36 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on rows (doc_id, text, label 0 or 1); rows without a label are left out.
 
-    The ratios count every labelled row; the linear model sees ``sample_rows`` of them, chosen by a hash of the id.
-    One in five of those sets the line from margins to scores. With one class or none, the score is its share.
+    The ratios count every row given; the linear model sees ``sample_rows`` of them, chosen by a hash of the id. One in
+    five of those sets the line from margins to scores. With one class or none, the score is its share.
     """
     labelled = labelled.where("label IS NOT NULL")
     negative, positive = class_counts(labelled.select("text", "label"))
     ratios = np.log((positive + 1) / (positive + 1).sum()) - np.log((negative + 1) / (negative + 1).sum())
-    chosen = labelled.select("text", "label", F.xxhash64("doc_id").alias("at")).orderBy("at", "label", "text").limit(sample_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 found = indicators(batch["text"][a:b])
                 lists = pa.ListArray.from_arrays(pa.array(found.offsets, pa.int32()), pa.array(found.hashes, pa.int32()))
-                yield pa.RecordBatch.from_arrays([lists, batch["label"][a:b].cast(pa.int32())], ["found", "label"])
+                yield pa.RecordBatch.from_arrays([lists, batch["label"][a:b].cast(pa.int32()), batch["at"][a:b]], ["found", "label", "at"])
 
-    sample = chosen.mapInArrow(features, "found array<int>, label int").toPandas()
-    labels = np.where(sample.label.to_numpy() > 0, 1.0, -1.0)
+    chosen = labelled.select("text", "label", F.xxhash64("doc_id").alias("at"))
+    sample = chosen.mapInArrow(features, "found array<int>, label int, at long").orderBy("at", "label", "found").limit(sample_rows).toArrow().combine_chunks()
+    labels = np.where(sample["label"].to_numpy() > 0, 1.0, -1.0)
     if len(set(labels)) < 2:
         share = (np.sum(labels > 0) + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 0.0, float(np.log(share / (1 - share))))
-    rows = [(at, ratios[at] / max(np.linalg.norm(ratios[at]), 1e-6)) for at in map(np.int64, sample.found)]
-    later = np.arange(len(rows)) % 5 == 0
+    lists = sample["found"].combine_chunks()
+    found = Tokens(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]))
+    sums = lambda values: np.diff(np.concatenate([[0.0], np.cumsum(values[found.hashes])])[found.offsets])
+    lengths = np.sqrt(np.maximum(sums(ratios**2), 1e-12))
+    later = np.arange(len(labels)) % 5 == 0
     if len(set(labels[later])) < 2 or len(set(labels[~later])) < 2:
         later[:] = True
-    fitted = np.flatnonzero(~later) if not later.all() else np.arange(len(rows))
-    weights, bias = descend([rows[i] for i in fitted], labels[fitted])
-    margins = np.array([weights[at] @ values + bias for at, values in (rows[i] for i in np.flatnonzero(later))])
-    return QualityModel(weights, ratios, bias, *calibrate(margins, labels[later]))
+    weights, bias = descend(found, ratios, lengths, np.flatnonzero(~later) if not later.all() else np.arange(len(labels)), labels)
+    margins = sums(weights * ratios) / lengths + bias
+    return QualityModel(weights, ratios, bias, *calibrate(margins[later], labels[later]))
 
 
 def score_column(spark: SparkSession, model, text: str = "text"):
@@ -178,9 +183,14 @@ def score_column(spark: SparkSession, model, text: str = "text"):
     return score(F.col(text))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of the documents that have this label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label).alias("label")).where("label IS NOT NULL"), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(doc_id, text, label) of documents that have this label: those of ``rows`` labels, chosen by a hash of the id.
+
+    The chosen ids go to where the documents are read, so no text is shuffled. Labels without an id or a value are
+    left out.
+    """
+    known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
+    return docs.select("doc_id", "text").join(F.broadcast(known.orderBy(F.xxhash64("doc_id"), "label").limit(rows)), "doc_id")
 
 
 def held_out(modulus: int, remainder: int):
@@ -189,15 +199,18 @@ def held_out(modulus: int, remainder: int):
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document: doc_id, held_out, score, predicted (1 from a score of THRESHOLD on)."""
-    model = fit_quality(labelled_texts(docs, labels, "quality").where(~held_out(5, 0)))
+    """Score every document: doc_id, held_out, score, predicted (1 from a score of THRESHOLD on).
+
+    Null and empty texts get the score of a text without words. Rows that repeat an id are scored one by one.
+    """
+    model = fit_quality(labelled_texts(docs, labels.where(~held_out(5, 0)), "quality", RATIO_ROWS))
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), score_column(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, columns unchanged, that score THRESHOLD or more."""
-    model = fit_quality(labelled_texts(docs, labels, "quality").where(~held_out(5, 0)))
+    model = fit_quality(labelled_texts(docs, labels.where(~held_out(5, 0)), "quality", RATIO_ROWS))
     return docs.where(score_column(spark, model) >= THRESHOLD)
 
 
