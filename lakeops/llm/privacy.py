@@ -9,6 +9,7 @@ estimated with one more line added, in which it is as likely as anywhere. Lines
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 import re
@@ -39,7 +40,7 @@ _WORD = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")
 _DIGITS = re.compile("[0-9]")
 
 SPAN = "struct<kind: string, start: int, end: int>"
-CONTEXT = "struct<entity: string, line: bigint, words: array<struct<term: string, start: int, end: int>>>"
+CONTEXT = "struct<line: bigint, entities: array<string>, words: array<struct<term: string, start: int, end: int>>>"
 SCANNED = f"struct<spans: array<{SPAN}>, base_sha256: string, contexts: array<{CONTEXT}>>"
 
 
@@ -80,19 +81,23 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def contexts(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """For each entity, its line and the other words of the line."""
-    found = []
-    for kind, start, end in spans:
-        first, last = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+    """Each line with entities, once: a hash of the line, its entities and its other words."""
+    found, at, ordered = [], 0, sorted(spans, key=lambda s: s[1:])
+    while at < len(ordered):
+        first, last = text.rfind("\n", 0, ordered[at][1]) + 1, text.find("\n", ordered[at][1])
         line = text[first : last if last >= 0 else len(text)]
-        taken = [(a - first, b - first) for _, a, b in spans if first <= a < first + len(line)]
-        words = [
-            {"term": w[0].lower(), "start": first + w.start(), "end": first + w.end()}
-            for w in _WORD.finditer(line)
-            if not any(w.start() < b and a < w.end() for a, b in taken)
-        ]
+        own = ordered[at : bisect.bisect_left(ordered, first + len(line), at, key=lambda s: s[1])]
+        words, passed, covered = [], 0, 0
+        for word in _WORD.finditer(line):
+            start, end = first + word.start(), first + word.end()
+            while passed < len(own) and own[passed][1] < end:
+                covered = max(covered, own[passed][2])
+                passed += 1
+            if start >= covered:
+                words.append({"term": word[0].lower(), "start": start, "end": end})
         number = int.from_bytes(hashlib.blake2b(line.encode(), digest_size=8).digest(), "little", signed=True)
-        found.append({"entity": f"{kind}:{text[start:end].lower()}", "line": number, "words": words})
+        found.append({"line": number, "entities": [f"{kind}:{text[a:b].lower()}" for kind, a, b in own], "words": words})
+        at += len(own)
     return found
 
 
@@ -113,7 +118,7 @@ def scan(texts: pa.Array) -> pa.Array:
     words = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     return pa.array(rows, pa.struct([
         ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-        ("base_sha256", pa.string()), ("contexts", pa.list_(pa.struct([("entity", pa.string()), ("line", pa.int64()), ("words", words)]))),
+        ("base_sha256", pa.string()), ("contexts", pa.list_(pa.struct([("line", pa.int64()), ("entities", pa.list_(pa.string())), ("words", words)]))),
     ]))
 
 
@@ -140,44 +145,58 @@ def term_hash(terms: pa.Array) -> pa.Array:
     return pa.array(words.hashes[words.offsets[:-1]].view(np.int64))
 
 
-def line_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame, repeated: Broadcast) -> DataFrame:
-    """(term, lines): in how many different lines of all texts each term stands.
+def line_counts(docs: DataFrame, wanted: Broadcast, repeated: Broadcast, again: bool) -> DataFrame:
+    """(word, lines): in how many different lines each wanted word stands.
 
-    Lines that occur once are counted where they are read; only those that may be repeated meet in a shuffle.
+    Counts either the lines that occur once, where they are read, or with ``again`` those that may be repeated, which
+    have to meet in a shuffle.
     """
-    hashed = terms.select("term", F.arrow_udf(term_hash, "long")(F.col("term")).alias("word"))
-    wanted = hash_filter(spark, hashed, "word")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 lines, keys = split_lines(batch["text"][a:b])
-                owners, words, _ = weigh(hash_words(lines))
+                chosen = np.flatnonzero(in_filter(repeated, keys) == again)
+                owners, words, _ = weigh(hash_words(lines.take(pa.array(chosen))))
                 hit = in_filter(wanted, words)
                 owners, words = owners[hit], words[hit].view(np.int64)
-                again = in_filter(repeated, keys)[owners]
-                single, n = np.unique(words[~again], return_counts=True)
-                line = pa.array(np.append(np.zeros(len(single), np.int64), keys[owners[again]]), mask=np.arange(len(single) + again.sum()) < len(single))
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(single, words[again])), line, pa.array(np.append(n, np.ones(again.sum(), np.int64)))], ["word", "line", "n"])
+                if again:
+                    yield pa.RecordBatch.from_pydict({"word": words, "n": keys[chosen[owners]]})
+                else:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(words, return_counts=True)], ["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word long, line long, n long").groupBy("word", "line").agg(F.sum("n").alias("n"))
-    counted = counted.groupBy("word").agg(F.sum(F.when(F.col("line").isNull(), F.col("n")).otherwise(1)).alias("lines"))
-    return hashed.join(counted, "word").select("term", "lines")
+    found = docs.select("text").mapInArrow(count, "word long, n long")
+    if again:
+        return found.distinct().groupBy("word").agg(F.count("*").alias("lines"))
+    return found.groupBy("word").agg(F.sum("n").alias("lines"))
 
 
 def disclosing_terms(spark: SparkSession, docs: DataFrame, scanned: DataFrame, work: str, disclosure: float = DISCLOSURE) -> DataFrame:
-    """(entity, term) where the term's mutual information with the entity reaches a share of the entity's own."""
-    seen = scanned.select(F.explode("contexts").alias("c")).select("c.entity", "c.line", "c.words")
-    known = seen.groupBy("entity").agg(F.countDistinct("line").alias("entity_lines"))
-    beside = seen.join(known, "entity").select("entity", "entity_lines", "line", F.explode("words.term").alias("term")).distinct()
-    pairs = written(spark, beside.groupBy("entity", "entity_lines", "term").agg(F.count("*").alias("both")), f"{work}/pairs")
+    """(line, term) for the terms of a line that disclose one of its entities: their mutual information reaches a share of the entity's own.
+
+    Entities that stand in the same lines are as likely beside every term, so they are judged as one group; a long list
+    of addresses is then compared with its words once. Terms are counted in lines that occur once first. Most turn out
+    too frequent already to disclose anything; only the others are looked for in repeated lines.
+    """
+    seen = scanned.select(F.explode("contexts").alias("c")).select("c.*")
+    entities = seen.select("line", F.explode("entities").alias("entity")).distinct()
+    groups = entities.groupBy("entity").agg(F.struct(F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line")).alias("which")).alias("group"))
+    groups = written(spark, entities.join(groups, "entity").select("line", "group").distinct(), f"{work}/groups")
+    terms = written(spark, seen.select("line", F.explode("words.term").alias("term")).distinct(), f"{work}/line-terms")
+    pairs = written(spark, groups.join(terms, "line").groupBy("group", "term").agg(F.count("*").alias("both")), f"{work}/pairs")
     if pairs.isEmpty():
-        return pairs.select("entity", "term")
+        return terms
     every = written(spark, different_lines(docs), f"{work}/lines")
     lines, repeated = every.count(), hash_filter(spark, every.where("copies > 1"), "line")
-    information = F.lit(math.log(lines)) - F.log("entity_lines")
-    mutual = F.log((F.col("both") * F.lit(float(lines)) / F.col("entity_lines") + 1) / (F.greatest("lines", "both") + 1))
-    return pairs.join(line_counts(spark, docs, pairs.select("term").distinct(), repeated), "term").where((information > 0) & (mutual >= disclosure * information)).select("entity", "term")
+    information = F.lit(math.log(lines)) - F.log("group.lines")
+    mutual = F.log((F.col("both") * F.lit(float(lines)) / F.col("group.lines") + 1) / (F.greatest("lines", "both") + 1))
+    disclosing = (information > 0) & (mutual >= disclosure * information)
+    hashed = pairs.select("term").distinct().select("term", F.arrow_udf(term_hash, "long")(F.col("term")).alias("word"))
+    single = hashed.join(line_counts(docs, hash_filter(spark, hashed, "word"), repeated, False), "word", "left").select("term", "word", F.coalesce("lines", F.lit(0)).alias("lines"))
+    rare = written(spark, pairs.join(single, "term").where(disclosing), f"{work}/rare")
+    more = line_counts(docs, hash_filter(spark, rare, "word"), repeated, True).withColumnRenamed("lines", "more")
+    judged = rare.join(more, "word", "left").withColumn("lines", F.col("lines") + F.coalesce("more", F.lit(0))).where(disclosing)
+    return groups.join(judged.select("group", "term"), "group").select("line", "term").distinct()
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -188,9 +207,9 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, disclosure: float =
     """
     work = new_work_dir(spark, "privacy")
     scanned = written(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.arrow_udf(scan, SCANNED)(F.col("text")).alias("s")).select("row", "doc_id", "s.*"), f"{work}/scanned")
-    pairs = written(spark, disclosing_terms(spark, docs, scanned, work, disclosure), f"{work}/terms")
-    beside = scanned.select("row", F.explode("contexts").alias("c")).select("row", "c.entity", F.explode("c.words").alias("w"))
-    terms = beside.join(pairs, (beside.entity == pairs.entity) & (F.col("w.term") == pairs.term), "left_semi")
+    found = written(spark, disclosing_terms(spark, docs, scanned, work, disclosure), f"{work}/terms")
+    beside = scanned.select("row", F.explode("contexts").alias("c")).select("row", "c.line", F.explode("c.words").alias("w"))
+    terms = beside.join(found, (beside.line == found.line) & (F.col("w.term") == found.term), "left_semi")
     terms = terms.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.col("w.start").alias("start"), F.col("w.end").alias("end")))).alias("terms"))
     more = F.transform("terms", lambda t: F.struct(F.lit("term").alias("kind"), t.start.alias("start"), t.end.alias("end")))
     return scanned.join(terms, "row", "left").select("doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", more)).alias("spans"), "base_sha256")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +195,20 @@ def test_copied_lines_disclose_as_much_as_single_ones(spark, texts):
     assert all("term" in {s.kind for s in r.spans if s.start == 0} for r in found)
 
 
+def test_words_beside_many_addresses_on_a_line(spark, texts):
+    line = " ".join(f"name{i} n{i}@mail.example" for i in range(10_000))  # names and addresses are made up for the test
+    found = privacy.contexts("x\n" + line + "\ny", privacy.personal_spans("x\n" + line + "\ny"))
+    assert [(len(c["entities"]), [w["term"] for w in c["words"]]) for c in found] == [(10_000, [f"name{i}" for i in range(10_000)])]
+    rows = privacy.find_personal_data(spark, texts([(1, line), *((i, f"line {i}") for i in range(2, 50))])).collect()
+    assert sorted(len(r.spans) for r in rows)[-1] == 20_000
+
+
+def test_redaction():
+    text = "Zorb of zb@mail.example, é 10.0.0.1"  # made up for the test
+    spans = [{"kind": kind, "start": start, "end": end} for kind, start, end in [*privacy.personal_spans(text), ("term", 0, 4)]]
+    assert privacy.redact(pa.array([text, None]), pa.array([spans, None])).to_pylist() == [" of <email>, é <ip>", None]
+
+
 def test_url_rules(spark):
     labelled = spark.createDataFrame([(f"http://bad.site/{i}", True) for i in range(60)] + [(f"http://good.site/{i}", False) for i in range(60)], "url string, bad boolean")
     mined = urlrules.mine_rules(labelled)
