@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines are compared as sets of word shingles. If two sets have a Jaccard similarity of at least t then, with all
-shingles in one fixed order, they share one among the first n - ceil(t n) + 1 of their n. A first pass takes hash
-order and finds the few lines that share any such shingle with a different line. Among those, shingles are ordered by
+shingles in one fixed order, they share k among the first n - ceil(t n) + k of their n. A first pass takes hash
+order and finds the few lines that have k such shingles in common with different lines. Among those, shingles are ordered by
 rarity, lines that share a rare shingle are joined, length and position bound the overlap that is still possible, and
 what remains is verified. Lines are first compared with the earliest line of each rare shingle only, which settles
 large groups of alike lines without pairing them all; the lines still open are then joined with every earlier one.
@@ -20,13 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.llm.hashfilter import hash_filter, in_filter
 from lakeops.llm.neardup import weigh, written
-from lakeops.llm.wordhash import Tokens, hash_shingles, hash_words, mix, text_slices
+from lakeops.llm.wordhash import Tokens, distinct, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
-#: Shingles that different lines share are marked in so many bits; two that fall together only add lines to compare.
-FILTER_BITS = 1 << 27
+#: A line is compared if so many of its first shingles are shared, or this part of all it has.
+LEAST_SHARED, SHARED_PART = 3, 0.1
+#: Shingles are gathered in so many parts at least, one for each so many bytes of text; a task holds so many of them.
+LEAST_PARTS, PART_BYTES, HELD_SHINGLES = 1 << 11, 1 << 27, 1 << 22
+#: A moved shingle is 8 bytes: 40 bits of its hash, less what its part tells, then 35 bits of its line's key.
+HASH_BITS, LINE_BITS = 40, np.uint64(35)
 LINE = "doc_id long, digest long, place int, key long, shingles array<long>"
 
 
@@ -51,52 +56,96 @@ class Lines(NamedTuple):
         return cls(rows, full - (np.cumsum(counts) - counts)[rows], keys.view(np.int64), Tokens(hashes, offsets))
 
     def heads(self, similarity: float) -> np.ndarray:
-        """Which shingles are among the first of their set, where a similar set must share one."""
+        """Which shingles are among the first of their set, where a similar set shares ``expected`` ones."""
         n = self.sets.counts
-        size = n - np.ceil(n * similarity - 1e-9).astype(np.int64) + 1
+        size = n - shared_size(n, similarity) + expected(n, similarity)
         return np.arange(len(self.sets.hashes)) - self.sets.offsets[:-1][self.sets.owners] < size[self.sets.owners]
 
+    def suspects(self, shared: np.ndarray, similarity: float) -> np.ndarray:
+        """Which lines may be similar to a different one, given which shingles are shared among the first of two lines."""
+        found = np.bincount(self.sets.owners[shared & self.heads(similarity)], minlength=len(self.keys))
+        return found >= expected(shared_size(self.sets.counts, similarity), similarity)  # as many as the smallest similar set looks at
 
-def hash_filter(spark: SparkSession, hashes: DataFrame, column: str) -> Broadcast:
-    """A filter, of a fixed size, that holds every hash of a column."""
-    bit = F.pmod(column, F.lit(FILTER_BITS)) + 1  # the functions below count from 1
-    bits = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    parts = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part, found in bits.toPandas().itertuples(index=False):
-        parts[part - 1] = np.frombuffer(found, np.uint8)
-    return spark.sparkContext.broadcast(parts.ravel())
 
+def shared_size(n: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of its n shingles a set has at least in common with a similar one, which is also the least size of that."""
+    return np.ceil(n * similarity - 1e-9).astype(np.int64)
 
-def in_filter(held: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes a filter may hold: all that it holds, and a few others."""
-    bit = hashes.view(np.int64) % FILTER_BITS
-    return (held.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+def expected(n: np.ndarray, similarity: float) -> np.ndarray:
+    """How many shared shingles are looked for in a set of n."""
+    return np.minimum(shared_size(n, similarity), np.maximum(LEAST_SHARED, np.ceil(n * SHARED_PART).astype(np.int64)))
+
+
+def outermost(entries: np.ndarray) -> np.ndarray:
+    """The least and the greatest line of each shingle, in order; they differ if different lines have it."""
+    entries = distinct(entries)
+    new = np.diff(entries >> LINE_BITS, prepend=~entries[:1] >> LINE_BITS) != 0
+    return entries[new | np.append(new[1:], True)]
 
 
 def shared_shingles(spark: SparkSession, docs: DataFrame, similarity: float) -> Broadcast:
     """A filter, of a fixed size, that holds every shingle found among the first of two different lines."""
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, length // PART_BYTES)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            hashes, lines = map(np.concatenate, zip(*held))
+            own = (hashes % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(own, kind="stable")
+            entries = (hashes // np.uint64(parts) << LINE_BITS | lines >> np.uint64(64) - LINE_BITS)[order]
+            starts = np.flatnonzero(np.diff(own[order], prepend=-1))
+            return pa.RecordBatch.from_pydict({"part": own[order][starts], "entries": [outermost(e).tobytes() for e in np.split(entries, starts[1:])]})
+
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 lines = Lines.read(batch["text"][a:b])
                 first = lines.heads(similarity)
-                yield pa.RecordBatch.from_pydict({"shingle": lines.sets.hashes[first].view(np.int64), "key": lines.keys[lines.sets.owners[first]]})
+                held.append((lines.sets.hashes[first] % np.uint64(1 << HASH_BITS), lines.keys[lines.sets.owners[first]].view(np.uint64)))
+                size += len(held[-1][0])
+                if size >= HELD_SHINGLES:
+                    yield packed()
+                    held, size = [], 0
+        if size:
+            yield packed()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, size = None, [], 0
+
+        def shared() -> pa.RecordBatch:
+            entries = outermost(np.concatenate(held))
+            twice = np.flatnonzero(np.diff(entries >> LINE_BITS) == 0)
+            return pa.RecordBatch.from_pydict({"shingle": ((entries[twice] >> LINE_BITS) * np.uint64(parts)).astype(np.int64) + part})
 
-    shingles = docs.select("text").mapInArrow(emit, "shingle long, key long").groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    return hash_filter(spark, shingles.where("low <> high"), "shingle")
+        for batch in batches:
+            for number, entries in zip(batch["part"].to_pylist(), batch["entries"]):
+                if number != part:
+                    if held:
+                        yield shared()
+                    part, held, size = number, [], 0
+                held.append(np.frombuffer(entries.as_buffer(), np.uint64))
+                size += len(held[-1])
+                if size >= HELD_SHINGLES:
+                    held = [outermost(np.concatenate(held))]
+                    size = 0
+        if held:
+            yield shared()
+
+    gathered = docs.select("text").mapInArrow(emit, "part long, entries binary").repartition("part").sortWithinPartitions("part")
+    return hash_filter(spark, gathered.mapInArrow(find, "shingle long"), "shingle")
 
 
 def read_lines(docs: DataFrame, shared: Broadcast, similarity: float) -> DataFrame:
-    """Every line with words; only those that hold a shared shingle among their first carry their set."""
+    """Every line with words; only those that may be similar to a different one carry their set."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 lines = Lines.read(batch["text"][a:b])
-                hit = lines.heads(similarity) & in_filter(shared, lines.sets.hashes)
-                suspect = np.zeros(len(lines.keys), bool)
-                suspect[lines.sets.owners[hit]] = True
+                suspect = lines.suspects(in_filter(shared, lines.sets.hashes), similarity)
                 sizes = np.where(suspect, lines.sets.counts, 0)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32(), mask=np.append(~suspect, False))
                 sets = pa.ListArray.from_arrays(offsets, pa.array(lines.sets.hashes[suspect[lines.sets.owners]].view(np.int64)))

@@ -2,8 +2,9 @@
 
 Shingles of five words weigh their count in the text times their inverse document frequency. Improved consistent
 weighted sampling draws, for each of many random functions, one shingle and one weight level, so that two texts
-agree on a draw with a probability equal to their weighted Jaccard similarity. Draws are banded; texts that share a
-band are candidates; those that agree on enough single draws are compared exactly, and links join texts into classes.
+agree on a draw with a probability equal to their weighted Jaccard similarity. Each band combines six of the draws;
+texts that share a band are candidates; those that agree on enough single draws are compared exactly, and links join
+texts into classes.
 A crowded band is first compared with a few of its texts, which finds its large classes; then all its texts that are
 still in different classes are compared. Copies are collapsed before any of this, so a text that occurs a million
 times is searched for once.
@@ -21,19 +22,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.llm.hashfilter import hash_filter, in_filter
 from lakeops.llm.wordhash import Tokens, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
-BANDS = 12
-ROWS = 3
+DRAWS = 36
+BANDS = 24
+#: The draws of each band; every draw is in four of them.
+BAND_DRAWS = np.concatenate([np.random.default_rng(seed).permutation(DRAWS).reshape(-1, 6) for seed in range(4)])
+#: Four bits of every draw are kept in so many integers, to compare single draws.
+CHECKS = 3
+#: Bands that the first turn looks at; it finds most large classes.
+FIRST_BANDS = 4
 #: Document frequencies are counted by this many hash buckets, as in Spark's own hashed term frequencies.
 BUCKETS = 1 << 18
 #: Texts of a band that all its other texts are compared with, once the first turn has found the large classes.
 PIVOTS = 16
 #: Bands are compared in blocks of about so many texts by so many, so that a crowded one is spread over many tasks.
 BLOCK = 1000
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, DRAWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _gamma_quantiles(n: int) -> np.ndarray:
@@ -89,10 +97,10 @@ class Sampler:
 
     def sketch(self, texts: pa.Array) -> tuple[list[bytes | None], np.ndarray]:
         """Per text, a 16-byte key of its word sequence (null without words), then a hash for each band and, in
-        ROWS more integers, four bits of every draw."""
+        CHECKS more integers, four bits of every draw."""
         shingles = hash_shingles(hash_words(texts))
         keys: list[bytes | None] = [None] * len(texts)
-        bands = np.zeros((len(texts), BANDS + ROWS), np.int64)
+        bands = np.zeros((len(texts), BANDS + CHECKS), np.int64)
         full = np.flatnonzero(shingles.counts)
         if not len(full):
             return keys, bands
@@ -105,8 +113,8 @@ class Sampler:
         log_weights = np.log(self.weights(hashes, counts))
         starts = np.searchsorted(owners, full)
         sizes = np.diff(np.append(starts, len(owners)))
-        drawn = np.zeros((len(full), BANDS), np.uint64)
-        nibbles = np.zeros((len(full), ROWS), np.uint64)
+        draws = np.zeros((len(full), DRAWS), np.uint64)
+        nibbles = np.zeros((len(full), CHECKS), np.uint64)
         for k, seed in enumerate(_SEEDS):
             bits = mix(hashes * seed)
             rate = self.rate[bits & np.uint64(0xFFFF)]
@@ -115,10 +123,10 @@ class Sampler:
             cost = self.log_level[(bits >> np.uint64(16)) & np.uint64(0xFFFF)] - rate * (level - shift + 1)
             hits = np.flatnonzero(cost == np.repeat(np.minimum.reduceat(cost, starts), sizes))
             hit = hits[np.searchsorted(hits, starts)]
-            draw = hashes[hit] + level[hit].astype(np.int64).astype(np.uint64) * _SEEDS[0]
-            drawn[:, k // ROWS] = mix(drawn[:, k // ROWS] * seed + draw)
-            nibbles[:, k % ROWS] |= (mix(draw) >> np.uint64(60)) << np.uint64(4 * (k // ROWS))
-        bands[full, :BANDS] = mix(drawn + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            draws[:, k] = mix(hashes[hit] + level[hit].astype(np.int64).astype(np.uint64) * _SEEDS[0])
+            nibbles[:, k % CHECKS] |= (draws[:, k] >> np.uint64(60)) << np.uint64(4 * (k // CHECKS))
+        for band, chosen in enumerate(BAND_DRAWS):
+            bands[full, band] = mix((draws[:, chosen] * _SEEDS[chosen]).sum(1) + np.uint64(band)).view(np.int64)
         bands[full, BANDS:] = nibbles.view(np.int64)
         return keys, bands
 
@@ -143,13 +151,13 @@ class Sampler:
 def sketch_column(sampler: Broadcast, text: str = "text") -> Column:
     @F.arrow_udf("struct<key: binary, bands: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        keys, bands = [], [np.zeros((0, BANDS + ROWS), np.int64)]
+        keys, bands = [], [np.zeros((0, BANDS + CHECKS), np.int64)]
         for a, b in text_slices(texts):
             k, v = sampler.value.sketch(texts[a:b])
             keys += k
             bands.append(v)
         values = np.concatenate(bands)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * (BANDS + ROWS), pa.int32()), pa.array(values.ravel()))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * (BANDS + CHECKS), pa.int32()), pa.array(values.ravel()))
         return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), lists], ["key", "bands"])
 
     return sketch(F.col(text))
@@ -165,15 +173,14 @@ def similarity_column(sampler: Broadcast, left: str, right: str) -> Column:
 
 
 def agreeing(a: Column, b: Column, similarity: float) -> Column:
-    """Whether two texts agree on as many draws as similar ones do: all but five standard deviations of the expected number."""
+    """Whether two texts agree on as many draws as similar ones do: all but four standard deviations of the expected number."""
     apart = F.lit(0)
-    for i in range(ROWS):
+    for i in range(CHECKS):
         bits = a[i].bitwiseXOR(b[i])
         bits = bits.bitwiseOR(F.shiftright(bits, 1))
         bits = bits.bitwiseOR(F.shiftright(bits, 2))  # the lowest bit of each four now tells whether any of them differs
-        apart += F.bit_count(bits.bitwiseAND(F.lit(int("1" * BANDS, 16))))
-    draws = BANDS * ROWS
-    return draws - apart >= draws * similarity - 5 * (draws * similarity * (1 - similarity)) ** 0.5
+        apart += F.bit_count(bits.bitwiseAND(F.lit(int("1" * (DRAWS // CHECKS), 16))))
+    return DRAWS - apart >= DRAWS * similarity - 4 * (DRAWS * similarity * (1 - similarity)) ** 0.5
 
 
 def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -211,9 +218,12 @@ def open_bands(members: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(members: DataFrame, bands: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each text with a few texts of its band, the same across bands where it can be."""
+    """Pairs (a, b) of each text with a few texts of its band: those that meet the most texts.
+
+    Copies of one text with different changes are more similar to it than to each other, and it meets all of them.
+    """
     ranked = members.withColumn("h", F.xxhash64("at.key", F.lit(turn)))
-    pivots = ranked.groupBy("band", F.pmod("h", F.lit(PIVOTS if turn else 1))).agg(F.min(F.struct("h", "at")).alias("pivot"))
+    pivots = ranked.groupBy("band", F.pmod("h", F.lit(PIVOTS if turn else 1))).agg(F.max(F.struct("meets", "h", "at")).alias("pivot"))
     pivots = pivots.join(bands, "band", "left_semi").select("band", F.col("pivot.at").alias("b"))
     return members.select("band", F.col("at").alias("a")).join(pivots, "band")
 
@@ -243,26 +253,38 @@ def row_classes(spark: SparkSession, docs: DataFrame, similarity: float, work: s
     sketches = written(spark, docs.select("row", "doc_id", sketch_column(sampler).alias("s")).select("row", "doc_id", "s.*"), f"{work}/sketches")
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     texts = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min(own).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    each_band = F.explode(F.slice("bands", 1, BANDS)).alias("band")
-    buckets = written(spark, texts.select("key", "first.row", F.slice("bands", BANDS + 1, ROWS).alias("draws"), each_band), f"{work}/buckets")
-    classes, sources, before = None, None, math.inf
+    texts = written(spark, texts, f"{work}/different")
+    met = texts.select(F.explode(F.slice("bands", 1, BANDS)).alias("band")).groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
+    met = written(spark, met, f"{work}/met")
+    crowded = hash_filter(spark, met, "band")
+
+    @F.arrow_udf("array<bigint>")
+    def shared(bands: pa.Array) -> pa.Array:
+        values = bands.flatten().to_numpy().reshape(-1, BANDS + CHECKS)[:, :BANDS]
+        held = in_filter(crowded, values)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(held.sum(1))]), pa.int32()), pa.array(values[held]))
+
+    # only texts that share a band go on, with the bands they share and how many texts they meet there
+    held = texts.select("key", "first.row", F.slice("bands", BANDS + 1, CHECKS).alias("draws"), shared("bands").alias("bands"))
+    open_ = held.select("key", F.explode("bands").alias("band")).join(met, "band").groupBy("key").agg(F.sum("texts").alias("meets"))
+    suspects = written(spark, held.join(open_, "key"), f"{work}/suspects")
+    sources = written(spark, docs.select("row", "text").join(suspects.select("row"), "row", "left_semi"), f"{work}/texts")
+    classes, before = None, math.inf
     for turn in count():
-        members = buckets.withColumn("root", F.col("key")) if classes is None else buckets.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        members = members.select("band", "root", F.struct("key", "row", "root", "draws").alias("at"))
+        rooted = suspects.withColumn("root", F.col("key")) if classes is None else suspects.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
+        looked_at = F.col("bands") if turn else F.slice("bands", 1, FIRST_BANDS)
+        members = rooted.select(F.explode(looked_at).alias("band"), "root", "meets", F.struct("key", "row", "root", "draws").alias("at"))
         bands = written(spark, open_bands(members), f"{work}/bands-{turn}")
         size = bands.agg(F.sum("n").alias("texts"), F.sum(F.col("n") * F.col("rest")).alias("pairs")).first()
-        if not size.texts:
+        if turn and not size.texts:
             break
         # a few texts a band are enough only as long as they join large classes; what they leave is compared in full
-        complete = size.pairs <= PIVOTS * size.texts or size.pairs > before / 2
-        before = size.pairs
+        complete = turn > 0 and (size.pairs <= PIVOTS * size.texts or size.pairs > before / 2)
+        before = size.pairs if turn else math.inf
         pairs = all_pairs(members, bands) if complete else pivot_pairs(members, bands, turn)
         pairs = pairs.where((F.col("a.root") != F.col("b.root")) & agreeing(F.col("a.draws"), F.col("b.draws"), similarity))
         pairs = pairs.select(F.col("a.key").alias("a"), F.col("a.row").alias("a_row"), F.col("b.key").alias("b"), F.col("b.row").alias("b_row"))
         pairs = written(spark, pairs.distinct(), f"{work}/pairs-{turn}")
-        if sources is None:
-            wanted = members.join(bands, "band", "left_semi").select("at.row").distinct()
-            sources = written(spark, docs.select("row", "text").join(wanted, "row", "left_semi"), f"{work}/texts")
         sides = [sources.select(F.col("row").alias(f"{s}_row"), F.col("text").alias(f"{s}_text")) for s in "ab"]
         compared = pairs.join(sides[0], "a_row").join(sides[1], "b_row").select("a", "b", similarity_column(sampler, "a_text", "b_text").alias("similarity"))
         found = written(spark, compared.where(F.col("similarity") >= similarity).select("a", "b"), f"{work}/links-{turn}")

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.linededup import hash_filter, in_filter
+from lakeops.llm.hashfilter import hash_filter, in_filter
 from lakeops.llm.neardup import weigh, written
 from lakeops.llm.wordhash import hash_spans, hash_words, rolling_sums, text_bytes, text_slices
 from lakeops.session import new_work_dir
