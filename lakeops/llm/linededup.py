@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 #: A line is compared if so many of its first shingles are shared, or this part of all it has.
 LEAST_SHARED, SHARED_PART = 3, 0.1
 #: Shingles are gathered in so many parts at least, one for each so many bytes of text; a task holds so many of them.
-LEAST_PARTS, PART_BYTES, HELD_SHINGLES = 1 << 11, 1 << 27, 1 << 22
+LEAST_PARTS, PART_BYTES, HELD_SHINGLES = 1 << 11, 1 << 27, 1 << 20
 #: A moved shingle is 8 bytes: 40 bits of its hash, less what its part tells, then 35 bits of its line's key.
 HASH_BITS, LINE_BITS = 40, np.uint64(35)
 LINE = "doc_id long, digest long, place int, key long, shingles array<long>"
