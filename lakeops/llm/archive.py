@@ -22,9 +22,10 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.llm.neardup import written
 from lakeops.session import new_work_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
@@ -162,7 +163,10 @@ def locate_records(packages: DataFrame) -> DataFrame:
 
 
 def read_records(located: DataFrame) -> DataFrame:
-    """Read located records by their byte ranges; neighbouring records go to one task."""
+    """Read located records by their byte ranges; neighbouring records go to one task.
+
+    The number of tasks follows from the bytes to read, not from the few bytes that say where they are.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, file = None, None
@@ -181,36 +185,50 @@ def read_records(located: DataFrame) -> DataFrame:
         if file:
             file.close()
 
-    ranges = located.repartition("path", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("path", "offset")
+    length = located.agg(F.sum("length")).first()[0] or 0
+    ranges = located.repartition(length // RANGE_BYTES + 1, "path", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("path", "offset")
     return ranges.select("path", "offset", "length").mapInArrow(read, RESULT)
 
 
-def find_originals(spark: SparkSession, pages: DataFrame, work: str, least_payload: int = LEAST_PAYLOAD) -> DataFrame:
-    """(page_id, original) for pages whose payload of at least ``least_payload`` bytes another page of a smaller id has."""
+def find_originals(rows: DataFrame, least_payload: int = LEAST_PAYLOAD) -> DataFrame:
+    """(row, original) for rows whose payload of at least ``least_payload`` bytes another row has too.
+
+    ``original`` is the row that stands for them all: the one with the smallest page_id, rows without an id coming last.
+    """
     payload = F.coalesce("html", F.lit(""))
-    sums = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("n")).where(F.col("n") >= least_payload)
-    shared = sums.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    sums.join(shared, "digest").where("NOT page_id <=> original").select("page_id", "original").distinct().write.parquet(f"{work}/originals")
-    return spark.read.schema("page_id long, original long").parquet(f"{work}/originals")
+    sums = rows.select("row", "page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("n")).where(F.col("n") >= least_payload)
+    own = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
+    shared = sums.groupBy("digest").agg(F.min(own).alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    return sums.join(shared, "digest").where("row <> original.row").select("row", "original")
+
+
+def record_name(page_id: str, row: str) -> Column:
+    """The id of a page's record: its page_id (empty if null), then the number of its row, which tells apart rows of one id."""
+    return F.concat(F.lit("urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("")), F.lit(":"), F.col(row).cast("string"))
+
+
+def page_number(record_id: str) -> Column:
+    """The page_id in the id of a record."""
+    return F.nullif(F.split_part(record_id, F.lit(":"), F.lit(3)), F.lit("")).cast("bigint")
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, least_payload: int = LEAST_PAYLOAD) -> DataFrame:
     """Write every page to packages in the shared work folder and return the table of packages.
 
-    A null page counts as empty. Rows that repeat a page_id are records of their own.
+    A null page counts as empty. Each row is a record of its own, also where rows share a page_id or have none.
     """
     work = new_work_dir(spark, "archive")
-    originals = find_originals(spark, pages, work, least_payload)
-    name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    records = pages.select("page_id", "url", F.col("html").alias("payload")).join(originals, "page_id", "left").select(F.coalesce(name("page_id"), F.lit("urn:page:")).alias("record_id"), "url", "payload", name("original").alias("refers_to"))
+    rows = written(spark, pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html"), f"{work}/rows")
+    originals = written(spark, find_originals(rows, least_payload), f"{work}/originals")
+    refers_to = F.when(F.col("original").isNotNull(), record_name("original.page_id", "original.row"))
+    records = rows.join(originals, "row", "left").select(record_name("page_id", "row").alias("record_id"), "url", F.col("html").alias("payload"), refers_to.alias("refers_to"))
     store, base = pafs.FileSystem.from_uri(f"{work}/packages")
     store.create_dir(base)
-    write_packages(records, f"{work}/packages").write.parquet(f"{work}/manifest")
-    return spark.read.schema("path string, records long").parquet(f"{work}/manifest")
+    return written(spark, write_packages(records, f"{work}/packages"), f"{work}/manifest")
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive the crawled pages and read every record back: one row for each page."""
-    records = read_records(locate_records(archive_pages(spark, spark.read.parquet(f"{root}/pages.parquet"))))
-    number = lambda column: F.nullif(F.substring_index(column, ":", -1), F.lit("")).cast("bigint")
-    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+    packages = archive_pages(spark, spark.read.parquet(f"{root}/pages.parquet"))
+    located = written(spark, locate_records(packages), f"{new_work_dir(spark, 'archive')}/located")
+    return read_records(located).select(page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_number("refers_to").alias("refers_to"))

@@ -2,9 +2,10 @@
 
 Simple counts reject texts that are too short or repeat themselves. The rest are judged by how far their mix of
 character classes and of common words is from that of their language, as a Jensen-Shannon distance. A language's
-reference is the pooled mix of its own texts that pass the counts. Common words are a small part of any text, so their
-distance is judged against that of a text without any, which is as far as ordinary texts can get. Short texts have no reliable mix and aren't judged
-by it.
+reference is the pooled mix of its own texts that pass the counts; a language with little text is compared with the
+texts of all languages instead, since a text must not be its own reference. Common words are a small part of any text,
+so their distance is judged against that of a text without any, which is as far as ordinary texts can get. Short texts
+have no reliable mix and aren't judged by it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 #: beyond this share of the distance that a text without common words has.
 MIX_WORDS, MOST_CHARACTER_DISTANCE, MOST_WORD_SHARE = 50, 0.28, 0.85
 
+#: A language has a reference of its own from so many words of text on.
+REFERENCE_WORDS = 5000
+
 #: The most frequent words of each language in ordinary prose.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "with"],
@@ -92,11 +96,26 @@ def distance(left: str, right: str) -> Column:
 
 
 def references(counted: DataFrame) -> DataFrame:
-    """The pooled mixes of each language: lang, characters and common words as counts over all its texts that pass."""
+    """The reference of each language: lang, and the pooled characters and common words of its texts that pass, as counts.
+
+    Languages of fewer than REFERENCE_WORDS words take the pooled counts of all languages. Common words are pooled by
+    their rank in the lists, and only over languages that have one; a language without a list isn't judged by them.
+    """
     longest = max(map(len, COMMON_WORDS.values())) + 1
-    pooled = lambda column, n: F.filter(F.array(*(F.sum(F.get(column, F.lit(i))) for i in range(n))), lambda total: total.isNotNull())
-    passed = counted.where(~F.col("base_failed")).groupBy("lang")
-    return passed.agg(pooled("characters", 6).alias("all_characters"), pooled("common", longest).alias("all_common"))
+    entries = lambda column, n: [F.get(column, F.lit(i)) for i in range(n)]
+    sums = lambda *columns: F.array(*map(F.sum, columns))
+    own = counted.where(~F.col("base_failed")).groupBy("lang").agg(
+        sums(*entries("characters", 6)).alias("characters"), sums(*entries("common", longest)).alias("common"), F.sum("n_words").alias("words")
+    )
+    listed = F.col("common")[1].isNotNull()
+    every = own.agg(sums(*entries("characters", 6)).alias("characters"), sums(*(F.when(listed, n) for n in entries("common", longest))).alias("common")).first()
+    counts = lambda numbers: F.array(*(F.lit(n).cast("long") for n in numbers))
+    enough = F.col("words") >= REFERENCE_WORDS
+    common = F.when(enough | ~listed, F.col("common")).otherwise(counts(every.common))
+    return own.select(
+        "lang", F.when(enough, F.col("characters")).otherwise(counts(every.characters)).alias("all_characters"),
+        F.filter(common, lambda n: n.isNotNull()).alias("all_common"),
+    )
 
 
 def judge_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -78,24 +78,26 @@ def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, confidence:
     return rules.join(needless, "tokens", "left_anti")
 
 
-def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """(page_id, confidence): pages whose URL holds all tokens of a rule, with the surest such rule."""
-    whole = pages_with_all(pages.select("page_id", url_tokens("url").alias("tokens")), rules.select("token", F.col("tokens").alias("wanted"), "confidence"))
-    return whole.groupBy("page_id").agg(F.max("confidence").alias("confidence"))
+def matched_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """(url, confidence): different URLs that hold all tokens of a rule, with the surest such rule."""
+    urls = pages.select("url").distinct().select("url", url_tokens("url").alias("tokens"))
+    whole = pages_with_all(urls, rules.select("token", F.col("tokens").alias("wanted"), "confidence"))
+    return whole.groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """Judge each page row by its URL: page_id, host, path, rule, verdict, confidence.
 
     The longest explicit rule that fits decides. Without one, a page is blocked if a mined rule fits, else allowed.
+    Rows are judged one by one, also those that share a page_id or have none. A null URL has no host and is allowed.
     """
     host, path = F.col("host"), F.col("path")
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
     for known in sorted(rules, key=lambda r: len(r.host + r.path)):  # later ones, being longer, go first
         fits = ((host == known.host) | host.endswith("." + known.host)) & path.startswith(known.path)
         rule, verdict = F.when(fits, known.host + known.path).otherwise(rule), F.when(fits, known.verdict).otherwise(verdict)
-    parts = pages.select("page_id", url_part("url", 1).alias("host"), url_part("url", 2).alias("path"))
-    judged = parts.join(matched_pages(pages, mined), "page_id", "left")
+    parts = pages.select("page_id", "url", url_part("url", 1).alias("host"), url_part("url", 2).alias("path"))
+    judged = parts.join(matched_urls(pages, mined), "url", "left")
     return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "confidence")
 
 

@@ -1,8 +1,11 @@
 """Corpus operators against brute force, exact round trips and held-out rows, on small made-up texts with odd rows."""
 
+import io
 import os
 import random
 import re
+import struct
+import zipfile
 
 import pyarrow as pa
 import pytest
@@ -20,9 +23,15 @@ OPERATORS = {
     "rules": lambda spark, docs, labels: rules.judge_texts(spark, docs),
     "personal data": lambda spark, docs, labels: privacy.find_personal_data(spark, docs),
     "lines": lambda spark, docs, labels: linededup.without_repeated_lines(spark, docs),
+    "archive": lambda spark, docs, labels: archive.read_records(archive.locate_records(archive.archive_pages(spark, as_pages(docs)))),
+    "URL rules": lambda spark, docs, labels: urlrules.judge_urls(as_pages(docs), urlrules.mine_rules(as_pages(docs).select("url", F.lit(True).alias("bad")))),
 }
 
 
+def as_pages(docs):
+    return docs.select(F.col("doc_id").alias("page_id"), F.concat(F.lit("http://"), "text").alias("url"), F.col("text").alias("html"), "score", F.col("key").alias("row"))
+
+
 def words(rng, n):
     return [rng.choice(["the", "of", "and", *(f"w{i}" for i in range(400))]) for _ in range(n)]
 
@@ -159,16 +168,59 @@ def test_long_texts_without_common_words_are_rejected(spark, texts):
     assert {r.doc_id for r in rules.judge_texts(spark, texts(docs)).where("kept").collect()} == set(range(40))
 
 
+def test_a_lone_text_of_a_language_is_not_its_own_reference(spark):
+    rng = random.Random(13)
+    prose = lambda: " ".join(rng.choice(rules.COMMON_WORDS["en"]) if rng.random() < 0.16 else f"w{rng.randrange(9999)}" for _ in range(400))
+    docs = [(i, prose(), "en") for i in range(40)]
+    docs += [(100, " ".join(rng.choice("#$|*") * 9 + str(i) for i in range(300)), "xx"), (101, " ".join(f"q{rng.randrange(9999)}" for _ in range(400)), "yy")]
+    kept = rules.judge_texts(spark, spark.createDataFrame(docs, "doc_id long, text string, lang string")).where("kept").collect()
+    assert {r.doc_id for r in kept} == {*range(40), 101}
+
+
 def test_archive_round_trip(spark):
     pages = spark.createDataFrame([(3, "http://a/\r\nx", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b", None), (5, "http://c", ""), (4, "u", "x" * 100_000)], "page_id long, url string, html string")
-    found = {r.record_id: r for r in archive.read_records(archive.locate_records(archive.archive_pages(spark, pages))).collect()}
-    assert {k: (r.record_type, r.refers_to, r.payload_bytes) for k, r in found.items()} == {
+    found = {r.record_id.rsplit(":", 1)[0]: r for r in archive.read_records(archive.locate_records(archive.archive_pages(spark, pages))).collect()}
+    assert {k: (r.record_type, r.refers_to and r.refers_to.rsplit(":", 1)[0], r.payload_bytes) for k, r in found.items()} == {
         "urn:page:1": ("response", None, 9), "urn:page:3": ("revisit", "urn:page:1", 9), "urn:page:2": ("response", None, 0),
         "urn:page:5": ("revisit", "urn:page:2", 0), "urn:page:4": ("response", None, 100_000),
     }
     assert found["urn:page:3"].payload_digest == archive.payload_digest("<p>é</p>".encode())
 
 
+def test_archive_keeps_the_payloads_of_rows_that_share_an_id(spark):
+    pages = [(1, "a"), (5, "a"), (5, "b"), (5, "b"), (None, "a"), (None, "c"), (None, "c")]
+    table = spark.createDataFrame([(i, "http://u", text) for i, text in pages], "page_id long, url string, html string")
+    found = archive.read_records(archive.locate_records(archive.archive_pages(spark, table))).select(
+        archive.page_number("record_id").alias("id"), "payload_digest", "record_type", archive.page_number("refers_to").alias("refers_to")
+    )
+    digest = {text: archive.payload_digest(text.encode()) for text in "abc"}
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, digest["a"], "response", None), (5, digest["a"], "revisit", 1), (None, digest["a"], "revisit", 1),
+        (5, digest["b"], "response", None), (5, digest["b"], "revisit", 5), (None, digest["c"], "response", None), (None, digest["c"], "revisit", None),
+    ], key=str)
+
+
+def test_packages_of_other_programs_and_with_64_bit_directories():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_STORED) as package:
+        package.writestr("a.txt", b"first")
+        package.writestr("b.txt", b"second")
+        package.comment = b"a comment"
+    members = archive.read_directory(packed, packed.getbuffer().nbytes)
+    assert [packed.getvalue()[at : at + n] for at, n in (archive.stored_range(packed, members[name]) for name in ("a.txt", "b.txt"))] == [b"first", b"second"]
+    # the same member once more, listed in a directory whose sizes and places are all 64 bits wide
+    local, name = struct.pack("<4s5HIIIHH", b"PK\x03\x04", 45, 0, 0, 0, 0, 0, 5, 5, 5, 0) + b"c.txt" + b"third", b"c.txt"
+    wide = struct.pack("<HHQQQ", 1, 24, 5, 5, 0)
+    entry = struct.pack("<4s6HIIIHHHHHII", b"PK\x01\x02", 45, 45, 0, 0, 0, 0, 0, 0xFFFFFFFF, 0xFFFFFFFF, 5, len(wide), 0, 0, 0, 0, 0xFFFFFFFF) + name + wide
+    end64 = struct.pack("<4sQHHIIQQQQ", b"PK\x06\x06", 44, 45, 45, 0, 0, 1, 1, len(entry), len(local))
+    locator = struct.pack("<4sIQI", b"PK\x06\x07", 0, len(local) + len(entry), 1)
+    end = struct.pack("<4s4HIIH", b"PK\x05\x06", 0, 0, 0xFFFF, 0xFFFF, 0xFFFFFFFF, 0xFFFFFFFF, 0)
+    data = local + entry + end64 + locator + end
+    members = archive.read_directory(io.BytesIO(data), len(data))
+    at, n = archive.stored_range(io.BytesIO(data), members["c.txt"])
+    assert data[at : at + n] == b"third"
+
+
 def test_terms_that_disclose_an_address(spark, texts):
     rng = random.Random(8)  # names and addresses are made up for the test
     docs = [(i, "\n".join(" ".join(words(rng, 12)) for _ in range(5))) for i in range(100)]
@@ -221,6 +273,15 @@ def test_url_rules(spark):
     }
 
 
+def test_pages_that_share_an_id_are_judged_by_their_own_urls(spark):
+    labelled = spark.createDataFrame([(f"http://{'bad' if i % 2 else 'good'}.site/{i}", i % 2 == 1) for i in range(120)], "url string, bad boolean")
+    pages = [(1, "http://bad.site/a"), (1, "http://good.site/a"), (None, "http://bad.site/b"), (None, "http://good.site/b"), (2, "http://bad.site/a")]
+    judged = urlrules.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), urlrules.mine_rules(labelled))
+    assert sorted(((r.page_id, r.host, r.verdict) for r in judged.collect()), key=str) == sorted(
+        [(i, url.split("/")[2], "block" if "bad" in url else "allow") for i, url in pages], key=str
+    )
+
+
 def test_url_rules_need_no_more_pages_where_there_are_more(spark):
     good = spark.range(20_000).selectExpr("concat('http://h', id % 50, '.site/', id) AS url", "false AS bad")
     bad = spark.range(35).selectExpr("concat('http://', if(id < 30, 'bad', 'h1'), '.site/', id) AS url", "true AS bad")
