@@ -14,19 +14,45 @@ from pyspark.sql import functions as F
 
 _WS_THEN_BRACE = r"^[ \t\n\r]*\{"
 
+# All that stands between two numbers of one kind: strings, other text without digits, and numbers of other kinds.
+_STRING_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|[^"0-9]++'
+_BEFORE_FRACTION = rf"(?s)\G(?<before>(?:{_STRING_OR_OTHER}|[0-9]++(?:\.[0-9]++)?+[eE][+-]?+[0-9]++|[0-9]++(?!\.))*+)"
+_BEFORE_INTEGER = rf"(?s)\G(?<before>(?:{_STRING_OR_OTHER}|[0-9]++[.eE][0-9.eE+-]*+)*+)"
 
-def strict_object(src: Column) -> Column:
+
+def parse_wrapped(src: Column) -> Column:
+    """``src`` parsed as the element of an array and as the member of an object, from which ``sole_object`` takes it."""
+    return F.struct(
+        F.try_parse_json(F.concat(F.lit("["), src, F.lit("]"))).alias("array"),
+        F.try_parse_json(F.concat(F.lit('{"k":'), src, F.lit("}"))).alias("member"),
+    )
+
+
+def sole_object(src: Column, wrapped: Column) -> Column:
     """The parsed variant if ``src`` is exactly one JSON object (RFC 8259), else NULL."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), src, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), src, F.lit("}")))
-    first = F.try_variant_get(as_array, "$[0]", "variant")
+    array = wrapped["array"]
     ok = (
         src.rlike(_WS_THEN_BRACE)
-        & as_array.isNotNull()
-        & as_member.isNotNull()
-        & F.try_variant_get(as_array, "$[1]", "variant").isNull()
+        & array.isNotNull()
+        & wrapped["member"].isNotNull()
+        & F.try_variant_get(array, "$[1]", "variant").isNull()
     )
-    return F.when(ok, first)
+    return F.when(ok, F.try_variant_get(array, "$[0]", "variant"))
+
+
+def strict_object(src: Column) -> Column:
+    """``sole_object`` in one expression."""
+    return sole_object(src, parse_wrapped(src))
+
+
+def with_plain_numbers(src: Column) -> Column:
+    """Valid JSON text with each integer replaced by 1 and each number with a fraction only by 0.5.
+
+    A parsed number no longer tells how it was written: 1.0 becomes an integer, and an integer of 40 digits a
+    double. The replaced ones keep their kind, so ``json_type_name`` is right for every value of this text.
+    """
+    fractions = F.regexp_replace(src, F.lit(_BEFORE_FRACTION + r"[0-9]++\.[0-9]++"), F.lit("${before}0.5"))
+    return F.regexp_replace(fractions, F.lit(_BEFORE_INTEGER + r"[0-9]++"), F.lit("${before}1"))
 
 
 def as_object(v: Column) -> Column:
@@ -43,7 +69,8 @@ def json_type_name(v: Column) -> Column:
     """OBJECT, ARRAY, VARCHAR, INTEGER, DECIMAL, DOUBLE, BOOLEAN or NULL_VALUE.
 
     Integers are numbers without fraction or exponent (BIGINT or a scale-0
-    decimal), DECIMAL has a fraction only, DOUBLE has an exponent.
+    decimal), DECIMAL has a fraction only, DOUBLE has an exponent. To name
+    numbers as they were written, parse the text ``with_plain_numbers``.
     """
     s = F.schema_of_variant(v)
     return (

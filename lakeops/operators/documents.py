@@ -13,21 +13,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeops.functions.json import as_array, as_object, is_json_number, is_json_text, json_type_name, strict_object
+from lakeops.functions.json import as_array, as_object, is_json_number, is_json_text, json_type_name
+from lakeops.functions.json import parse_wrapped, sole_object, with_plain_numbers
 
 
 def validate(raw: DataFrame, src: str = "src") -> DataFrame:
-    """Adds ``doc`` (parsed variant or NULL) and ``status`` ('valid', 'invalid' or 'null')."""
-    return raw.withColumn("doc", strict_object(F.col(src))).withColumn(
+    """Adds ``doc`` (parsed variant or NULL) and ``status`` ('valid', 'invalid' or 'null').
+
+    The text is parsed in a generator of one row, which the optimizer doesn't merge into later steps: however many
+    fields they read, each text is parsed once for each of the two checks.
+    """
+    parsed = raw.select("*", F.explode(F.array(parse_wrapped(F.col(src)))).alias("_wrapped"))
+    return parsed.withColumn("doc", sole_object(F.col(src), F.col("_wrapped"))).drop("_wrapped").withColumn(
         "status",
         F.when(F.col(src).isNull(), F.lit("null")).when(F.col("doc").isNotNull(), F.lit("valid")).otherwise(F.lit("invalid")),
     )
 
 
 def valid_documents(raw: DataFrame, kind: str | None = None) -> DataFrame:
-    """(doc_id, doc) for valid documents, optionally of one kind."""
+    """(doc_id, doc, types) for valid documents, optionally of one kind.
+
+    ``types`` is the document with plain numbers, for reading the types of numbers as written.
+    """
     rows = raw if kind is None else raw.where(F.col("doc_kind") == kind)
-    return validate(rows).where(F.col("status") == "valid").select("doc_id", "doc")
+    return validate(rows).where(F.col("status") == "valid").select("doc_id", "doc", typed("src").alias("types"))
+
+
+def typed(src: str):
+    return F.try_parse_json(with_plain_numbers(F.col(src)))
 
 
 def text_at(v, path: str):
@@ -49,7 +62,7 @@ def flatten_object(docs: DataFrame, col: str = "doc", key: str = "key", value: s
 
 def top_level_profile(docs: DataFrame) -> DataFrame:
     """Counts of (key, run-time type) over the top-level members of all documents."""
-    members = flatten_object(docs)
+    members = flatten_object(docs.select("types"), "types")
     return members.groupBy(F.col("key").alias("path"), json_type_name(F.col("value")).alias("type")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -65,7 +78,7 @@ def nested_profile(docs: DataFrame) -> DataFrame:
     length is the depth of the deepest document, not the number of documents.
     """
     spark = docs.sparkSession
-    frontier = flatten_object(docs).select(F.col("key").alias("path"), "value")
+    frontier = flatten_object(docs.select("types"), "types").select(F.col("key").alias("path"), "value")
     counted = []
     level = 0
     while True:

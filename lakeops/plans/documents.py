@@ -20,6 +20,7 @@ from lakeops.operators.documents import (
     nested_profile,
     text_at,
     top_level_profile,
+    typed,
     valid_documents,
     validate,
     values_at_paths,
@@ -35,14 +36,14 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _docs(spark: SparkSession, root: str, kind: str, parsed: str | None) -> DataFrame:
-    """(doc_id, doc) of valid documents of one kind.
+    """(doc_id, doc, types) of valid documents of one kind.
 
     With ``parsed`` (the document table written by ``json_documents_ingest``)
     the already-parsed variants are read, so raw text is parsed once per load
     rather than once per report; otherwise the raw table is validated here.
     """
     if parsed is not None:
-        return spark.read.parquet(parsed).where(F.col("doc_kind") == kind).select("doc_id", "doc")
+        return spark.read.parquet(parsed).where(F.col("doc_kind") == kind).select("doc_id", "doc", "types")
     return valid_documents(_raw(spark, root), kind)
 
 
@@ -55,12 +56,13 @@ def as_text(v) -> F.Column:
     )
 
 
-def whole_number(v) -> F.Column:
-    """A JSON integer, or text spelling one (optional sign, digits only), as bigint; NULL otherwise."""
-    text = F.try_variant_get(v, "$", "string")
+def whole_number(path: str) -> F.Column:
+    """A JSON integer, or text spelling one (optional sign, digits only), as bigint; NULL for all else, 5.0 included."""
+    value, written = (F.try_variant_get(F.col(c), path, "variant") for c in ("doc", "types"))
+    text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(is_json_text(v) & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-        .when(json_type_name(v) == "INTEGER", F.try_variant_get(v, "$", "bigint"))
+        F.when(is_json_text(value) & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+        .when(json_type_name(written) == "INTEGER", F.try_variant_get(value, "$", "bigint"))
     )
 
 
@@ -78,7 +80,7 @@ def ingest(raw: DataFrame, out_root: str) -> DataFrame:
     """
     checked = validate(raw)
     docs_path, quarantine_path = f"{out_root}/documents", f"{out_root}/quarantine"
-    checked.where(F.col("status") == "valid").select("doc_id", "doc_kind", "source_file", "loaded_at", "doc").write.parquet(
+    checked.where(F.col("status") == "valid").select("doc_id", "doc_kind", "source_file", "loaded_at", "doc", typed("src").alias("types")).write.parquet(
         docs_path
     )
     checked.where(F.col("status") != "valid").select(*raw.columns).write.parquet(quarantine_path)
@@ -101,7 +103,7 @@ def sale_fields(docs: DataFrame) -> DataFrame:
         text_at(F.col("doc"), "$.salesperson.id").alias("salesperson_id"),
         text_at(F.col("doc"), "$.salesperson.name").alias("salesperson_name"),
         text_at(F.col("doc"), "$.vehicle[0].make").alias("first_make"),
-        whole_number(F.try_variant_get(F.col("doc"), "$.vehicle[0].price", "variant")).alias("first_price"),
+        whole_number("$.vehicle[0].price").alias("first_price"),
         F.array_size(F.try_variant_get(F.col("doc"), "$.vehicle", "array<variant>")).alias("vehicle_count"),
     )
 

@@ -157,6 +157,31 @@ def _date(text):
     return None
 
 
+def test_numbers_keep_the_type_they_were_written_with(spark):
+    from lakeops.operators.documents import nested_profile, top_level_profile, valid_documents
+
+    numbers = {"1": "INTEGER", "-7": "INTEGER", "0": "INTEGER", "9" * 40: "INTEGER", "1.0": "DECIMAL", "-4.00": "DECIMAL",
+               "20275.0": "DECIMAL", "0." + "3" * 45: "DECIMAL", "1e2": "DOUBLE", "-1.50E-7": "DOUBLE", '"1.0"': "VARCHAR", '"a\\\\"': "VARCHAR"}
+    members = ", ".join(f'"k{i}, 1.0 \\" 5": {text}' for i, text in enumerate(numbers))
+    long = ", ".join(['"x 1 \\n"', "2.0", "3"] * 20_000)
+    rows = [(1, "car_sale", f'{{{members}, "list": [{long}]}}')]
+    docs = valid_documents(spark.createDataFrame(rows, "doc_id long, doc_kind string, src string"))
+    top = {r.path: r.type for r in top_level_profile(docs).collect()}
+    assert top == {f'k{i}, 1.0 " 5': kind for i, kind in enumerate(numbers.values())} | {"list": "ARRAY"}
+    nested = {r.type: r.n for r in nested_profile(docs).where("path = 'list[]'").collect()}
+    assert nested == {"VARCHAR": 20_000, "DECIMAL": 20_000, "INTEGER": 20_000}
+
+
+def test_only_whole_prices_count(spark):
+    prices = {"20275": 20275, "20275.0": None, "1e2": None, '"20275"': 20275, '"5.0"': None, "9" * 40: None, "null": None, "[5]": None}
+    rows = [(i, "car_sale", f'{{"vehicle": [{{"price": {text}}}]}}') for i, text in enumerate(prices)]
+    docs = d.valid_documents(spark.createDataFrame(rows, "doc_id long, doc_kind string, src string"))
+    fields = d.sale_fields(docs)
+    assert [r.first_price for r in fields.orderBy("doc_id").collect()] == list(prices.values())
+    plan = fields._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 3
+
+
 def test_car_sale_fields(spark, root):
     expected = set()
     for doc_id, doc in valid_docs(spark, root, "car_sale"):
