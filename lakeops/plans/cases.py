@@ -194,6 +194,14 @@ def overlay(weather: DataFrame, cases: DataFrame, prefix: str, county: str, stat
     return series.join(temps, "date").select("date", "avg_temp", "county", "cases", "cases_since_prev_day")
 
 
+def most_reported_county(cases: DataFrame, state: str, since) -> str | None:
+    """The county of a state with the most confirmed rows since a date, in lower case; ties go to the first name."""
+    rows = cases.where((F.col("province_state") == state) & (F.col("case_type") == "Confirmed") & (F.col("date") >= F.lit(since)))
+    counties = rows.where(F.col("county").isNotNull()).groupBy(F.lower("county").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    first = counties.orderBy(F.desc("n"), "name").first()
+    return first and first.name
+
+
 # --- jobs ------------------------------------------------------------------
 
 
@@ -248,11 +256,13 @@ def population_at_risk(
 
 
 def weather_overlay(
-    spark: SparkSession, root: str, prefix: str = "100", county: str = "Marwilnos",
+    spark: SparkSession, root: str, prefix: str = "100", county: str | None = None,
     state: str = PROVINCE, since=dt.date(2020, 6, 1), view_name: str = "weather_overlay",
 ) -> DataFrame:
-    """Temperature beside one county's series; also saved as a temporary view."""
-    result = overlay(read_table(spark, root, "weather_daily"), _cases(spark, root), prefix, county, state, since)
+    """Temperature beside one county's series, by default that of the state's most reported county; also saved as a temporary view."""
+    cases = _cases(spark, root)
+    county = county or most_reported_county(cases, state, since)
+    result = overlay(read_table(spark, root, "weather_daily"), cases, prefix, county, state, since)
     result.createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
@@ -469,8 +479,11 @@ WITH w AS (SELECT date_valid_std AS date, AVG(avg_temperature_air_2m_f) AS avg_t
            WHERE country = 'US' AND starts_with(postal_code, '100') GROUP BY 1)
 SELECT c.date, w.avg_temp, c.county, c.cases, c.difference AS cases_since_prev_day
 FROM case_series c JOIN w ON c.date = w.date
-WHERE lower(c.county) = lower('Marwilnos') AND c.province_state = 'South Carolina'
-  AND c.case_type = 'Confirmed' AND c.date >= DATE '2020-06-01'
+WHERE c.province_state = 'South Carolina' AND c.case_type = 'Confirmed' AND c.date >= DATE '2020-06-01'
+  AND lower(c.county) = (
+    SELECT lower(county) FROM case_series
+    WHERE province_state = 'South Carolina' AND case_type = 'Confirmed' AND date >= DATE '2020-06-01' AND county IS NOT NULL
+    GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1)
 """
 
 WEATHER_PREFIX_DAILY_MEAN_SQL = """
