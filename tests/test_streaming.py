@@ -11,7 +11,7 @@ from lakeops.operators.changes import CUSTOMER_VALUES, latest_per_key
 from lakeops.operators.querylog import is_long_running
 from lakeops.sources.tables import table_schema
 from lakeops.streaming.alerts import read_stream_log, run_long_running_stream
-from lakeops.streaming.feeds import create_append_feed, drain_append_feed, read_dimension, run_dimension_upsert
+from lakeops.streaming.feeds import create_append_feed, drain_append_feed, read_dimension, run_dimension_upsert, upsert_batch
 
 
 def work():
@@ -89,6 +89,25 @@ def test_dimension_upsert_is_independent_of_batching_and_restarts(spark, sf001):
     assert quarantined == null_ids
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, sf001):
+    base, rows = work(), staging(spark, sf001).where("id IS NOT NULL")
+    one = rows.orderBy(F.desc("loaded_at"), "id").limit(1).withColumns(
+        {"customer_name": F.lit("Renamed"), "loaded_at": F.expr("loaded_at + INTERVAL 1 DAY")}
+    )
+    merge = lambda batch, n: upsert_batch(batch, n, f"{base}/dimension", f"{base}/quarantine", f"{base}/changes", buckets=8)
+    merge(rows, 0)
+    before = rows_of(read_dimension(spark, f"{base}/dimension"))
+    merge(one, 1)
+    assert len(glob.glob(f"{base}/dimension/v=0/bucket=*")) == 8
+    assert len(glob.glob(f"{base}/dimension/v=1/bucket=*")) == 1
+    after = rows_of(read_dimension(spark, f"{base}/dimension"))
+    assert len(after) == len(before) and len(set(map(repr, after)) - set(map(repr, before))) == 1
+    assert sorted(r.action for r in spark.read.parquet(f"{base}/changes/batch=1").collect()) == ["DELETE", "INSERT"]
+    merge(one, 1)
+    merge(rows.limit(0), 2)  # nothing to merge
+    assert rows_of(read_dimension(spark, f"{base}/dimension")) == after
+
+
 def test_long_running_stream_adds_no_duplicates(spark, sf001):
     log = spark.read.parquet(f"{sf001}/query_log.parquet")
     w = work()
