@@ -37,6 +37,8 @@ CHECKS = 3
 FIRST_BANDS = 4
 #: Document frequencies are counted by this many hash buckets, as in Spark's own hashed term frequencies.
 BUCKETS = 1 << 18
+#: Shingles found in a smaller share of the texts weigh as much as those found in this one, however many texts there are.
+LEAST_SHARE = 0.001
 #: Texts of a band that all its other texts are compared with, once the first turn has found the large classes.
 PIVOTS = 16
 #: Bands are compared in blocks of about so many texts by so many, so that a crowded one is spread over many tasks.
@@ -88,7 +90,8 @@ class Sampler:
     """Consistent weighted samples and exact weighted similarity under one set of document frequencies."""
 
     def __init__(self, frequencies: np.ndarray):
-        self.idf = 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+        found = np.maximum(frequencies[:-1] - np.median(frequencies[:-1]), 1)  # rare shingles add about as much to every bucket
+        self.idf = 1 - np.log(np.clip((1 + found) / (1 + frequencies[-1]), LEAST_SHARE, 1))
         steps = _gamma_quantiles(1 << 16)
         self.rate, self.log_level = steps, np.log(steps)
 

@@ -7,6 +7,7 @@ import re
 import struct
 import zipfile
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,18 @@ def test_near_copies_in_a_crowd_of_alike_texts(spark, texts):
     assert found == {i: i % 1000 for i, _ in docs}
 
 
+def test_shingle_weights_do_not_fade_as_the_corpus_grows():
+    rng, weights = np.random.default_rng(4), []
+    for texts in (10_000, 10_000_000):
+        found = rng.poisson(texts * 500 / neardup.BUCKETS, neardup.BUCKETS + 1)  # 500 rare shingles in each text
+        found[7] += texts // 4
+        found[-1] = texts
+        idf = neardup.Sampler(found).idf
+        weights.append((idf[7], np.median(idf)))
+        assert weights[-1][1] > 3 * weights[-1][0]
+    assert np.allclose(*weights, rtol=0.02)
+
+
 def test_one_row_of_each_class_is_kept(spark, texts):
     rng = random.Random(12)
     a, b, c = (" ".join(words(rng, 50)) for _ in range(3))
