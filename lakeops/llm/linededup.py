@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeops.llm.hashfilter import hash_filter, in_filter
 from lakeops.llm.neardup import weigh, written
-from lakeops.llm.wordhash import Tokens, distinct, hash_shingles, hash_words, mix, text_slices
+from lakeops.llm.wordhash import Tokens, bound_batches, distinct, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
@@ -187,6 +187,7 @@ def similar_lines(spark: SparkSession, suspects: DataFrame, similarity: float, w
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Places of the lines to remove: doc_id, digest, places. Earlier means a smaller doc_id, then an earlier line."""
+    bound_batches(spark)
     work = new_work_dir(spark, "linededup")
     at = F.struct("doc_id", "digest", "place")
     lines = written(spark, read_lines(docs, shared_shingles(spark, docs, similarity), similarity), f"{work}/lines")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.hashfilter import hash_filter, in_filter
-from lakeops.llm.wordhash import Tokens, hash_shingles, hash_words, mix, text_slices
+from lakeops.llm.wordhash import Tokens, bound_batches, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
@@ -252,6 +252,7 @@ def row_classes(spark: SparkSession, docs: DataFrame, similarity: float, work: s
     Texts of fewer than five words have one shingle of all their words. Texts without words, and null texts, are
     each a class of their own. Rows that repeat a text, whatever its case and punctuation, share a class.
     """
+    bound_batches(spark)
     sampler = spark.sparkContext.broadcast(Sampler(document_frequencies(docs)))
     sketches = written(spark, docs.select("row", "doc_id", sketch_column(sampler).alias("s")).select("row", "doc_id", "s.*"), f"{work}/sketches")
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.wordhash import Tokens, distinct, hash_runs, hash_words, mix, text_bytes, text_slices
+from lakeops.llm.wordhash import Tokens, bound_batches, distinct, hash_runs, hash_words, mix, text_bytes, text_slices
 
 BUCKETS = 1 << 18
 #: Labelled rows that the class ratios are counted over, and those of them that the linear model is fitted on.
@@ -174,6 +174,7 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityM
 
 def score_column(spark: SparkSession, model, text: str = "text"):
     """A double column with the model's score of each text; null and empty texts get the score of a text without words."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # a few arrays of BUCKETS numbers
 
     @F.arrow_udf("double")

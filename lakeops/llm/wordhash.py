@@ -13,9 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 500_000
+#: Spark's own limit on the bytes of an Arrow batch, and the one that suits whole texts.
+_BATCH_LIMIT, _SPARKS_OWN, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "4m"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -63,6 +66,12 @@ def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, as both sides hold a whole one; a limit that the session sets itself stays."""
+    if spark.conf.get(_BATCH_LIMIT) == _SPARKS_OWN:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most_bytes`` of text each (one row at least), to bound working memory."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
