@@ -14,7 +14,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,9 +24,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.llm.wordhash import bound_batches
+
 #: How the byte-level vocabulary splits text into pieces that are encoded on their own.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 500_000
+#: Each table holds so many results, and none for longer text than this.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 RESULT = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
 
 
@@ -45,7 +48,9 @@ class Remembered(dict):
     def __missing__(self, key):
         if len(self) >= self.most:
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = value
         return value
 
 
@@ -85,6 +90,11 @@ class Encoder:
         self.pieces = Remembered(self.encode_piece)
         self.chunks = Remembered(lambda chunk: self.encode_chunk(chunk if chunk[:1] == "\n" else " " + chunk), REMEMBERED // 2)
 
+    def forget(self) -> None:
+        """Empty the tables of results, which a worker would otherwise hold while it does other work."""
+        for table in (self.compatible, self.pieces, self.chunks):
+            table.clear()
+
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the encoding of the two tokens' joined text is those two tokens.
 
@@ -164,12 +174,11 @@ def encode_column(spark: SparkSession, vocabulary: str, text: str = "text", ids:
 
     A null text counts as empty. The vocabulary (a few megabytes) reaches each executor once, as a broadcast.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
     result = RESULT[:-1] + ", ids: array<int>>" if ids else RESULT
 
-    @F.arrow_udf(result)
-    def encoded(texts: pa.Array) -> pa.Array:
-        tokens = encoder(shared.value)
+    def encode(tokens: Encoder, texts: pa.Array) -> pa.Array:
         found: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []} | ({"ids": []} if ids else {})
         for value in texts:
             packed = tokens.encode(value.as_py() or "")
@@ -181,6 +190,13 @@ def encode_column(spark: SparkSession, vocabulary: str, text: str = "text", ids:
         kinds = {"n_tokens": pa.int64(), "ids": pa.list_(pa.int32())}
         return pa.StructArray.from_arrays([pa.array(v, kinds.get(k, pa.string())) for k, v in found.items()], list(found))
 
+    @F.arrow_udf(result)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = encoder(shared.value)
+        for texts in batches:
+            yield encode(tokens, texts)
+        tokens.forget()
+
     return encoded(F.col(text))
 
 
