@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 #: A line is compared if so many of its first shingles are shared, or this part of all it has.
 LEAST_SHARED, SHARED_PART = 3, 0.1
 #: Shingles are gathered in so many parts at least, one for each so many bytes of text; a task holds so many of them.
-LEAST_PARTS, PART_BYTES, HELD_SHINGLES = 1 << 11, 1 << 27, 1 << 20
+LEAST_PARTS, PART_BYTES, HELD_SHINGLES = 1 << 11, 1 << 27, 1 << 18
 #: A moved shingle is 8 bytes: 40 bits of its hash, less what its part tells, then 35 bits of its line's key.
 HASH_BITS, LINE_BITS = 40, np.uint64(35)
 LINE = "doc_id long, digest long, place int, key long, shingles array<long>"
@@ -84,33 +84,38 @@ def outermost(entries: np.ndarray) -> np.ndarray:
     return entries[new | np.append(new[1:], True)]
 
 
+def first_shingles(texts: Iterator[pa.Array], parts: int, similarity: float) -> Iterator[pa.RecordBatch]:
+    """The first shingles of all lines with their lines, packed by part of the hash: part, entries."""
+    held, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        hashes, lines = map(np.concatenate, zip(*held))
+        own = (hashes % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(own, kind="stable")
+        entries = (hashes // np.uint64(parts) << LINE_BITS | lines >> np.uint64(64) - LINE_BITS)[order]
+        starts = np.flatnonzero(np.diff(own[order], prepend=-1))
+        return pa.RecordBatch.from_pydict({"part": own[order][starts], "entries": [outermost(e).tobytes() for e in np.split(entries, starts[1:])]})
+
+    for batch in texts:
+        for a, b in text_slices(batch):
+            lines = Lines.read(batch[a:b])
+            first = lines.heads(similarity)
+            held.append((lines.sets.hashes[first] % np.uint64(1 << HASH_BITS), lines.keys[lines.sets.owners[first]].view(np.uint64)))
+            size += len(held[-1][0])
+            if size >= HELD_SHINGLES:
+                yield packed()
+                held, size = [], 0
+    if size:
+        yield packed()
+
+
 def shared_shingles(spark: SparkSession, docs: DataFrame, similarity: float) -> Broadcast:
     """A filter, of a fixed size, that holds every shingle found among the first of two different lines."""
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_PARTS, length // PART_BYTES)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def packed() -> pa.RecordBatch:
-            hashes, lines = map(np.concatenate, zip(*held))
-            own = (hashes % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(own, kind="stable")
-            entries = (hashes // np.uint64(parts) << LINE_BITS | lines >> np.uint64(64) - LINE_BITS)[order]
-            starts = np.flatnonzero(np.diff(own[order], prepend=-1))
-            return pa.RecordBatch.from_pydict({"part": own[order][starts], "entries": [outermost(e).tobytes() for e in np.split(entries, starts[1:])]})
-
-        for batch in batches:
-            for a, b in text_slices(batch["text"]):
-                lines = Lines.read(batch["text"][a:b])
-                first = lines.heads(similarity)
-                held.append((lines.sets.hashes[first] % np.uint64(1 << HASH_BITS), lines.keys[lines.sets.owners[first]].view(np.uint64)))
-                size += len(held[-1][0])
-                if size >= HELD_SHINGLES:
-                    yield packed()
-                    held, size = [], 0
-        if size:
-            yield packed()
+        return first_shingles((batch["text"] for batch in batches), parts, similarity)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, size = None, [], 0
