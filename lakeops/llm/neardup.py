@@ -6,7 +6,9 @@ agree on a draw with a probability equal to their weighted Jaccard similarity. E
 texts that share a band are candidates; those that agree on enough single draws are compared exactly, and links join
 texts into classes.
 A crowded band is first compared with a few of its texts, which finds its large classes; then all its texts that are
-still in different classes are compared. Copies are collapsed before any of this, so a text that occurs a million
+still in different classes are compared. The largest bands do this in blocks of texts, which return only the similar
+pairs: no row is made for any other pair, though the work in a group of texts that are all just too different to be linked still
+grows with the square of its size. Copies are collapsed before any of this, so a text that occurs a million
 times is searched for once.
 """
 
@@ -18,12 +20,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.hashfilter import hash_filter, in_filter
-from lakeops.llm.wordhash import Tokens, bound_batches, hash_shingles, hash_words, mix, text_slices
+from lakeops.llm.wordhash import Tokens, bound_batches, distinct, hash_shingles, hash_words, mix, text_slices
 from lakeops.session import new_work_dir
 
 SIMILARITY = 0.8
@@ -43,6 +46,10 @@ LEAST_SHARE = 0.001
 PIVOTS = 16
 #: Bands are compared in blocks of about so many texts by so many, so that a crowded one is spread over many tasks.
 BLOCK = 1000
+#: Bands of more texts are compared a block at a time, the others pair by pair.
+CROWD = 200
+#: Shingles that a block looks at together.
+BLOCK_SHINGLES = 2048
 _SEEDS = mix(np.arange(1, DRAWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -150,6 +157,27 @@ class Sampler:
         shared = np.bincount(owners[both], self.weights(hashes[both], np.minimum(counts[both], their[at[both]])), minlength=len(left))
         return shared / np.maximum(total - shared, 1e-12)
 
+    def similarities(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """Weighted Jaccard similarity of every text of one side with every text of the other."""
+        sides, totals = [], []
+        for texts in (left, right):
+            owners, hashes, counts = weigh(hash_shingles(hash_words(texts)))
+            totals.append(np.bincount(owners, self.weights(hashes, counts), minlength=len(texts)))
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)  # a repeated shingle counts as several
+            hashes = np.repeat(hashes, counts)
+            sides.append((np.repeat(owners, counts), mix(hashes + nth.astype(np.uint64) * _SEEDS[0]), self.weights(hashes, 1)))
+        both = np.intersect1d(distinct(sides[0][1]), distinct(sides[1][1]), assume_unique=True)
+        shared = np.zeros((len(left), len(right)))
+        for start in range(0, len(both), BLOCK_SHINGLES):
+            part, held = both[start : start + BLOCK_SHINGLES], []
+            for texts, (owners, cells, weights) in zip((left, right), sides):
+                at = np.minimum(np.searchsorted(part, cells), len(part) - 1)
+                found = part[at] == cells
+                held.append(np.zeros((len(texts), len(part))))
+                held[-1][owners[found], at[found]] = 1 if len(held) > 1 else weights[found]
+            shared += held[0] @ held[1].T
+        return shared / np.maximum(totals[0][:, None] + totals[1] - shared, 1e-12)
+
 
 def sketch_column(sampler: Broadcast, text: str = "text") -> Column:
     @F.arrow_udf("struct<key: binary, bands: array<bigint>>")
@@ -231,18 +259,56 @@ def pivot_pairs(members: DataFrame, bands: DataFrame, turn: int) -> DataFrame:
     return members.select("band", F.col("at").alias("a")).join(pivots, "band")
 
 
-def all_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of all texts that share a band, but for those that are both in its largest class."""
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    own = lambda n: F.pmod(F.xxhash64("at.key"), blocks(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+def blocks(members: DataFrame, bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the comparison of all texts that share a band, dealt to blocks (band, i, j).
+
+    The first side are the texts outside the band's largest class, the second are all its texts.
+    """
+    number = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("at.key"), number(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), number(n) - 1))
     held = members.join(bands, "band")
     rest = held.where("root <> top").select("band", own("rest").alias("i"), each("n").alias("j"), F.col("at").alias("a"))
     others = held.select("band", each("rest").alias("i"), own("n").alias("j"), F.col("at").alias("b"), (F.col("root") == F.col("top")).alias("in_top"))
+    return rest, others
+
+
+def all_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs (a, b) of all texts that share a band, but for those that are both in its largest class."""
+    rest, others = blocks(members, bands)
     once = F.col("in_top") | (F.col("a.key") < F.col("b.key"))
     return rest.join(others, (rest.band == others.band) & (rest.i == others.i) & (rest.j == others.j) & once & (F.col("a.root") != F.col("b.root")))
 
 
+def similar_pairs(members: DataFrame, bands: DataFrame, texts: DataFrame, sampler: Broadcast, similarity: float) -> DataFrame:
+    """The pairs of ``all_pairs`` that are similar: a, a_row, b, b_row. Each block is compared as a whole."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        sides = [side.combine_chunks() for side in (left, right)]
+        found = [np.zeros(0, np.int64)] * 2
+        if len(left) and len(right):
+            likely = sampler.value.similarities(*(side["text"].combine_chunks() for side in sides)) >= similarity - 1e-9
+            found = np.nonzero(likely)
+        a, b = (side.select(["key", "row", "root"]).take(pa.array(rows)) for side, rows in zip(sides, found))
+        pairs = pa.table({"a": a["key"], "a_row": a["row"], "b": b["key"], "b_row": b["row"]})
+        return pairs.filter(pc.not_equal(a["root"], b["root"]))
+
+    sides = [side.select("band", "i", "j", f"{at}.key", f"{at}.row", f"{at}.root").join(texts, "row") for side, at in zip(blocks(members, bands), "ab")]
+    first, second = (side.toDF(*side.columns).groupBy("band", "i", "j") for side in sides)  # columns of their own for each side
+    return first.cogroup(second).applyInArrow(compare, "a binary, a_row long, b binary, b_row long")
+
+
+def texts_of(spark: SparkSession, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(row, text) of these rows, and of a few others: left out where they are read, so that only texts to compare are moved."""
+    wanted = hash_filter(spark, rows.select(F.xxhash64("row").alias("row")), "row")
+
+    @F.arrow_udf("boolean")
+    def held(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_filter(wanted, hashes.to_numpy()))
+
+    return docs.select("row", "text").where(held(F.xxhash64("row")))
+
+
 def row_classes(spark: SparkSession, docs: DataFrame, similarity: float, work: str) -> DataFrame:
     """The class of every row of a written table (row, doc_id, text): row, doc_id, class_id, class_rows, kept.
 
@@ -272,7 +338,6 @@ def row_classes(spark: SparkSession, docs: DataFrame, similarity: float, work: s
     held = texts.select("key", "first.row", F.slice("bands", BANDS + 1, CHECKS).alias("draws"), shared("bands").alias("bands"))
     open_ = held.select("key", F.explode("bands").alias("band")).join(met, "band").groupBy("key").agg(F.sum("texts").alias("meets"))
     suspects = written(spark, held.join(open_, "key"), f"{work}/suspects")
-    sources = written(spark, docs.select("row", "text").join(suspects.select("row"), "row", "left_semi"), f"{work}/texts")
     classes, before = None, math.inf
     for turn in count():
         rooted = suspects.withColumn("root", F.col("key")) if classes is None else suspects.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -285,10 +350,15 @@ def row_classes(spark: SparkSession, docs: DataFrame, similarity: float, work: s
         # a few texts a band are enough only as long as they join large classes; what they leave is compared in full
         complete = turn > 0 and (size.pairs <= PIVOTS * size.texts or size.pairs > before / 2)
         before = size.pairs if turn else math.inf
-        pairs = all_pairs(members, bands) if complete else pivot_pairs(members, bands, turn)
+        pairs = all_pairs(members, bands.where(F.col("n") <= CROWD)) if complete else pivot_pairs(members, bands, turn)
         pairs = pairs.where((F.col("a.root") != F.col("b.root")) & agreeing(F.col("a.draws"), F.col("b.draws"), similarity))
         pairs = pairs.select(F.col("a.key").alias("a"), F.col("a.row").alias("a_row"), F.col("b.key").alias("b"), F.col("b.row").alias("b_row"))
+        crowds = bands.where(F.col("n") > CROWD)
+        if complete and not crowds.isEmpty():
+            crowded_rows = members.join(crowds, "band", "left_semi").select("at.row")
+            pairs = pairs.unionAll(similar_pairs(members, crowds, texts_of(spark, docs, crowded_rows), sampler, similarity))
         pairs = written(spark, pairs.distinct(), f"{work}/pairs-{turn}")
+        sources = texts_of(spark, docs, pairs.select(F.explode(F.array("a_row", "b_row")).alias("row")))
         sides = [sources.select(F.col("row").alias(f"{s}_row"), F.col("text").alias(f"{s}_text")) for s in "ab"]
         compared = pairs.join(sides[0], "a_row").join(sides[1], "b_row").select("a", "b", similarity_column(sampler, "a_text", "b_text").alias("similarity"))
         found = written(spark, compared.where(F.col("similarity") >= similarity).select("a", "b"), f"{work}/links-{turn}")
