@@ -186,7 +186,7 @@ def read_records(located: DataFrame) -> DataFrame:
             file.close()
 
     length = located.agg(F.sum("length")).first()[0] or 0
-    ranges = located.repartition(length // RANGE_BYTES + 1, "path", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("path", "offset")
+    ranges = located.repartition(length // RANGE_BYTES + 2, "path", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("path", "offset")
     return ranges.select("path", "offset", "length").mapInArrow(read, RESULT)
 
 

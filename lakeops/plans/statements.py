@@ -31,7 +31,7 @@ def pattern_cost(log: DataFrame) -> DataFrame:
     patterns = latest_state(log).groupBy(statement_pattern("query_text").alias("pattern")).agg(
         F.count("*").alias("runs"), F.count_if(failed).alias("failed_runs"), F.sum("total_elapsed_time").alias("total_elapsed_ms")
     )
-    total = patterns.agg(F.sum("total_elapsed_ms")).scalar()
+    total = F.lit(patterns.agg(F.sum("total_elapsed_ms")).first()[0]).cast("long")
     return patterns.withColumn("elapsed_share", F.col("total_elapsed_ms") / F.nullif(total, F.lit(0)))
 
 
