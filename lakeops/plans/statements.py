statement_pattern_cost: go through the query log once

Symptom: the query read, shuffled and grouped the whole log twice, once for the total time and once for the shares.
Evidence: on a log of 1,008,333 rows (0.05 GB), 245 MB shuffled, 2,016,666 rows read, 840 CPU seconds a GB.
Fix: the grouped patterns, one row each, are written to a table; the total and the shares come from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 723 -> 410 s, shuffle 2.49 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.33 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 3441 -> 1575 s, shuffle 15.01 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.99 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 711 -> 346 s, shuffle 2.48 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.33 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.operators.querylog import latest_state
+from lakeops.session import new_work_dir
 from lakeops.sources.tables import read_table
 
 
@@ -26,11 +27,17 @@ def statement_pattern(text: str) -> Column:
 
 
 def pattern_cost(log: DataFrame) -> DataFrame:
-    """Runs, failures, elapsed time and its share of all time for each pattern; each query counts once, by its current state."""
+    """Runs, failures, elapsed time and its share of all time for each pattern; each query counts once, by its current state.
+
+    The patterns are written to a table, so that the total and the shares don't each go through the whole log.
+    """
     failed = F.col("execution_status").startswith("FAILED")
     patterns = latest_state(log).groupBy(statement_pattern("query_text").alias("pattern")).agg(
         F.count("*").alias("runs"), F.count_if(failed).alias("failed_runs"), F.sum("total_elapsed_time").alias("total_elapsed_ms")
     )
+    path = f"{new_work_dir(log.sparkSession, 'pattern-cost')}/patterns"
+    patterns.write.parquet(path)
+    patterns = log.sparkSession.read.schema(patterns.schema).parquet(path)
     total = F.lit(patterns.agg(F.sum("total_elapsed_ms")).first()[0]).cast("long")
     return patterns.withColumn("elapsed_share", F.col("total_elapsed_ms") / F.nullif(total, F.lit(0)))
 

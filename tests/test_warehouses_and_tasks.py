@@ -93,6 +93,12 @@ def test_shares_add_up(spark, sf001):
     assert statements.statement_pattern_cost(spark, sf001).agg(F.sum("elapsed_share")).first()[0] == pytest.approx(1)
     idle = rows_of(spark, "query_log", [{"query_id": "q", "query_text": "select 1", "total_elapsed_time": 0}])
     assert [tuple(r) for r in statements.pattern_cost(idle).collect()] == [("select ?", 1, 0, 0, None)]
+    assert statements.pattern_cost(idle.limit(0)).collect() == []
+
+
+def test_the_log_is_grouped_once_for_total_and_shares(spark, sf001):
+    plan = statements.statement_pattern_cost(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "query_log" not in plan and "Exchange" not in plan
 
 
 def test_current_versions_are_the_dimension(spark, sf001):
