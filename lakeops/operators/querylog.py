statement_pattern_cost: move only the columns that decide a query's state

Symptom: to pick the current row of each query, the log was shuffled with user, warehouse, times and errors, which the costs don't use.
Evidence: on a log of 1,008,333 rows (0.05 GB), 123 MB shuffled.
Fix: latest_state takes the wanted columns; it reads and moves those and the ones that come before them in the choice of the row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 723 -> 410 s, shuffle 2.49 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.33 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 3441 -> 1575 s, shuffle 15.01 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.99 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 711 -> 346 s, shuffle 2.48 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.33 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -9,6 +9,8 @@ holding many rows never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,37 +45,35 @@ LONG_RUNNING_DETAIL_FIELDS = [
     "error_message",
 ]
 
-# Preference among a query's rows: finished rows first, then the longest run,
-# then the greatest status, end time, text and start time; the remaining fields
-# only make the choice deterministic when all of those tie.
-def _preference() -> list[Column]:
-    return [
-        F.col("end_time").isNotNull().alias("_has_end"),
-        F.col("total_elapsed_time"),
-        F.col("execution_status"),
-        F.col("end_time"),
-        F.col("query_text"),
-        F.col("start_time"),
-        F.col("query_type"),
-        F.col("user_name"),
-        F.col("warehouse_name"),
-        F.col("error_code"),
-        F.col("error_message"),
-    ]
-
-
-def latest_state(log: DataFrame) -> DataFrame:
-    """One current row per non-null query id (adds ``error_message`` beside the state columns)."""
+# Preference among a query's rows, after finished ones: the longest run, then
+# the greatest status, end time, text and start time; the remaining fields only
+# make the choice deterministic when all of those tie.
+PREFERENCE = [
+    "total_elapsed_time",
+    "execution_status",
+    "end_time",
+    "query_text",
+    "start_time",
+    "query_type",
+    "user_name",
+    "warehouse_name",
+    "error_code",
+    "error_message",
+]
+
+
+def latest_state(log: DataFrame, columns: Sequence[str] = (*STATE_COLUMNS, "error_message")) -> DataFrame:
+    """One current row per non-null query id, with these columns.
+
+    Preferences after the last of the columns only choose between rows that agree in all of them, so they aren't moved.
+    """
+    compared = max((PREFERENCE.index(c) + 1 for c in columns if c != "query_id"), default=0)
     best = (
         log.where(F.col("query_id").isNotNull())
         .groupBy("query_id")
-        .agg(F.max(F.struct(*_preference())).alias("s"))
-    )
-    return best.select(
-        "query_id",
-        *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]],
-        F.col("s.error_message").alias("error_message"),
+        .agg(F.max(F.struct(F.col("end_time").isNotNull().alias("_has_end"), *PREFERENCE[:compared])).alias("s"))
     )
+    return best.select(*[c if c == "query_id" else F.col(f"s.{c}").alias(c) for c in columns])
 
 
 def ids_with_rows_between(log: DataFrame, lo: Column | None, hi: Column, lo_inclusive: bool = False) -> DataFrame:

@@ -32,7 +32,8 @@ def pattern_cost(log: DataFrame) -> DataFrame:
     The patterns are written to a table, so that the total and the shares don't each go through the whole log.
     """
     failed = F.col("execution_status").startswith("FAILED")
-    patterns = latest_state(log).groupBy(statement_pattern("query_text").alias("pattern")).agg(
+    states = latest_state(log, ["query_text", "execution_status", "total_elapsed_time"])
+    patterns = states.groupBy(statement_pattern("query_text").alias("pattern")).agg(
         F.count("*").alias("runs"), F.count_if(failed).alias("failed_runs"), F.sum("total_elapsed_time").alias("total_elapsed_ms")
     )
     path = f"{new_work_dir(log.sparkSession, 'pattern-cost')}/patterns"

@@ -1,14 +1,17 @@
 """Scheduled checks, digests and plan shapes (rows here are made up for the tests)."""
 
 import datetime as dt
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakeops.operators.querylog import STATE_COLUMNS, latest_state
 from lakeops.plans import access, cases, customers, documents, orders, querylog, storage
 from lakeops.plans.querylog import digest, long_running_events, run_scheduled_check
-from lakeops.sources.tables import table_schema
+from lakeops.sources.tables import read_table, table_schema
 
 NOW = dt.datetime(2023, 7, 20, 12, 0)
 
@@ -130,6 +133,23 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     assert "EqualTo(province_state,South Carolina)" in plan
 
 
+@pytest.mark.parametrize("columns", [["query_id"], ["execution_status", "total_elapsed_time"], ["query_id", "query_text"], STATE_COLUMNS])
+def test_state_columns_are_those_of_the_whole_state(spark, columns):
+    rng = random.Random(2)
+    fields = [f for f in table_schema("query_log") if f.name in [*STATE_COLUMNS, "error_message"]]
+    values = {"string": ["a", "b", "b", None], "bigint": [1, 2, None], "timestamp_ntz": [NOW, NOW + dt.timedelta(1), None]}
+    rows = [tuple(rng.choice(values[f.dataType.simpleString()]) for f in fields) for _ in range(500)]
+    log = spark.createDataFrame([(f"{r[0]}{i % 40}" if r[0] else None, *r[1:]) for i, r in enumerate(rows * 2)], StructType(fields))
+    whole = latest_state(log)
+    assert sorted(map(str, latest_state(log, columns).collect())) == sorted(map(str, whole.select(*columns).collect()))
+
+
+def test_only_columns_that_decide_the_wanted_ones_are_read(spark, sf001):
+    log = read_table(spark, sf001, "query_log")
+    scan = formatted_plan(latest_state(log, ["query_text"])).split("ReadSchema:")[1].split("\n")[0]
+    assert "query_text" in scan and "start_time" not in scan and "user_name" not in scan
+
+
 def test_running_total_counts_history_before_since(spark):
     rows = [
         ("C", "Confirmed", dt.date(2020, 1, 1), 5),
