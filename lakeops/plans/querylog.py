@@ -212,7 +212,7 @@ def run_scheduled_check(spark: SparkSession, log_root: str, compute, now, check:
 
 def query_state_latest(spark: SparkSession, root: str) -> DataFrame:
     """The query log reduced to one current row per query."""
-    return latest_state(read_table(spark, root, "query_log")).select(*STATE_COLUMNS)
+    return latest_state(read_table(spark, root, "query_log"), STATE_COLUMNS)
 
 
 #: Names of the scheduled checks in a shared event log.

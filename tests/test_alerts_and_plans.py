@@ -148,6 +148,7 @@ def test_only_columns_that_decide_the_wanted_ones_are_read(spark, sf001):
     log = read_table(spark, sf001, "query_log")
     scan = formatted_plan(latest_state(log, ["query_text"])).split("ReadSchema:")[1].split("\n")[0]
     assert "query_text" in scan and "start_time" not in scan and "user_name" not in scan
+    assert "error_message" not in formatted_plan(querylog.query_state_latest(spark, sf001))
 
 
 def test_running_total_counts_history_before_since(spark):
