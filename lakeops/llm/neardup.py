@@ -93,6 +93,20 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     return totals
 
 
+def add_single(shared: np.ndarray, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Adds the weight of each shingle that only one left text has to the pairs of that text; returns the other left shingles.
+
+    Each side has the texts and hashes of its shingles, the right one their weights too.
+    """
+    (owners, hashes), (others, theirs, weights) = left, right
+    known, first, texts = np.unique(hashes, return_index=True, return_counts=True)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, theirs), len(known) - 1)
+        single = np.flatnonzero((known[at] == theirs) & (texts[at] == 1))
+        np.add.at(shared, (owners[first[at[single]]], others[single]), weights[single])
+    return known[texts > 1]
+
+
 class Sampler:
     """Consistent weighted samples and exact weighted similarity under one set of document frequencies."""
 
@@ -158,7 +172,11 @@ class Sampler:
         return shared / np.maximum(total - shared, 1e-12)
 
     def similarities(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Weighted Jaccard similarity of every text of one side with every text of the other."""
+        """Weighted Jaccard similarity of every text of one side with every text of the other.
+
+        Most shingles are in one text only, even among alike texts. Only the others are compared as a table of all
+        texts by all shingles, so the time of a block depends less on how many texts it has.
+        """
         sides, totals = [], []
         for texts in (left, right):
             owners, hashes, counts = weigh(hash_shingles(hash_words(texts)))
@@ -166,8 +184,9 @@ class Sampler:
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)  # a repeated shingle counts as several
             hashes = np.repeat(hashes, counts)
             sides.append((np.repeat(owners, counts), mix(hashes + nth.astype(np.uint64) * _SEEDS[0]), self.weights(hashes, 1)))
-        both = np.intersect1d(distinct(sides[0][1]), distinct(sides[1][1]), assume_unique=True)
         shared = np.zeros((len(left), len(right)))
+        repeated = add_single(shared, sides[0][:2], sides[1])
+        both = np.intersect1d(repeated, distinct(sides[1][1]), assume_unique=True)
         for start in range(0, len(both), BLOCK_SHINGLES):
             part, held = both[start : start + BLOCK_SHINGLES], []
             for texts, (owners, cells, weights) in zip((left, right), sides):

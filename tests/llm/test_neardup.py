@@ -27,6 +27,14 @@ def test_similarities_of_a_block_equal_those_of_its_pairs():
     assert np.allclose(sampler.similarities(left, right).ravel(), each, atol=1e-12)
 
 
+def test_shingles_of_a_single_text_are_left_out_of_the_table():
+    shared = np.zeros((2, 3))
+    left = np.array([0, 0, 1, 1]), np.array([7, 5, 5, 9], np.uint64)  # 5 is in both texts, 7 and 9 in one each
+    right = np.array([0, 1, 1, 2]), np.array([7, 7, 5, 8], np.uint64), np.array([2.0, 2.0, 3.0, 4.0])
+    assert neardup.add_single(shared, left, right).tolist() == [5]
+    assert shared.tolist() == [[2, 2, 0], [0, 0, 0]]
+
+
 def test_large_bands_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
     """Texts that are mostly too different from each other: blocks return the similar pairs only, and all of them."""
     monkeypatch.setattr(neardup, "BLOCK", 7)
